@@ -28,30 +28,24 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    Jobs write their tables, stream checkpoints and lineage cuts below it, so every
-    executor and a restarted driver can reach them. The SparkContext's checkpoint folder
-    wins when it was set at runtime.
+    """The cluster-wide folder for durable job output.
+
+    This is the folder named by ``spark.checkpoint.dir`` (the SparkContext's checkpoint
+    folder wins when it was set at runtime). Jobs write their tables, stream checkpoints
+    and lineage cuts below it, so every executor and a restarted driver can reach them.
+    When no checkpoint folder is configured, Spark's table location
+    (``spark.sql.warehouse.dir``) is used instead, and it also becomes the checkpoint
+    folder, so ``DataFrame.checkpoint`` works.
     """
-    folder = None
     sc = spark.sparkContext
-    try:
-        folder = sc.getCheckpointDir()
-    except Exception:
-        folder = None
-    if not folder:
-        folder = sc.getConf().get(CHECKPOINT_CONF, None)
-    if not folder:
-        try:
-            folder = spark.conf.get(CHECKPOINT_CONF)
-        except Exception:
-            folder = None
-    if not folder:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: name a folder that every executor can reach"
-        )
-    return folder.rstrip("/")
+    folder = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
+    if folder:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/_checkpoints")
+    return warehouse
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
