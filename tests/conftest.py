@@ -73,10 +73,6 @@ def duck(tables_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
@@ -88,14 +84,25 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows(df) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
 
 
 def assert_same(df, tables_dir: str, sql: str) -> None:
-    """The Spark result equals the reference SQL result as a multiset of rows."""
+    """The Spark result equals the reference SQL result as a multiset of rows
+    (doubles within 1e-6)."""
     got = rows(df)
     want = sorted((tuple(_norm(x) for x in r) for r in duck(tables_dir, sql)), key=_key)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} expected"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
