@@ -59,9 +59,11 @@ def split_tokens(text: Column) -> Column:
     return F.split(text, " ", -1)
 
 
-def strip_foreign(token: Column, rules: LanguageRules) -> Column:
-    """Delete every character that is not an allowed letter or a hyphen."""
-    return F.regexp_replace(token, rules.allowed_class(negate=True), "")
+def strip_foreign(token: Column, rules: LanguageRules, keep_spaces: bool = False) -> Column:
+    """Delete every character that is not an allowed letter or a hyphen (nor, with
+    ``keep_spaces``, a space)."""
+    body = rules.allowed_class()[1:-1] + (" " if keep_spaces else "")
+    return F.regexp_replace(token, f"[^{body}]", "")
 
 
 def keep_if_pure(token: Column, rules: LanguageRules) -> Column:
@@ -77,6 +79,25 @@ def clean_token(token: Column, rules: LanguageRules, mode: str = LENIENT) -> Col
     return F.lower(kept)
 
 
+def clean_line(text: Column, rules: LanguageRules, mode: str = LENIENT) -> Column:
+    """Clean every token of a line at once, keeping the spaces between tokens.
+
+    Deleting foreign characters never touches a space, so splitting the cleaned line on
+    spaces gives exactly the cleaned tokens: one regular-expression pass per line instead
+    of one per token. In strict mode every token (maximal run of non-space characters)
+    holding a foreign character is blanked; the look-behind anchors the match at a token
+    start, so each token is scanned once.
+    """
+    body = rules.allowed_class()[1:-1]
+    if mode == LENIENT:
+        kept = F.regexp_replace(text, f"[^{body} ]", "")
+    elif mode == STRICT:
+        kept = F.regexp_replace(text, f"(?<![^ ])(?=[^ ]*[^{body} ])[^ ]+", "")
+    else:
+        raise ValueError(f"mode must be {LENIENT!r} or {STRICT!r}, not {mode!r}")
+    return F.lower(kept)
+
+
 def is_valid_word(word: Column, rules: LanguageRules) -> Column:
     """Non-empty, no hyphen at either end, no doubled hyphen, no banned substring, and
     longer than one letter unless the language lists it."""

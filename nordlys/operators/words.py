@@ -20,10 +20,10 @@ from nordlys.functions.text import (
     RULES_BY_TAG,
     STRICT,
     LanguageRules,
-    clean_token,
+    clean_line,
     is_valid_word,
-    keep_if_pure,
     split_tokens,
+    strip_foreign,
 )
 from nordlys.operators.relational import top_k
 
@@ -52,17 +52,17 @@ def words(
     """One row per valid word occurrence: word and language.
 
     ``lenient`` deletes characters outside the language's alphabet and the hyphen;
-    ``strict`` discards a token holding any such character.
+    ``strict`` discards a token holding any such character. Each line is cleaned once
+    and then split; the validity filter reads the exploded column, so Spark cannot push
+    it below the split and re-run the cleaning for every check.
     """
-    tok = tokens(lines, rules_by_tag)
-    word = _by_tag(rules_by_tag, lambda r: clean_token(F.col("token"), r, mode))
-    cleaned = tok.select(
-        "lang",
-        word.alias("word"),
-        _by_tag(rules_by_tag, lambda r: F.lit(r.language)).alias("language"),
+    cleaned = _by_tag(rules_by_tag, lambda r: clean_line(F.col("text"), r, mode))
+    tok = lines.where(F.col("lang").isin(*rules_by_tag)).select(
+        "lang", F.explode(split_tokens(cleaned)).alias("word")
     )
     valid = _by_tag(rules_by_tag, lambda r: is_valid_word(F.col("word"), r))
-    return cleaned.where(valid).select("word", "language")
+    language = _by_tag(rules_by_tag, lambda r: F.lit(r.language))
+    return tok.where(valid).select("word", language.alias("language"))
 
 
 def count_words(word_rows: DataFrame) -> DataFrame:
@@ -85,23 +85,25 @@ def word_counts_by_mode(lines: DataFrame, rules_by_tag: Mapping[str, LanguageRul
     """Lenient and strict counts side by side, from one tokenizing pass.
 
     A token survives the strict rule only when it has no foreign character, and then its
-    strict word equals its lenient word; so each token is cleaned leniently once and
-    flagged as strict-valid when it was already pure.
+    strict word equals its lenient word. Each line is cleaned leniently once; zipping the
+    cleaned tokens with the raw ones marks a token as strict-valid when cleaning removed
+    nothing from it (equal lengths).
     """
-    tok = tokens(lines, rules_by_tag)
-    cleaned = tok.select(
-        _by_tag(rules_by_tag, lambda r: F.lit(r.language)).alias("language"),
-        _by_tag(rules_by_tag, lambda r: clean_token(F.col("token"), r, LENIENT)).alias("word"),
-        _by_tag(rules_by_tag, lambda r: keep_if_pure(F.col("token"), r) == F.col("token")).alias("_pure"),
-        "lang",
+    stripped = _by_tag(rules_by_tag, lambda r: F.lower(strip_foreign(F.col("text"), r, keep_spaces=True)))
+    pairs = F.zip_with(
+        split_tokens(stripped),
+        split_tokens(F.col("text")),
+        lambda w, t: F.struct(w.alias("word"), (F.length(w) == F.length(t)).alias("pure")),
     )
+    tok = lines.where(F.col("lang").isin(*rules_by_tag)).select("lang", F.inline(pairs))
     valid = _by_tag(rules_by_tag, lambda r: is_valid_word(F.col("word"), r))
+    language = _by_tag(rules_by_tag, lambda r: F.lit(r.language))
     return (
-        cleaned.where(valid)
-        .groupBy("language", "word")
+        tok.where(valid)
+        .groupBy(language.alias("language"), "word")
         .agg(
             F.count(F.lit(1)).alias("lenient_count"),
-            F.count_if(F.col("_pure")).alias("strict_count"),
+            F.count_if(F.col("pure")).alias("strict_count"),
         )
     )
 

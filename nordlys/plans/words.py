@@ -69,11 +69,6 @@ def word_mean_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.word_mean_length(_counts(spark, tables_dir))
 
 
-def word_statistics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts built once, then the five word questions as answer rows."""
-    return W.word_statistics(_counts(spark, tables_dir))
-
-
 def word_counts_build(
     spark: SparkSession, tables_dir: str, mode: str = LENIENT, out_dir: str | None = None
 ) -> DataFrame:
@@ -83,6 +78,16 @@ def word_counts_build(
     return read_table(spark, out).select(*W.WORD_COUNT_COLUMNS)
 
 
+def word_statistics_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word counts built once, then the five word questions as answer rows.
+
+    The counts are written as a table below the shared folder and every answer reads that
+    table, so the text is tokenized exactly once and a lost executor never re-tokenizes.
+    """
+    counts = word_counts_build(spark, tables_dir, LENIENT, out_dir)
+    return W.word_statistics(counts)
+
+
 def word_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.distinct_words_estimate(W.words(_lines(spark, tables_dir), LENIENT))
 
