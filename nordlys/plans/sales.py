@@ -13,9 +13,13 @@ log = logging.getLogger(__name__)
 
 
 def _log_unreadable_years(raw: DataFrame) -> int:
-    n = unreadable_year_count(raw).first()["unreadable_years"]
-    log.info("sales export: %d rows carry a Year that is not an integer", n)
-    return n
+    row = unreadable_year_count(raw).first()
+    log.info(
+        "sales export: %d rows carry a Year that is not an integer; %d rows have no usable year",
+        row["unreadable_years"],
+        row["missing_years"],
+    )
+    return row["unreadable_years"]
 
 
 def sales_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:

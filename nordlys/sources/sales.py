@@ -63,6 +63,10 @@ def typed_sales(raw: DataFrame) -> DataFrame:
 
 
 def unreadable_year_count(raw: DataFrame) -> DataFrame:
-    """One row: how many rows carry a non-null ``Year`` that is not an integer."""
+    """One row: rows whose non-null ``Year`` is not an integer (``unreadable_years``) and
+    rows without a usable year at all, nulls included (``missing_years``)."""
     parsed = parse_year(F.col("Year"))
-    return raw.agg(F.count_if(F.col("Year").isNotNull() & parsed.isNull()).alias("unreadable_years"))
+    return raw.agg(
+        F.count_if(F.col("Year").isNotNull() & parsed.isNull()).alias("unreadable_years"),
+        F.count_if(parsed.isNull()).alias("missing_years"),
+    )
