@@ -42,25 +42,69 @@ def scoreboard(shots: DataFrame) -> DataFrame:
     )
 
 
-def distinct_goal_rows(shots: DataFrame) -> DataFrame:
-    """GOAL rows, one per shotID. Only these need deduplicating for counts (a few percent
-    of the feed), so the full log is never shuffled row by row."""
-    return shots.where(_is_goal()).dropDuplicates([*_KEYS, "shotID"])
+_LOW32 = 1 << 32
+_BIAS = 1 << 31
+
+
+def _pack_score(home: F.Column, away: F.Column) -> F.Column:
+    """An order-preserving long for the pair (home, away): ``min`` over it is the
+    lexicographically smallest pair, and a plain long keeps the aggregation hash-based."""
+    return home.cast("long") * F.lit(_LOW32) + (away.cast("long") + F.lit(_BIAS))
+
+
+def _unpack_home(packed: F.Column) -> F.Column:
+    return F.shiftright(packed, 32).cast("int")
+
+
+def _unpack_away(packed: F.Column) -> F.Column:
+    return ((packed.bitwiseAND(F.lit(_LOW32 - 1))) - F.lit(_BIAS)).cast("int")
+
+
+def per_total_summary(shots: DataFrame) -> DataFrame:
+    """One row per game and prior total (home + away before the shot), the common input of
+    the counting and gap-tolerant methods.
+
+    The first aggregation groups GOAL rows by their shotID, which drops re-delivered goals
+    in the same pass, while all other rows of a (game, total) collapse into one group
+    map-side; so the shot log is scanned once and only partial aggregates are shuffled.
+    Columns: the game key and attributes, ``_total``, ``_prior`` (smallest (home, away)
+    prior score, packed into a long), ``_max_time``, ``_goal_time`` (latest GOAL time), ``_has_other`` (1 when a
+    non-GOAL row exists), ``_board_home``/``_board_away`` (highest score after a shot) and
+    ``_home_goals``/``_away_goals`` (distinct GOAL rows per side).
+    """
+    goal = _is_goal()
+    total = (F.col("homeTeamGoals") + F.col("awayTeamGoals")).alias("_total")
+    per_shot = shots.groupBy(
+        *_KEYS,
+        total,
+        F.when(goal, F.col("shotID")).alias("_goal_id"),
+        F.when(goal, F.col("team")).alias("_goal_side"),
+    ).agg(
+        F.min(_pack_score(F.col("homeTeamGoals"), F.col("awayTeamGoals"))).alias("_prior"),
+        F.max("time").alias("_max_time"),
+        F.max(F.when(goal, F.col("time"))).alias("_goal_time"),
+        F.max(F.when(goal, F.lit(0)).otherwise(F.lit(1))).alias("_has_other"),
+        F.max(F.col("homeTeamGoals") + F.when(_side_goal(HOME), 1).otherwise(0)).alias("_board_home"),
+        F.max(F.col("awayTeamGoals") + F.when(_side_goal(AWAY), 1).otherwise(0)).alias("_board_away"),
+    )
+    return per_shot.groupBy(*_KEYS, "_total").agg(
+        F.min("_prior").alias("_prior"),
+        F.max("_max_time").alias("_max_time"),
+        F.max("_goal_time").alias("_goal_time"),
+        F.max("_has_other").alias("_has_other"),
+        F.max("_board_home").alias("_board_home"),
+        F.max("_board_away").alias("_board_away"),
+        F.count_if(F.col("_goal_side") == HOME).cast("int").alias("_home_goals"),
+        F.count_if(F.col("_goal_side") == AWAY).cast("int").alias("_away_goals"),
+    )
 
 
 def goal_count(shots: DataFrame) -> DataFrame:
     """One row per game: goals are the number of distinct GOAL rows of each side."""
-    games = shots.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
-    goals = distinct_goal_rows(shots).groupBy(*_KEYS).agg(
-        F.count_if(F.col("team") == HOME).cast("int").alias("homeGoals"),
-        F.count_if(F.col("team") == AWAY).cast("int").alias("awayGoals"),
-        F.max("time").alias("lastGoalTime"),
-    )
-    return games.join(goals, _KEYS, "left").select(
-        *_KEYS,
-        F.coalesce("homeGoals", F.lit(0)).alias("homeGoals"),
-        F.coalesce("awayGoals", F.lit(0)).alias("awayGoals"),
-        F.coalesce("lastGoalTime", F.lit(0)).alias("lastGoalTime"),
+    return per_total_summary(shots).groupBy(*_KEYS).agg(
+        F.sum("_home_goals").cast("int").alias("homeGoals"),
+        F.sum("_away_goals").cast("int").alias("awayGoals"),
+        F.coalesce(F.max("_goal_time"), F.lit(0)).alias("lastGoalTime"),
     )
 
 
@@ -84,49 +128,52 @@ def scoreless_split(shots: DataFrame, part: str = "all") -> DataFrame:
     return labelled
 
 
-def gap_tolerant(shots: DataFrame) -> DataFrame:
-    """Results that tolerate missing GOAL rows.
-
-    Per game, ``P`` is the set of rows whose prior total is the game's highest. The score
-    is the smallest prior (home, away) pair on ``P`` plus the distinct GOAL rows of ``P``.
-    The last goal time is the largest, over ``P``, of the row's time for a GOAL row and
-    otherwise the latest time of any row at a lower total; 0 when neither exists.
+def _all_methods(shots: DataFrame) -> DataFrame:
+    """Per game, the three results side by side, from one window pass over the summary.
 
-    The log is first reduced to one row per (game, prior total) with partial aggregation;
-    the window then runs over that small table only.
+    ``P`` is the set of rows whose prior total is the game's highest. The gap-tolerant
+    score is the smallest prior (home, away) pair on ``P`` plus the distinct GOAL rows of
+    ``P``; its last goal time is the largest, over ``P``, of the row's time for a GOAL row
+    and otherwise the latest time of any row at a lower total, 0 when neither exists.
     """
-    total = (F.col("homeTeamGoals") + F.col("awayTeamGoals")).alias("_total")
-    by_total = shots.groupBy(*_KEYS, total).agg(
-        F.min(F.struct("homeTeamGoals", "awayTeamGoals")).alias("_prior"),
-        F.max("time").alias("_max_time"),
-        F.max(F.when(_is_goal(), F.col("time"))).alias("_goal_time"),
-        F.max(F.when(~_is_goal(), F.lit(1)).otherwise(F.lit(0))).alias("_has_other"),
-    )
-    goals = (
-        distinct_goal_rows(shots)
-        .groupBy(*_KEYS, total)
-        .agg(
-            F.count_if(F.col("team") == HOME).cast("int").alias("_home_goals"),
-            F.count_if(F.col("team") == AWAY).cast("int").alias("_away_goals"),
-        )
-    )
     w = Window.partitionBy(*_KEYS)
     top = F.max("_total").over(w)
     lower_time = F.max(F.when(F.col("_total") < top, F.col("_max_time"))).over(w)
-    ranked = (
-        by_total.join(goals, [*_KEYS, "_total"], "left")
+    s = (
+        per_total_summary(shots)
         .withColumn("_top", top)
         .withColumn("_lower_time", lower_time)
+        .withColumn("board_home", F.max("_board_home").over(w))
+        .withColumn("board_away", F.max("_board_away").over(w))
+        .withColumn("board_time", F.coalesce(F.max("_goal_time").over(w), F.lit(0)))
+        .withColumn("count_home", F.sum("_home_goals").over(w).cast("int"))
+        .withColumn("count_away", F.sum("_away_goals").over(w).cast("int"))
         .where(F.col("_total") == F.col("_top"))
     )
-    return ranked.select(
+    return s.select(
         *_KEYS,
-        (F.col("_prior.homeTeamGoals") + F.coalesce("_home_goals", F.lit(0))).alias("homeGoals"),
-        (F.col("_prior.awayTeamGoals") + F.coalesce("_away_goals", F.lit(0))).alias("awayGoals"),
+        "board_home",
+        "board_away",
+        "board_time",
+        "count_home",
+        "count_away",
+        F.col("board_time").alias("count_time"),
+        (_unpack_home(F.col("_prior")) + F.col("_home_goals")).alias("gap_home"),
+        (_unpack_away(F.col("_prior")) + F.col("_away_goals")).alias("gap_away"),
         F.coalesce(
             F.greatest(F.col("_goal_time"), F.when(F.col("_has_other") == 1, F.col("_lower_time"))),
             F.lit(0),
-        ).alias("lastGoalTime"),
+        ).alias("gap_time"),
+    )
+
+
+def gap_tolerant(shots: DataFrame) -> DataFrame:
+    """Results that tolerate missing GOAL rows (see :func:`_all_methods`)."""
+    return _all_methods(shots).select(
+        *_KEYS,
+        F.col("gap_home").alias("homeGoals"),
+        F.col("gap_away").alias("awayGoals"),
+        F.col("gap_time").alias("lastGoalTime"),
     )
 
 
@@ -146,25 +193,12 @@ AUDIT_COLUMNS = [
 
 
 def method_audit(shots: DataFrame) -> DataFrame:
-    """Games whose (home, away, last goal time) differ between the three methods."""
-
-    def triple(df: DataFrame, prefix: str) -> DataFrame:
-        return df.select(
-            *GAME_KEY,
-            F.col("homeGoals").alias(f"{prefix}_home"),
-            F.col("awayGoals").alias(f"{prefix}_away"),
-            F.col("lastGoalTime").alias(f"{prefix}_time"),
-        )
-
-    joined = (
-        triple(scoreboard(shots), "board")
-        .join(triple(goal_count(shots), "count"), GAME_KEY)
-        .join(triple(gap_tolerant(shots), "gap"), GAME_KEY)
-    )
+    """Games whose (home, away, last goal time) differ between the three methods; the shot
+    log is scanned once for all three."""
     same = F.lit(True)
     for part in ("home", "away", "time"):
         same = same & (F.col(f"board_{part}") == F.col(f"count_{part}")) & (F.col(f"board_{part}") == F.col(f"gap_{part}"))
-    return joined.where(~same).select(*AUDIT_COLUMNS)
+    return _all_methods(shots).where(~same).select(*AUDIT_COLUMNS)
 
 
 def drawn_playoff_games(games: DataFrame) -> DataFrame:

@@ -193,18 +193,33 @@ def season_goal_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def league_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct shots, games, playoff records and standings rows, as metric/value rows."""
-    shots = read_shots_from(spark, tables_dir, ["shotID"])
-    tg = _team_games(spark, tables_dir)
-
-    def metric(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
+    """Distinct shots, games, playoff records and standings rows, as metric/value rows.
 
+    Games, playoff records and standings rows all come from one team-game aggregate by
+    (season, team, game type): each game gives two team-games, and every (season, team)
+    with a playoff or regular-season team-game is one row of the matching table.
+    """
+    shots = read_shots_from(spark, tables_dir, ["shotID"])
+    per_team = _team_games(spark, tables_dir).groupBy("season", "teamCode", "isPlayOffGame").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    sizes = per_team.agg(
+        (F.sum("n") / 2).cast("bigint").alias("games"),
+        F.count_if(F.col("isPlayOffGame") == 1).alias("playoff_records"),
+        F.count_if(F.col("isPlayOffGame") == 0).alias("standings"),
+    )
     return union_all(
         shots.agg(F.count_distinct("shotID").alias("value")).select(F.lit("shots").alias("metric"), "value"),
-        metric("games", _scoreboard_games(spark, tables_dir)),
-        metric("playoff_records", L.playoff_records(tg)),
-        metric("standings", L.standings(L.match_points(tg))),
+        sizes.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value"))
+                        for m in ("games", "playoff_records", "standings")
+                    ]
+                )
+            )
+        ),
     )
 
 

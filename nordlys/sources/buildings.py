@@ -34,10 +34,11 @@ def split_usable_buildings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A building is usable when both coordinates are present. Copies of a building are
     equal, so any copy survives. Null postal codes stay null and swapped coordinates are
-    kept as they are.
+    kept as they are. Copies are removed as exact duplicates of the four columns, which
+    keeps the aggregation hash-based.
     """
     has_position = F.col(LAT).isNotNull() & F.col(LON).isNotNull()
-    usable = df.where(has_position).dropDuplicates(["building_id"])
+    usable = df.where(has_position).select(*BUILDING_COLUMNS).distinct()
     quarantine = df.where(~has_position).withColumn("reason", F.lit("missing position"))
     return usable, quarantine
 

@@ -113,10 +113,11 @@ def split_valid_shots(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def drop_redelivered(df: DataFrame) -> DataFrame:
-    """One row per ``shotID``; copies are equal, so any survivor will do.
+    """One row per ``shotID``.
 
-    Copies of a shot share its game, so the game key joins the dedup key: the result stays
-    clustered by game and a later per-game reduction needs no second exchange when the
-    input is already partitioned by game.
+    Copies of a shot are equal in every column, so removing exact duplicates removes the
+    re-deliveries. Deduplicating on the whole row keeps the aggregation hash-based (no
+    string carried through ``first``), and with ``shotID`` in the key even a game holding
+    a large share of the feed is spread over many tasks.
     """
-    return df.dropDuplicates(["season", "game_id", "shotID"])
+    return df.distinct()
