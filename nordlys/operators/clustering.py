@@ -23,10 +23,11 @@ from nordlys.sources.tables import shared_dir
 
 log = logging.getLogger(__name__)
 
-# Fixed partition count for fitting: K-Means|| sampling depends on partitioning, so a
-# fixed layout (hash of building_id, sorted within partitions) makes a seed repeatable
-# on any cluster size.
-FIT_PARTITIONS = 16
+# K-Means|| sampling depends on partitioning, so fits use a layout fixed by the data
+# alone (hash of building_id, sorted within partitions, a partition count derived from the
+# row count): a seed then gives the same clustering on any cluster size.
+MIN_FIT_PARTITIONS = 16
+ROWS_PER_FIT_PARTITION = 2_000_000
 # Fit until no centre moves (up to this many Lloyd iterations).
 MAX_ITER = 200
 TOLERANCE = 1e-12
@@ -37,6 +38,11 @@ def with_features(df: DataFrame) -> DataFrame:
     return df.withColumn("features", F.array(F.col(LAT), F.col(LON)))
 
 
+def fit_partitions(rows: int) -> int:
+    """Partition count of the fit layout for ``rows`` buildings."""
+    return max(MIN_FIT_PARTITIONS, -(-rows // ROWS_PER_FIT_PARTITION))
+
+
 def _fit_layout(df: DataFrame, partitions: int) -> DataFrame:
     return (
         df.repartition(partitions, "building_id")
@@ -57,7 +63,7 @@ def kmeans_assign(
     buildings: DataFrame,
     k: int = 7,
     seed: int = 1,
-    partitions: int = FIT_PARTITIONS,
+    partitions: int | None = None,
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
 ) -> Clustering:
@@ -65,6 +71,8 @@ def kmeans_assign(
 
     Fitting runs on the executors; only the k centres pass through the driver.
     """
+    if partitions is None:
+        partitions = fit_partitions(buildings.count())
     layout = _fit_layout(buildings, partitions)
     km = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="prediction", maxIter=max_iter, tol=tol)
     model = km.fit(layout)
@@ -157,7 +165,6 @@ def drilldown(
     max_km: float = 3.0,
     seed: int = 1,
     max_rounds: int = 100,
-    partitions: int = FIT_PARTITIONS,
     formula: str = SMALL_ANGLE,
 ) -> Drilldown:
     """Re-cluster the anchor's cluster with k = start_k, start_k - 1, ..., 2, 2, ... until
@@ -169,13 +176,13 @@ def drilldown(
     round, so the plan does not deepen and a lost executor never replays earlier rounds.
     """
     shared_dir(buildings.sparkSession)  # makes sure a checkpoint folder is configured
-    current = buildings.select(*BUILDING_COLUMNS).repartition(partitions, "building_id").checkpoint(eager=True)
+    current = buildings.select(*BUILDING_COLUMNS).checkpoint(eager=True)
     rows_in = current.count()
     anchor_row(current, anchor)
     trace: list[tuple[int, int, int, int, float]] = []
     k = start_k
     for iteration in range(1, max_rounds + 1):
-        fitted = kmeans_assign(current, k, seed, partitions)
+        fitted = kmeans_assign(current, k, seed, fit_partitions(rows_in))
         label = anchor_row(fitted.assigned, anchor).select("prediction").first()["prediction"]
         centre = fitted.model.clusterCenters()[label]
         kept = fitted.assigned.where(F.col("prediction") == F.lit(label)).select(*BUILDING_COLUMNS)

@@ -63,3 +63,22 @@ def test_leader_ties_nulls_and_exact_cents(spark):
     leaders = {r["measure"]: (r["Publisher"], r["total"]) for r in S.region_leaders(typed).collect()}
     assert leaders["NA_Sales"] == (None, None)
     assert leaders["EU_Sales"] == ("Alpha", 0.3)
+
+
+def test_csv_export_reads_back_with_declared_schema(spark, tmp_path):
+    from nordlys.sources.sales import read_sales_export
+
+    # Made-up export rows, one with an unreadable year.
+    text = (
+        "Rank,Name,Platform,Year,Genre,Publisher,NA_Sales,EU_Sales,JP_Sales,Other_Sales,Global_Sales\n"
+        "1,Alpha Quest,PC,2004,Action,Acme,1.0,0.5,0.1,0.1,1.7\n"
+        "2,Beta Race,PS2,N/A,Racing,Acme,0.2,0.3,0.0,0.0,0.5\n"
+        "3,Gamma Golf,PC, 2006,Sports,Brio,0.1,0.1,0.0,0.0,0.2\n"
+    )
+    path = tmp_path / "sales.csv"
+    path.write_text(text)
+    raw = read_sales_export(spark, str(path), fmt="csv")
+    typed = typed_sales(raw).orderBy("Rank").collect()
+    assert [r["Year"] for r in typed] == [2004, None, 2006]
+    assert typed[0]["EU_Sales"] == 0.5 and typed[2]["Publisher"] == "Brio"
+    assert unreadable_year_count(raw).first()["unreadable_years"] == 1
