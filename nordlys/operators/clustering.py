@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,10 +75,17 @@ def kmeans_assign(
     if partitions is None:
         partitions = fit_partitions(buildings.count())
     layout = _fit_layout(buildings, partitions)
+    model = _fit(layout, k, seed, max_iter, tol)
+    return Clustering(model, _label(model, layout))
+
+
+def _fit(layout: DataFrame, k: int, seed: int, max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> KMeansModel:
     km = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="prediction", maxIter=max_iter, tol=tol)
-    model = km.fit(layout)
-    assigned = model.transform(layout).drop("_vec").withColumn("prediction", F.col("prediction").cast("int"))
-    return Clustering(model, assigned)
+    return km.fit(layout)
+
+
+def _label(model: KMeansModel, layout: DataFrame) -> DataFrame:
+    return model.transform(layout).drop("_vec").withColumn("prediction", F.col("prediction").cast("int"))
 
 
 def cluster_summary(assigned: DataFrame, label: str = "prediction") -> DataFrame:
@@ -170,23 +178,27 @@ def drilldown(
     """Re-cluster the anchor's cluster with k = start_k, start_k - 1, ..., 2, 2, ... until
     every kept building lies within ``max_km`` of its centre.
 
-    Each round fits on the executors, keeps the anchor's cluster with a filter on its
-    label, and measures size and radius in one aggregate; only the k centres and
-    that one row reach the driver. The kept set is checkpointed to the shared folder every
-    round, so the plan does not deepen and a lost executor never replays earlier rounds.
+    Each round lays the kept buildings out for fitting once (cached for the round), fits
+    on the executors, labels the anchor from its position and the k centres on the
+    driver, keeps the anchor's cluster with a filter on that label, and measures size and
+    radius in one aggregate; only the k centres and that one row reach the driver. The
+    kept set is checkpointed to the shared folder every round, so the plan does not
+    deepen and a lost executor never replays earlier rounds.
     """
     shared_dir(buildings.sparkSession)  # makes sure a checkpoint folder is configured
     current = buildings.select(*BUILDING_COLUMNS).checkpoint(eager=True)
     rows_in = current.count()
-    anchor_row(current, anchor)
+    anchor_point = Vectors.dense(anchor_position(current, anchor))
     trace: list[tuple[int, int, int, int, float]] = []
     k = start_k
     for iteration in range(1, max_rounds + 1):
-        fitted = kmeans_assign(current, k, seed, fit_partitions(rows_in))
-        label = anchor_row(fitted.assigned, anchor).select("prediction").first()["prediction"]
-        centre = fitted.model.clusterCenters()[label]
-        kept = fitted.assigned.where(F.col("prediction") == F.lit(label)).select(*BUILDING_COLUMNS)
+        layout = _fit_layout(current, fit_partitions(rows_in)).persist()
+        model = _fit(layout, k, seed)
+        label = int(model.predict(anchor_point))
+        centre = model.clusterCenters()[label]
+        kept = _label(model, layout).where(F.col("prediction") == F.lit(label)).select(*BUILDING_COLUMNS)
         kept = kept.checkpoint(eager=True)
+        layout.unpersist()
         stats = kept.agg(
             F.count(F.lit(1)).alias("n"),
             F.max(distance_km(float(centre[0]), float(centre[1]), F.col(LAT), F.col(LON), formula=formula)).alias("r"),
@@ -194,7 +206,6 @@ def drilldown(
         rows_out, radius = int(stats["n"]), float(stats["r"])
         trace.append((iteration, k, rows_in, rows_out, radius))
         log.info("drill-down round %d: k=%d rows %d -> %d, radius %.3f km", iteration, k, rows_in, rows_out, radius)
-        current.unpersist()
         current = kept
         if radius <= max_km:
             break
