@@ -104,8 +104,8 @@ def playoff_best_in_season(records: DataFrame, season: int = 2022) -> DataFrame:
     ).select(*RECORD_COLUMNS)
 
 
-def match_points(team_games_df: DataFrame, regulation: int = REGULATION_SECONDS) -> DataFrame:
-    """Points and win/loss for each regular-season team-game under the 3/2/1/0 scheme.
+def with_points(team_games_df: DataFrame, regulation: int = REGULATION_SECONDS) -> DataFrame:
+    """Add points, win and loss to regular-season team-games (3/2/1/0 scheme).
 
     A win in regulation is 3 points and in overtime 2; a draw and an overtime loss are
     1; a regulation loss is 0. A draw counts as a loss, so games = wins + losses.
@@ -127,10 +127,14 @@ def match_points(team_games_df: DataFrame, regulation: int = REGULATION_SECONDS)
         .withColumn("points", points)
         .withColumn("win", win)
         .withColumn("loss", F.lit(1) - F.col("win"))
-        .select(*POINT_COLUMNS)
     )
 
 
+def match_points(team_games_df: DataFrame, regulation: int = REGULATION_SECONDS) -> DataFrame:
+    """Points and win/loss for each regular-season team-game under the 3/2/1/0 scheme."""
+    return with_points(team_games_df, regulation).select(*POINT_COLUMNS)
+
+
 def standings(points: DataFrame) -> DataFrame:
     """Regular-season table per season and team."""
     return points.groupBy("season", "teamCode").agg(
@@ -166,6 +170,32 @@ def mark_chosen(leaders: DataFrame, season: int, measure: str, largest: bool) ->
     )
 
 
+SIDE_STANDING_COLUMNS = ["season", "teamCode", "side", "games", "wins", "losses", "points"]
+
+
+def standings_by_side(games: DataFrame, regulation: int = REGULATION_SECONDS) -> DataFrame:
+    """Regular-season record of every team at home and away, from one pass over games."""
+    pts = with_points(team_games_by_side(games, "both"), regulation)
+    return pts.groupBy("season", "teamCode", "side").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("win").cast("bigint").alias("wins"),
+        F.sum("loss").cast("bigint").alias("losses"),
+        F.sum("points").cast("bigint").alias("points"),
+    )
+
+
+def season_outcomes(games: DataFrame, regulation: int = REGULATION_SECONDS) -> DataFrame:
+    """Per season and game type: games, games decided after regulation time, drawn
+    games and home wins."""
+    decided = F.col("homeGoals") != F.col("awayGoals")
+    return games.groupBy("season", "isPlayOffGame").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(decided & (F.col("lastGoalTime") > regulation)).alias("overtime_decided"),
+        F.count_if(~decided).alias("drawn"),
+        F.count_if(F.col("homeGoals") > F.col("awayGoals")).alias("home_wins"),
+    )
+
+
 def season_goal_balance(team_games_df: DataFrame) -> DataFrame:
     """Per season and game type, goals scored against goals conceded; always balanced."""
     return (

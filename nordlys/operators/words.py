@@ -108,6 +108,14 @@ def word_counts_by_mode(lines: DataFrame, rules_by_tag: Mapping[str, LanguageRul
     )
 
 
+def word_length_distribution(counts: DataFrame) -> DataFrame:
+    """Per language and word length: distinct words and their occurrences."""
+    return counts.groupBy("language", "word_length").agg(
+        F.count(F.lit(1)).alias("distinct_words"),
+        F.sum("count").cast("bigint").alias("occurrences"),
+    )
+
+
 def word_totals(counts: DataFrame) -> DataFrame:
     """Total and distinct words per language."""
     return counts.groupBy("language").agg(

@@ -188,6 +188,16 @@ def league_tables_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
+def standings_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regular-season home and away records per season and team."""
+    return L.standings_by_side(_scoreboard_games(spark, tables_dir)).select(*L.SIDE_STANDING_COLUMNS)
+
+
+def season_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How games end per season and game type: overtime decisions, draws, home wins."""
+    return L.season_outcomes(_scoreboard_games(spark, tables_dir))
+
+
 def season_goal_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.season_goal_balance(_team_games(spark, tables_dir))
 
@@ -387,3 +397,27 @@ WHERE season IS NOT NULL AND game_id IS NOT NULL AND time IS NOT NULL AND homeTe
   AND awayTeamGoals IS NOT NULL AND time >= 0 AND homeTeamGoals >= 0 AND awayTeamGoals >= 0
   AND team IN ('HOME', 'AWAY') AND event IN ('SHOT', 'GOAL', 'MISS')
 """
+
+STANDINGS_BY_SIDE_SQL = f"""
+WITH p AS (
+  SELECT season, teamCode, side,
+    CASE WHEN goalsScored > goalsConceded AND lastGoalTime <= 3600 THEN 3
+         WHEN goalsScored > goalsConceded THEN 2
+         WHEN goalsScored = goalsConceded THEN 1
+         WHEN lastGoalTime <= 3600 THEN 0
+         ELSE 1 END AS points
+  FROM ({TEAM_GAMES_BY_SIDE_SQL}) WHERE isPlayOffGame = 0)
+SELECT season, teamCode, side, count(*)::BIGINT AS games,
+  count(*) FILTER (WHERE points >= 2)::BIGINT AS wins,
+  count(*) FILTER (WHERE points < 2)::BIGINT AS losses,
+  sum(points)::BIGINT AS points
+FROM p GROUP BY season, teamCode, side
+"""
+
+SEASON_OUTCOMES_SQL = f"""
+SELECT season, isPlayOffGame, count(*)::BIGINT AS games,
+  count(*) FILTER (WHERE homeGoals <> awayGoals AND lastGoalTime > 3600)::BIGINT AS overtime_decided,
+  count(*) FILTER (WHERE homeGoals = awayGoals)::BIGINT AS drawn,
+  count(*) FILTER (WHERE homeGoals > awayGoals)::BIGINT AS home_wins
+FROM ({GAMES_SCOREBOARD_SQL}) GROUP BY season, isPlayOffGame
+"""

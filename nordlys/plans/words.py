@@ -45,6 +45,11 @@ def word_totals(spark: SparkSession, tables_dir: str, mode: str = LENIENT) -> Da
     return W.word_totals(_counts(spark, tables_dir, mode))
 
 
+def word_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How word lengths are spread in each language (lenient words)."""
+    return W.word_length_distribution(_counts(spark, tables_dir))
+
+
 def words_top(spark: SparkSession, tables_dir: str, language: str = "English", k: int = 10) -> DataFrame:
     return W.words_top(_counts(spark, tables_dir), language, k)
 
@@ -196,3 +201,8 @@ SELECT language, word, count AS estimated_count FROM (
   SELECT *, row_number() OVER (PARTITION BY language ORDER BY count DESC, word ASC) AS n
   FROM ({WORD_COUNTS_SQL})) WHERE n <= 10
 """
+
+WORD_LENGTH_DISTRIBUTION_SQL = f"""
+SELECT language, word_length, count(*)::BIGINT AS distinct_words, sum(count)::BIGINT AS occurrences
+FROM ({WORD_COUNTS_SQL}) GROUP BY language, word_length
+"""

@@ -35,6 +35,8 @@ CASES = [
     (M.games_table_build, M.GAMES_SCOREBOARD_SQL),
     (M.games_upsert, M.GAMES_SCOREBOARD_SQL),
     (M.league_tables_build, M.LEAGUE_TABLES_BUILD_SQL),
+    (M.standings_by_side, M.STANDINGS_BY_SIDE_SQL),
+    (M.season_outcomes, M.SEASON_OUTCOMES_SQL),
 ]
 
 
@@ -152,3 +154,10 @@ def test_plan_reads_only_needed_columns_and_one_exchange(spark, sf001):
     assert "ingested_at" not in plan and "shotType" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [M.games_method_audit, M.games_gap_tolerant, M.games_goal_count])
+def test_counting_methods_scan_once_with_hash_aggregation(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan

@@ -23,6 +23,7 @@ CASES = [
     (P.word_statistics_report, P.WORD_STATISTICS_REPORT_SQL),
     (P.word_counts_build, P.WORD_COUNTS_SQL),
     (P.words_top_approx, P.WORDS_TOP_APPROX_SQL),
+    (P.word_length_distribution, P.WORD_LENGTH_DISTRIBUTION_SQL),
 ]
 
 
