@@ -73,7 +73,7 @@ def read_shots_from(spark: SparkSession, tables_dir: str, columns: list[str] | N
     return read_shots(spark, table_path(tables_dir, "shots"), columns)
 
 
-def shot_problem(df: DataFrame | None = None) -> Column:
+def shot_problem() -> Column:
     """Why a shot row is unusable, or null when it is valid.
 
     The first failing rule names the reason. Case matters and nothing is trimmed.
