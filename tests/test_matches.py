@@ -161,3 +161,14 @@ def test_counting_methods_scan_once_with_hash_aggregation(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_lookup_with_a_long_key_list_uses_a_join(spark, sf001):
+    games = M.games_scoreboard(spark, sf001)
+    keys = [(r["season"], r["game_id"]) for r in games.select("season", "game_id").limit(80).collect()]
+    keys = keys + keys[:5] + [(1900, 1)]
+    got = M.game_lookup(spark, sf001, keys)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan
+    wanted = spark.createDataFrame(list(set(keys)), "season int, game_id bigint")
+    assert rows(got) == rows(games.join(wanted, ["season", "game_id"], "left_semi"))
