@@ -78,7 +78,7 @@ def per_total_summary(shots: DataFrame) -> DataFrame:
         *_KEYS,
         total,
         F.when(goal, F.col("shotID")).alias("_goal_id"),
-        F.when(goal, F.col("team")).alias("_goal_side"),
+        F.when(goal, F.when(F.col("team") == HOME, F.lit(1)).when(F.col("team") == AWAY, F.lit(2))).alias("_goal_side"),
     ).agg(
         F.min(_pack_score(F.col("homeTeamGoals"), F.col("awayTeamGoals"))).alias("_prior"),
         F.max("time").alias("_max_time"),
@@ -94,8 +94,8 @@ def per_total_summary(shots: DataFrame) -> DataFrame:
         F.max("_has_other").alias("_has_other"),
         F.max("_board_home").alias("_board_home"),
         F.max("_board_away").alias("_board_away"),
-        F.count_if(F.col("_goal_side") == HOME).cast("int").alias("_home_goals"),
-        F.count_if(F.col("_goal_side") == AWAY).cast("int").alias("_away_goals"),
+        F.count_if(F.col("_goal_side") == 1).cast("int").alias("_home_goals"),
+        F.count_if(F.col("_goal_side") == 2).cast("int").alias("_away_goals"),
     )
 
 
