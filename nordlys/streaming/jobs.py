@@ -8,8 +8,8 @@
   games (partition-pruned by season), so a late shot that changes a result moves the
   points of both teams.
 * :func:`start_watermarked_games_stream` closes a game once no shot of it has arrived
-  for a lateness limit (a session window on arrival time) and drops rows older than the
-  watermark, so its state stays bounded.
+  for a lateness limit, emits its result once, and drops shots of it that arrive later;
+  its state stays bounded.
 * :func:`start_shots_dedup_stream` passes the feed through with re-delivered shots
   removed. Copies of a shot carry the same ``ingested_at``, so deduplicating within a
   watermark on that column removes every copy while state only covers the lateness.
@@ -133,6 +133,68 @@ def start_standings_stream(
 
 WATERMARKED_COLUMNS = [*G.GAME_COLUMNS, "first_arrival", "last_arrival"]
 
+_CLOSED_SCHEMA = (
+    "season int, game_id bigint, homeTeamCode string, awayTeamCode string, isPlayOffGame int,"
+    " homeGoals int, awayGoals int, lastGoalTime int, first_ms long, last_ms long"
+)
+_GAME_STATE_SCHEMA = "home int, away int, goal_time int, first_ms long, last_ms long, closed boolean"
+
+
+def _interval_ms(spark: SparkSession, interval: str) -> int:
+    row = spark.range(1).select(
+        (F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {interval}")) / 1000).cast("long").alias("ms")
+    ).first()
+    return int(row["ms"])
+
+
+def _close_games(lateness_ms: int, retention_ms: int):
+    """The per-game state function: fold new shots into the running result, emit the
+    result once when no shot has arrived for ``lateness_ms`` (by the watermark), then keep
+    a closed marker for ``retention_ms`` so later shots of the game are dropped."""
+    import pandas as pd
+
+    def result(key, st) -> pd.DataFrame:
+        season, game_id, home_code, away_code, playoff = key
+        return pd.DataFrame(
+            [[season, game_id, home_code, away_code, playoff, st[0], st[1], st[2], st[3], st[4]]],
+            columns=["season", "game_id", "homeTeamCode", "awayTeamCode", "isPlayOffGame",
+                     "homeGoals", "awayGoals", "lastGoalTime", "first_ms", "last_ms"],
+        )
+
+    def close(key, st, state, watermark):
+        state.update((st[0], st[1], st[2], st[3], st[4], True))
+        state.setTimeoutTimestamp(max(watermark, st[4]) + retention_ms)
+        return result(key, st)
+
+    def fn(key, batches, state):
+        watermark = state.getCurrentWatermarkMs()
+        if state.hasTimedOut:
+            st = state.get
+            if st[5]:
+                state.remove()
+            else:
+                yield close(key, st, state, watermark)
+            return
+        st = state.get if state.exists else None
+        if st is not None and st[5]:
+            return  # the game is closed: shots arriving now are dropped
+        if st is not None and st[4] + lateness_ms <= watermark:
+            yield close(key, st, state, watermark)  # expired before these shots arrived
+            return
+        pdf = pd.concat(list(batches), ignore_index=True)
+        goal = pdf["event"] == "GOAL"
+        home = int((pdf["homeTeamGoals"] + (goal & (pdf["team"] == "HOME"))).max())
+        away = int((pdf["awayTeamGoals"] + (goal & (pdf["team"] == "AWAY"))).max())
+        goal_time = int(pdf.loc[goal, "time"].max()) if goal.any() else 0
+        first_ms, last_ms = int(pdf["_arrival_ms"].min()), int(pdf["_arrival_ms"].max())
+        if st is not None:
+            home, away, goal_time = max(home, st[0]), max(away, st[1]), max(goal_time, st[2])
+            first_ms, last_ms = min(first_ms, st[3]), max(last_ms, st[4])
+        state.update((home, away, goal_time, first_ms, last_ms, False))
+        state.setTimeoutTimestamp(max(last_ms + lateness_ms, watermark + 1))
+
+    return fn
+
 
 def start_watermarked_games_stream(
     spark: SparkSession,
@@ -140,24 +202,47 @@ def start_watermarked_games_stream(
     sink_dir: str,
     checkpoint_dir: str,
     lateness: str = "1 hour",
+    retention: str = "7 days",
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Game results emitted once per game session: a game closes when none of its shots
-    has arrived for ``lateness``, and shots older than the watermark are dropped."""
+    """Game results emitted once per game, when none of its shots has arrived for
+    ``lateness`` (event time = arrival time, tracked by a watermark). Shots of a closed game
+    arriving within ``retention`` afterwards are dropped; the per-game state is then freed,
+    so state stays bounded by the games seen in the last ``lateness + retention``.
+
+    The per-game logic runs in ``applyInPandasWithState``: Spark shuffles the shots by game
+    and keeps the state in its state store; each call folds one game's new shots with
+    pandas.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     use_rocksdb_state(spark)
-    shots = read_shot_stream(spark, feed_dir, files_per_trigger).withWatermark("ingested_at", lateness)
-    is_goal = F.col("event") == "GOAL"
-    games = shots.groupBy(
-        F.session_window("ingested_at", lateness).alias("session"), *G.GAME_COLUMNS[:5]
-    ).agg(
-        F.max(F.col("homeTeamGoals") + F.when(is_goal & (F.col("team") == "HOME"), 1).otherwise(0)).alias("homeGoals"),
-        F.max(F.col("awayTeamGoals") + F.when(is_goal & (F.col("team") == "AWAY"), 1).otherwise(0)).alias("awayGoals"),
-        F.coalesce(F.max(F.when(is_goal, F.col("time"))), F.lit(0)).alias("lastGoalTime"),
+    lateness_ms, retention_ms = _interval_ms(spark, lateness), _interval_ms(spark, retention)
+    shots = (
+        read_shot_stream(spark, feed_dir, files_per_trigger)
+        .withWatermark("ingested_at", lateness)
+        .select(
+            *G.GAME_COLUMNS[:5],
+            "time",
+            "team",
+            "event",
+            "homeTeamGoals",
+            "awayTeamGoals",
+            "ingested_at",
+            F.unix_millis("ingested_at").alias("_arrival_ms"),
+        )
+    )
+    closed = shots.groupBy(*G.GAME_COLUMNS[:5]).applyInPandasWithState(
+        _close_games(lateness_ms, retention_ms),
+        _CLOSED_SCHEMA,
+        _GAME_STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
-    out = games.select(
+    out = closed.select(
         *G.GAME_COLUMNS,
-        F.col("session.start").alias("first_arrival"),
-        F.col("session.end").alias("last_arrival"),
+        F.timestamp_millis("first_ms").alias("first_arrival"),
+        F.timestamp_millis("last_ms").alias("last_arrival"),
     )
     return (
         out.writeStream.outputMode("append")

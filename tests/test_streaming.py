@@ -89,14 +89,40 @@ def test_shots_dedup_stream_keeps_one_copy(spark):
     assert rows(got) == rows(_all_shots(spark).dropDuplicates(["shotID"]))
 
 
-def test_watermarked_stream_closes_games(spark):
+def test_watermarked_stream_emits_each_game_once(spark):
     feed, sink, ckpt = _dirs()
     _write_feed(spark, FEED, SHOTS_SCHEMA, feed)
     got = S.run_watermarked_games_stream(spark, feed, sink, ckpt, lateness="30 minutes")
-    closed = {(r["game_id"], r["first_arrival"]) for r in got.collect()}
-    # game 20001 is closed once after its first two shots; later arrivals open a new session
-    assert (20001, T0) in closed
-    assert got.where(F.col("game_id") == 20002).count() >= 1
+    ids = sorted(r["game_id"] for r in got.collect())
+    # 20001's last shots are the newest of the feed, so it is still open at the end
+    assert ids == [20002, 30001]
+    first = {r["game_id"]: r["first_arrival"] for r in got.collect()}
+    assert first[20002] == T0 + dt.timedelta(minutes=2)
+
+
+# Made-up feed where a game's late goal arrives after the game has been closed: the
+# third slice moves the watermark past game 20001's lateness limit first.
+LATE_FEED = [
+    [
+        _shot(1, 2021, 20001, "AAA", "BBB", 0, 100, "HOME", "GOAL", 0, 0, 0),
+        _shot(2, 2021, 20001, "AAA", "BBB", 0, 900, "AWAY", "SHOT", 1, 0, 1),
+    ],
+    [_shot(3, 2021, 20002, "CCC", "AAA", 0, 300, "AWAY", "GOAL", 0, 0, 120)],
+    [_shot(4, 2021, 20002, "CCC", "AAA", 0, 500, "AWAY", "SHOT", 0, 1, 240)],
+    [
+        _shot(5, 2021, 20001, "AAA", "BBB", 0, 3650, "AWAY", "GOAL", 1, 0, 245),
+        _shot(6, 2021, 20002, "CCC", "AAA", 0, 600, "HOME", "GOAL", 0, 1, 246),
+    ],
+]
+
+
+def test_watermarked_stream_drops_shots_of_closed_games(spark):
+    feed, sink, ckpt = _dirs()
+    _write_feed(spark, LATE_FEED, SHOTS_SCHEMA, feed)
+    got = {r["game_id"]: (r["homeGoals"], r["awayGoals"], r["lastGoalTime"])
+           for r in S.run_watermarked_games_stream(spark, feed, sink, ckpt, lateness="30 minutes").collect()}
+    assert got[20001] == (1, 0, 100)  # the goal arriving at minute 245 came after closing
+    assert 20002 not in got  # its last shot is within the lateness of the newest arrival
 
 
 def test_word_counts_stream_equals_batch(spark):
