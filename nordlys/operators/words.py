@@ -39,13 +39,6 @@ def _by_tag(rules_by_tag: Mapping[str, LanguageRules], build) -> Column:
     return expr
 
 
-def tokens(lines: DataFrame, rules_by_tag: Mapping[str, LanguageRules] = RULES_BY_TAG) -> DataFrame:
-    """One row per space-separated token of every line whose tag has rules: lang, token."""
-    return lines.where(F.col("lang").isin(*rules_by_tag)).select(
-        "lang", F.explode(split_tokens(F.col("text"))).alias("token")
-    )
-
-
 def words(
     lines: DataFrame, mode: str = LENIENT, rules_by_tag: Mapping[str, LanguageRules] = RULES_BY_TAG
 ) -> DataFrame:
@@ -224,7 +217,6 @@ __all__ = [
     "count_words",
     "distinct_words_estimate",
     "top_words_per_language",
-    "tokens",
     "word_counts",
     "word_counts_by_mode",
     "word_longest_frequent",

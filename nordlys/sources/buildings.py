@@ -41,7 +41,3 @@ def split_usable_buildings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = df.where(has_position).select(*BUILDING_COLUMNS).distinct()
     quarantine = df.where(~has_position).withColumn("reason", F.lit("missing position"))
     return usable, quarantine
-
-
-def usable_buildings(df: DataFrame) -> DataFrame:
-    return split_usable_buildings(df)[0]

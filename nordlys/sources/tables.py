@@ -106,15 +106,9 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, f"run-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _jvm_fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 __all__ = [
     "CHECKPOINT_CONF",
     "committed_versions",
-    "exists",
     "fresh_dir",
     "job_dir",
     "read_table",

@@ -6,7 +6,6 @@ import datetime as dt
 import tempfile
 
 from conftest import rows
-from pyspark.sql import functions as F
 
 from nordlys.functions.text import LENIENT
 from nordlys.operators import games as G
