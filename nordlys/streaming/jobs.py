@@ -3,10 +3,10 @@
 * :func:`start_games_stream` keeps the game results current. The scoreboard is a per-game
   maximum, so re-delivered shots cannot change it and the aggregation needs no
   deduplication state: its state is one small row per game.
-* :func:`start_standings_stream` keeps the standings current: each micro-batch updates
-  the games, then recomputes the standings of the seasons it touched from the current
-  games (partition-pruned by season), so a late shot that changes a result moves the
-  points of both teams.
+* :func:`start_standings_stream` keeps the standings current: a per-game stateful step
+  retracts and re-adds a game's team-game rows whenever a shot changes its result, and a
+  streaming aggregation sums them, so a late shot that changes a result moves the points
+  of both teams and each micro-batch costs in proportion to the games it changed.
 * :func:`start_watermarked_games_stream` closes a game once no shot of it has arrived
   for a lateness limit, emits its result once, and drops shots of it that arrive later;
   its state stays bounded.
@@ -101,6 +101,53 @@ def start_games_stream(
     return writer.start()
 
 
+_SIGNED_SCHEMA = (
+    "season int, game_id bigint, teamCode string, isPlayOffGame int, goalsScored int,"
+    " goalsConceded int, lastGoalTime int, sign int"
+)
+_RESULT_STATE_SCHEMA = "home int, away int, goal_time int"
+
+
+def _result_changes():
+    """The per-game state function of the standings stream: fold new shots into the game's
+    scoreboard and, when the result changed, emit its two team-game rows with sign -1 for
+    the previous result and +1 for the new one."""
+    import pandas as pd
+
+    def rows(key, result, sign):
+        season, game_id, home_code, away_code, playoff = key
+        home, away, goal_time = result
+        return [
+            [season, game_id, home_code, playoff, home, away, goal_time, sign],
+            [season, game_id, away_code, playoff, away, home, goal_time, sign],
+        ]
+
+    def fn(key, batches, state):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        goal = pdf["event"] == "GOAL"
+        home = int((pdf["homeTeamGoals"] + (goal & (pdf["team"] == "HOME"))).max())
+        away = int((pdf["awayTeamGoals"] + (goal & (pdf["team"] == "AWAY"))).max())
+        goal_time = int(pdf.loc[goal, "time"].max()) if goal.any() else 0
+        out = []
+        if state.exists:
+            old = tuple(state.get)
+            new = (max(home, old[0]), max(away, old[1]), max(goal_time, old[2]))
+            if new == old:
+                return
+            out += rows(key, old, -1)
+        else:
+            new = (home, away, goal_time)
+        state.update(new)
+        out += rows(key, new, 1)
+        yield pd.DataFrame(
+            out,
+            columns=["season", "game_id", "teamCode", "isPlayOffGame", "goalsScored",
+                     "goalsConceded", "lastGoalTime", "sign"],
+        )
+
+    return fn
+
+
 def start_standings_stream(
     spark: SparkSession,
     feed_dir: str,
@@ -109,23 +156,38 @@ def start_standings_stream(
     available_now: bool = True,
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    use_rocksdb_state(spark)
-    games_sink, table_sink = games_log(sink_dir), standings_log(sink_dir)
+    """Keep the regular-season standings current.
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        seasons = [r["season"] for r in changed.select("season").distinct().collect()]
-        games_sink.append(changed, batch_id)
-        if not seasons:
-            return
-        current = games_sink.current(spark, F.col("season").isin(seasons))
-        table = L.standings(L.match_points(L.team_games(current)))
-        table_sink.append(table, batch_id)
+    Shots are shuffled by game into a stateful step that keeps each game's scoreboard and,
+    when a shot changes the result, retracts the game's old team-game rows and adds the new
+    ones. A streaming aggregation sums the signed points, wins, losses and goals per season
+    and team. Each micro-batch therefore costs in proportion to the games it changed, and
+    a late shot that changes a result moves the points of both teams.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    games = _streaming_games(read_shot_stream(spark, feed_dir, files_per_trigger))
+    use_rocksdb_state(spark)
+    sink = standings_log(sink_dir)
+    shots = read_shot_stream(spark, feed_dir, files_per_trigger).where(F.col("isPlayOffGame") == 0)
+    signed = shots.select(
+        *G.GAME_COLUMNS[:5], "time", "team", "event", "homeTeamGoals", "awayTeamGoals"
+    ).groupBy(*G.GAME_COLUMNS[:5]).applyInPandasWithState(
+        _result_changes(), _SIGNED_SCHEMA, _RESULT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    points = L.with_points(signed)
+    sign = F.col("sign")
+    table = points.groupBy("season", "teamCode").agg(
+        F.sum(sign).cast("bigint").alias("games"),
+        F.sum(F.col("win") * sign).cast("bigint").alias("wins"),
+        F.sum(F.col("loss") * sign).cast("bigint").alias("losses"),
+        F.sum(F.col("goalsScored") * sign).cast("bigint").alias("goalsScored"),
+        F.sum(F.col("goalsConceded") * sign).cast("bigint").alias("goalsConceded"),
+        F.sum(F.col("points") * sign).cast("bigint").alias("points"),
+    )
     writer = (
-        games.writeStream.outputMode("update")
+        table.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(merge)
+        .foreachBatch(lambda df, batch_id: sink.append(df, batch_id))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

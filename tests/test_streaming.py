@@ -134,3 +134,13 @@ def test_word_counts_stream_equals_batch(spark):
     got = S.run_word_counts_stream(spark, feed, sink, ckpt)
     lines = spark.createDataFrame([r for b in batches for r in b], ARTICLE_LINES_SCHEMA)
     assert rows(got) == rows(W.word_counts(lines, LENIENT))
+
+
+def test_standings_stream_survives_a_restart(spark):
+    feed, sink, ckpt = _dirs()
+    _write_feed(spark, FEED, SHOTS_SCHEMA, feed)
+    S.stop_after(S.start_standings_stream(spark, feed, sink, ckpt), 1)
+    S.run_to_end(S.start_standings_stream(spark, feed, sink, ckpt))
+    got = S.standings_log(sink).current(spark)
+    want = L.standings(L.match_points(L.team_games(G.scoreboard(_all_shots(spark))))).select(*L.STANDING_COLUMNS)
+    assert rows(got) == rows(want)
