@@ -184,6 +184,22 @@ def standings_by_side(games: DataFrame, regulation: int = REGULATION_SECONDS) ->
     )
 
 
+FORM_COLUMNS = ["season", "teamCode", "games", "wins", "points"]
+
+
+def recent_form(points: DataFrame, last: int = 10) -> DataFrame:
+    """Per season and team, wins and points over its ``last`` regular-season games in
+    game-number order (fewer when the team played fewer). ``row_number() <= last`` lets
+    Spark keep only each team's latest games per partition before the shuffle."""
+    w = Window.partitionBy("season", "teamCode").orderBy(F.col("game_id").desc())
+    latest = points.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= last)
+    return latest.groupBy("season", "teamCode").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("win").cast("bigint").alias("wins"),
+        F.sum("points").cast("bigint").alias("points"),
+    )
+
+
 def season_outcomes(games: DataFrame, regulation: int = REGULATION_SECONDS) -> DataFrame:
     """Per season and game type: games, games decided after regulation time, drawn
     games and home wins."""

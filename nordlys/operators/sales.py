@@ -132,3 +132,22 @@ def region_leaders(
         F.when(F.col("total").isNotNull(), F.col("Publisher")).alias("Publisher"),
         _cents("total").alias("total"),
     )
+
+
+def genre_leaders(
+    typed: DataFrame, years: tuple[int, int] = DEFAULT_YEARS, measure: str = "Global_Sales"
+) -> DataFrame:
+    """Per genre, the publisher with the largest total of ``measure`` in range (ties by
+    name), with that total in cents. Rows without genre, publisher or year are left out;
+    a genre whose totals are all null is left out too."""
+    name = total_name(measure)
+    totals = (
+        in_year_range(typed, years)
+        .where(F.col("Publisher").isNotNull() & F.col("Genre").isNotNull())
+        .groupBy("Genre", "Publisher")
+        .agg(exact_sum_decimal(measure).alias(name))
+        .where(F.col(name).isNotNull())
+    )
+    w = Window.partitionBy("Genre").orderBy(F.col(name).desc(), F.col("Publisher").asc())
+    best = totals.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+    return best.select("Genre", "Publisher", _cents(name).alias(name))

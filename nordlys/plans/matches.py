@@ -193,6 +193,11 @@ def standings_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.standings_by_side(_scoreboard_games(spark, tables_dir)).select(*L.SIDE_STANDING_COLUMNS)
 
 
+def team_recent_form(spark: SparkSession, tables_dir: str, last: int = 10) -> DataFrame:
+    """Wins and points of every team over its last ten regular-season games of a season."""
+    return L.recent_form(L.match_points(_team_games(spark, tables_dir)), last).select(*L.FORM_COLUMNS)
+
+
 def season_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How games end per season and game type: overtime decisions, draws, home wins."""
     return L.season_outcomes(_scoreboard_games(spark, tables_dir))
@@ -421,3 +426,11 @@ SELECT season, isPlayOffGame, count(*)::BIGINT AS games,
   count(*) FILTER (WHERE homeGoals > awayGoals)::BIGINT AS home_wins
 FROM ({GAMES_SCOREBOARD_SQL}) GROUP BY season, isPlayOffGame
 """
+
+TEAM_RECENT_FORM_SQL = f"""
+SELECT season, teamCode, count(*)::BIGINT AS games, sum(win)::BIGINT AS wins, sum(points)::BIGINT AS points
+FROM (SELECT *, row_number() OVER (PARTITION BY season, teamCode ORDER BY game_id DESC) AS n
+      FROM ({MATCH_POINTS_SQL}))
+WHERE n <= 10
+GROUP BY season, teamCode
+"""

@@ -66,6 +66,11 @@ def sales_region_leaders(spark: SparkSession, tables_dir: str, years: tuple[int,
     return S.region_leaders(typed_sales(read_sales_from(spark, tables_dir)), years)
 
 
+def sales_genre_leaders(spark: SparkSession, tables_dir: str, years: tuple[int, int] = S.DEFAULT_YEARS) -> DataFrame:
+    """The leading publisher of every genre by global sales over a year range."""
+    return S.genre_leaders(typed_sales(read_sales_from(spark, tables_dir)), years)
+
+
 def sales_leader_yearly_report(
     spark: SparkSession, tables_dir: str, years: tuple[int, int] = S.DEFAULT_YEARS, measure: str = "EU_Sales"
 ) -> DataFrame:
@@ -136,3 +141,15 @@ SELECT m.measure, best.Publisher, round(best.total, 2)::DOUBLE AS total
 FROM (VALUES ('NA_Sales'), ('EU_Sales'), ('JP_Sales'), ('Other_Sales'), ('Global_Sales')) m(measure)
 LEFT JOIN best ON best.measure = m.measure AND best.n = 1
 """
+
+SALES_GENRE_LEADERS_SQL = f"""
+SELECT Genre, Publisher, round(total, 2)::DOUBLE AS Global_Total FROM (
+  SELECT Genre, Publisher, total,
+    row_number() OVER (PARTITION BY Genre ORDER BY total DESC, Publisher ASC) AS n
+  FROM (SELECT Genre, Publisher, sum(Global_Sales::DECIMAL(38,10)) AS total
+        FROM ({SALES_IN_YEAR_RANGE_SQL})
+        WHERE Publisher IS NOT NULL AND Genre IS NOT NULL
+        GROUP BY Genre, Publisher)
+  WHERE total IS NOT NULL)
+WHERE n = 1
+"""

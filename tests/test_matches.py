@@ -37,6 +37,7 @@ CASES = [
     (M.league_tables_build, M.LEAGUE_TABLES_BUILD_SQL),
     (M.standings_by_side, M.STANDINGS_BY_SIDE_SQL),
     (M.season_outcomes, M.SEASON_OUTCOMES_SQL),
+    (M.team_recent_form, M.TEAM_RECENT_FORM_SQL),
 ]
 
 

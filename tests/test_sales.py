@@ -17,6 +17,7 @@ CASES = [
     (P.sales_publisher_year_totals, P.SALES_PUBLISHER_YEAR_TOTALS_SQL),
     (P.sales_region_leaders, P.SALES_REGION_LEADERS_SQL),
     (P.sales_leader_yearly_report, P.SALES_LEADER_YEARLY_REPORT_SQL),
+    (P.sales_genre_leaders, P.SALES_GENRE_LEADERS_SQL),
 ]
 
 
