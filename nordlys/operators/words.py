@@ -58,6 +58,34 @@ def words(
     return tok.where(valid).select("word", language.alias("language"))
 
 
+def adjacent_pairs(
+    lines: DataFrame, mode: str = LENIENT, rules_by_tag: Mapping[str, LanguageRules] = RULES_BY_TAG
+) -> DataFrame:
+    """One row per pair of neighbouring tokens of a line that are both valid words:
+    language, first, second. Pairs are formed inside each line only (token i with token
+    i + 1), so the work grows linearly with the text."""
+
+    def pairs_for(rules: LanguageRules) -> Column:
+        toks = split_tokens(clean_line(F.col("text"), rules, mode))
+        n = F.size(toks) - 1
+        zipped = F.zip_with(
+            F.slice(toks, 1, n), F.slice(toks, 2, n), lambda a, b: F.struct(a.alias("first"), b.alias("second"))
+        )
+        return F.filter(zipped, lambda p: is_valid_word(p["first"], rules) & is_valid_word(p["second"], rules))
+
+    language = _by_tag(rules_by_tag, lambda r: F.lit(r.language))
+    return lines.where(F.col("lang").isin(*rules_by_tag)).select(
+        language.alias("language"), F.inline(_by_tag(rules_by_tag, pairs_for))
+    )
+
+
+def top_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent pairs of every language; ties by first, then second word."""
+    counts = pairs.groupBy("language", "first", "second").agg(F.count(F.lit(1)).alias("count"))
+    w = Window.partitionBy("language").orderBy(F.col("count").desc(), F.col("first").asc(), F.col("second").asc())
+    return counts.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
+
+
 def count_words(word_rows: DataFrame) -> DataFrame:
     """Frequency and length (in characters) of every word per language."""
     return (
@@ -212,6 +240,8 @@ def top_words_per_language(counts: DataFrame, k: int = 10) -> DataFrame:
 
 __all__ = [
     "LENIENT",
+    "adjacent_pairs",
+    "top_pairs",
     "STRICT",
     "WORD_COUNT_COLUMNS",
     "count_words",

@@ -50,6 +50,13 @@ def word_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.word_length_distribution(_counts(spark, tables_dir))
 
 
+def word_pairs_top(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The most frequent pairs of neighbouring words of each language (lenient words)."""
+    return W.top_pairs(W.adjacent_pairs(_lines(spark, tables_dir)), k).select(
+        "language", "first", "second", "count"
+    )
+
+
 def words_top(spark: SparkSession, tables_dir: str, language: str = "English", k: int = 10) -> DataFrame:
     return W.words_top(_counts(spark, tables_dir), language, k)
 
@@ -206,3 +213,33 @@ WORD_LENGTH_DISTRIBUTION_SQL = f"""
 SELECT language, word_length, count(*)::BIGINT AS distinct_words, sum(count)::BIGINT AS occurrences
 FROM ({WORD_COUNTS_SQL}) GROUP BY language, word_length
 """
+
+
+def _pairs_sql() -> str:
+    def tokens(cls: str, lang: str, language: str) -> str:
+        return f"""
+  SELECT line_id, '{language}' AS language, t.word, t.pos
+  FROM article_lines,
+       LATERAL (SELECT unnest(w) AS word, generate_subscripts(w, 1) AS pos
+                FROM (SELECT string_split(lower(regexp_replace(text, '[^{cls} ]', '', 'g')), ' ') AS w)) t
+  WHERE lang = '{lang}'"""
+
+    valid = (
+        "length({c}) > 0 AND NOT starts_with({c}, '-') AND NOT ends_with({c}, '-') AND strpos({c}, '--') = 0"
+        " AND (language = 'English' OR strpos({c}, 'wiki') = 0)"
+        " AND (length({c}) > 1 OR (language = 'English' AND {c} IN ('a', 'i')))"
+    )
+    return f"""
+WITH tok AS ({tokens(_EN_CLASS, 'en', 'English')}
+  UNION ALL {tokens(_FI_CLASS, 'fi', 'Finnish')}),
+v AS (SELECT * FROM tok WHERE {valid.format(c='word')}),
+p AS (SELECT a.language, a.word AS first, b.word AS second
+      FROM v a JOIN v b ON a.line_id = b.line_id AND b.pos = a.pos + 1),
+c AS (SELECT language, first, second, count(*)::BIGINT AS count FROM p GROUP BY language, first, second)
+SELECT language, first, second, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY language ORDER BY count DESC, first ASC, second ASC) AS n FROM c)
+WHERE n <= 10
+"""
+
+
+WORD_PAIRS_TOP_SQL = _pairs_sql()

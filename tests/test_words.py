@@ -24,6 +24,7 @@ CASES = [
     (P.word_counts_build, P.WORD_COUNTS_SQL),
     (P.words_top_approx, P.WORDS_TOP_APPROX_SQL),
     (P.word_length_distribution, P.WORD_LENGTH_DISTRIBUTION_SQL),
+    (P.word_pairs_top, P.WORD_PAIRS_TOP_SQL),
 ]
 
 
@@ -134,3 +135,13 @@ def test_report_reuses_one_count(spark, sf001):
     plan = P.word_statistics_report(spark, sf001)
     got = rows(plan)
     assert {r[0] for r in got} == {"top_english", "top_finnish_5", "longest", "mean_length_English", "mean_length_Finnish"}
+
+
+def test_adjacent_pairs_need_two_neighbouring_valid_words(spark):
+    lines = _lines(spark, [("en", "The cat b sat on the-mat"), ("en", "one"), ("fi", "kissa ja koira")])
+    got = sorted((r["language"], r["first"], r["second"]) for r in W.adjacent_pairs(lines).collect())
+    # "b" is not a word, so "cat b" and "b sat" are not pairs
+    assert got == sorted([
+        ("English", "the", "cat"), ("English", "sat", "on"), ("English", "on", "the-mat"),
+        ("Finnish", "kissa", "ja"), ("Finnish", "ja", "koira"),
+    ])
