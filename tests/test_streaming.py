@@ -144,3 +144,17 @@ def test_standings_stream_survives_a_restart(spark):
     got = S.standings_log(sink).current(spark)
     want = L.standings(L.match_points(L.team_games(G.scoreboard(_all_shots(spark))))).select(*L.STANDING_COLUMNS)
     assert rows(got) == rows(want)
+
+
+def test_keyed_log_snapshots_keep_the_latest_rows(spark):
+    from nordlys.streaming.sinks import KeyedLog
+
+    root = tempfile.mkdtemp(prefix="nordlys-log-")
+    log = KeyedLog(f"{root}/t", ["k"], ["k", "v"], snapshot_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), ("b", 3)], [("a", 4)], [("a", 4)]]
+    for batch_id, batch in enumerate(batches):
+        log.append(spark.createDataFrame(batch, "k string, v int"), batch_id)
+    log.append(spark.createDataFrame(batches[3], "k string, v int"), 3)  # a replayed batch
+    assert rows(log.current(spark)) == [("a", 4), ("b", 3), ("c", 5)]
+    plain = KeyedLog(f"{root}/t", ["k"], ["k", "v"], snapshot_every=0)
+    assert rows(plain._latest(plain.history(spark))) == [("a", 4), ("b", 3), ("c", 5)]
