@@ -29,9 +29,10 @@ log = logging.getLogger(__name__)
 # row count): a seed then gives the same clustering on any cluster size.
 MIN_FIT_PARTITIONS = 16
 ROWS_PER_FIT_PARTITION = 2_000_000
-# Fit until no centre moves (up to this many Lloyd iterations).
+# Lloyd iterations stop once no centre moves more than TOLERANCE degrees (about 0.1 m),
+# well inside the 1e-4 degree agreement between members and their cluster means.
 MAX_ITER = 200
-TOLERANCE = 1e-12
+TOLERANCE = 1e-6
 
 
 def with_features(df: DataFrame) -> DataFrame:
