@@ -15,7 +15,8 @@ def test_newest_committed_version_wins_and_failed_runs_are_ignored(spark):
     write_table(spark.createDataFrame([(1, "a")], "k int, v string"), root)
     write_table(spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string"), root, ["k"])
     assert rows(read_table(spark, root).select("k", "v")) == [(1, "b"), (2, "c")]
-    # a run that died before its commit leaves a newer folder without Spark's marker
+    # made up for this test: a newer folder without Spark's commit marker, with a broken
+    # file in it, as a run that died before committing would leave behind
     broken = os.path.join(root, "v999999999999999-deadbeef")
     os.makedirs(broken)
     with open(os.path.join(broken, "part-00000.parquet"), "wb") as f:
