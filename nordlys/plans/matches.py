@@ -18,7 +18,7 @@ from nordlys.sources.shots import (
     read_shots_from,
     split_valid_shots,
 )
-from nordlys.sources.tables import job_dir, read_table, write_table
+from nordlys.sources.tables import job_dir, read_table, write_table, write_tables
 
 # Shot columns a scoreboard needs (no shotID: maxima are immune to re-deliveries).
 SCOREBOARD_INPUT = [*GAME_KEY, *GAME_ATTRS, "time", "team", "event", "homeTeamGoals", "awayTeamGoals"]
@@ -169,20 +169,33 @@ def regular_season_worst_report(spark: SparkSession, tables_dir: str, season: in
 
 def league_tables_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and deduplicate the feed, then write the games, playoff records and
-    standings tables. Later tables read the committed games table, so a lost executor
-    never recomputes the shot reduction. Returns each table's row count."""
+    standings tables as one committed set (readers switch to all three at once).
+
+    The games table is written first and materialised to the shared folder, and the other
+    two tables are derived from that stored copy, so the shot reduction runs once and a
+    lost executor never recomputes it. Returns each table's row count.
+    """
     out = out_dir or job_dir(spark, "league")
     shots = read_shots_from(spark, tables_dir, LEAGUE_COLUMNS)
     valid, quarantine = split_valid_shots(shots)
     write_table(quarantine, f"{out}/quarantine")
     games = G.scoreboard(drop_redelivered(valid)).select(*G.GAME_COLUMNS)
-    write_table(games, f"{out}/games", ["season"])
-    stored = read_table(spark, f"{out}/games").select(*G.GAME_COLUMNS)
+    stored_dir = f"{out}/games_stage"
+    write_table(games, stored_dir, ["season"])
+    stored = read_table(spark, stored_dir).select(*G.GAME_COLUMNS)
     tg = L.team_games(stored)
-    write_table(L.playoff_records(tg).select(*L.RECORD_COLUMNS), f"{out}/playoff_records")
-    write_table(L.standings(L.match_points(tg)).select(*L.STANDING_COLUMNS), f"{out}/standings")
+    version = write_tables(
+        spark,
+        {
+            "games": stored,
+            "playoff_records": L.playoff_records(tg).select(*L.RECORD_COLUMNS),
+            "standings": L.standings(L.match_points(tg)).select(*L.STANDING_COLUMNS),
+        },
+        f"{out}/tables",
+        {"games": ["season"]},
+    )
     counts = [
-        (name, read_table(spark, f"{out}/{name}").count())
+        (name, spark.read.parquet(f"{version}/{name}").count())
         for name in ("games", "playoff_records", "standings")
     ]
     return spark.createDataFrame(counts, "table string, rows bigint")

@@ -84,8 +84,7 @@ def write_table(
 
     Readers switch to the new version only once Spark has committed it.
     """
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    path = f"{table_dir.rstrip('/')}/{version}"
+    path = _new_version(table_dir)
     writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -93,12 +92,43 @@ def write_table(
     return path
 
 
-def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of a table written by :func:`write_table`."""
+def _new_version(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_tables(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    root: str,
+    partition_by: dict[str, list[str]] | None = None,
+) -> str:
+    """Write several tables as one new version of a table set, committed together.
+
+    Each table is written into the new version folder; the folder's commit marker is
+    created only after every write has succeeded, so readers switch to all of the new
+    tables at once or, after a failure, keep reading the previous set. Tables are written
+    in the given order.
+    """
+    version = _new_version(root)
+    for name, df in tables.items():
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
+        parts = (partition_by or {}).get(name)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(f"{version}/{name}")
+    fs, jpath = _jvm_fs(spark, f"{version}/{_SUCCESS}")
+    fs.create(jpath, False).close()
+    return version
+
+
+def read_table(spark: SparkSession, table_dir: str, name: str | None = None) -> DataFrame:
+    """The newest committed version of a table written by :func:`write_table`, or table
+    ``name`` of the newest committed set written by :func:`write_tables`."""
     versions = committed_versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no committed version of the table at {table_dir}")
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{versions[-1]}")
+    path = f"{table_dir.rstrip('/')}/{versions[-1]}"
+    return spark.read.parquet(f"{path}/{name}" if name else path)
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
@@ -115,4 +145,5 @@ __all__ = [
     "shared_dir",
     "table_path",
     "write_table",
+    "write_tables",
 ]

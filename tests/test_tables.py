@@ -31,3 +31,14 @@ def test_jobs_write_below_the_shared_folder(spark, sf0001):
     first = matches.games_table_build(spark, sf0001)
     second = matches.games_table_build(spark, sf0001)
     assert rows(first) == rows(second)
+
+
+def test_a_table_set_commits_together(spark):
+    from nordlys.sources.tables import write_tables
+
+    root = os.path.join(tempfile.mkdtemp(prefix="nordlys-set-"), "s")
+    write_tables(spark, {"a": spark.range(3), "b": spark.range(5)}, root)
+    assert read_table(spark, root, "a").count() == 3 and read_table(spark, root, "b").count() == 5
+    # made up for this test: a newer set whose run stopped before its commit marker
+    os.makedirs(os.path.join(root, "v999999999999999-deadbeef", "a"))
+    assert read_table(spark, root, "b").count() == 5
