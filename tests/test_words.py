@@ -145,3 +145,22 @@ def test_adjacent_pairs_need_two_neighbouring_valid_words(spark):
         ("English", "the", "cat"), ("English", "sat", "on"), ("English", "on", "the-mat"),
         ("Finnish", "kissa", "ja"), ("Finnish", "ja", "koira"),
     ])
+
+
+def test_text_folders_feed_the_word_counts(spark, tmp_path):
+    from nordlys.sources.articles import read_text_folders
+
+    # made-up article text, one folder per language, with an empty line kept as a row
+    (tmp_path / "en").mkdir()
+    (tmp_path / "fi").mkdir()
+    (tmp_path / "en" / "part-0.txt").write_text("The cat sat\n\nthe end\n")
+    (tmp_path / "fi" / "part-0.txt").write_text("Kissa istui\n")
+    lines = read_text_folders(spark, {"en": str(tmp_path / "en" / "*"), "fi": str(tmp_path / "fi" / "*")})
+    assert sorted((r["lang"], r["text"]) for r in lines.collect()) == [
+        ("en", ""), ("en", "The cat sat"), ("en", "the end"), ("fi", "Kissa istui"),
+    ]
+    counts = {(r["language"], r["word"]): r["count"] for r in W.word_counts(lines).collect()}
+    assert counts == {
+        ("English", "the"): 2, ("English", "cat"): 1, ("English", "sat"): 1, ("English", "end"): 1,
+        ("Finnish", "kissa"): 1, ("Finnish", "istui"): 1,
+    }
