@@ -18,7 +18,7 @@ from nordlys.sources.shots import (
     read_shots_from,
     split_valid_shots,
 )
-from nordlys.sources.tables import job_dir, read_table, write_table, write_tables
+from nordlys.sources.tables import job_dir, read_latest_partitions, read_table, write_table, write_tables
 
 # Shot columns a scoreboard needs (no shotID: maxima are immune to re-deliveries).
 SCOREBOARD_INPUT = [*GAME_KEY, *GAME_ATTRS, "time", "team", "event", "homeTeamGoals", "awayTeamGoals"]
@@ -108,18 +108,27 @@ def median_ingestion_time(shots: DataFrame):
 def games_upsert(
     spark: SparkSession, tables_dir: str, cutoff=None, out_dir: str | None = None
 ) -> DataFrame:
-    """Build the games table from shots that arrived before ``cutoff``, then merge the
-    later shots in: changed games are updated, new games added, the rest untouched."""
+    """Build the games table (by season) from shots that arrived before ``cutoff``, then
+    merge the later shots in.
+
+    The later shots are reduced to their own scoreboard and folded into the stored rows of
+    the seasons they touch (a per-game maximum, so earlier shots are never read again).
+    Only those seasons are rewritten, as a new committed version; games of other seasons
+    keep their files, and readers take each season from its newest version.
+    """
     out = out_dir or job_dir(spark, "games_upsert")
     shots = read_shots_from(spark, tables_dir, [*SCOREBOARD_INPUT, "ingested_at"])
     t = cutoff if cutoff is not None else median_ingestion_time(shots)
     early = shots.where(F.col("ingested_at") < F.lit(t))
     late = shots.where(F.col("ingested_at") >= F.lit(t))
     write_table(G.scoreboard(early).select(*G.GAME_COLUMNS), out, ["season"])
-    current = read_table(spark, out).select(*G.GAME_COLUMNS)
-    merged = G.merge_scoreboards(current, G.scoreboard(late)).select(*G.GAME_COLUMNS)
-    write_table(merged, out, ["season"])
-    return read_table(spark, out).select(*G.GAME_COLUMNS)
+    delta = G.scoreboard(late).select(*G.GAME_COLUMNS)
+    seasons = [r["season"] for r in delta.select("season").distinct().collect()]
+    if seasons:
+        touched = read_latest_partitions(spark, out, "season").where(F.col("season").isin(seasons))
+        merged = G.merge_scoreboards(touched.select(*G.GAME_COLUMNS), delta).select(*G.GAME_COLUMNS)
+        write_table(merged, out, ["season"])
+    return read_latest_partitions(spark, out, "season").select(*G.GAME_COLUMNS)
 
 
 def playoff_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,6 +131,38 @@ def read_table(spark: SparkSession, table_dir: str, name: str | None = None) ->
     return spark.read.parquet(f"{path}/{name}" if name else path)
 
 
+def read_latest_partitions(spark: SparkSession, table_dir: str, column: str) -> DataFrame:
+    """A table written by :func:`write_table` partitioned by ``column``, where each
+    partition value is taken from the newest committed version that holds it.
+
+    A job can therefore replace just some partitions (say, the seasons touched by late
+    data) by committing a version that holds only those; the others keep being read from
+    the versions that wrote them.
+    """
+    fs, _ = _jvm_fs(spark, table_dir)
+    jvm = spark.sparkContext._jvm
+    newest: dict[str, str] = {}
+    for version in committed_versions(spark, table_dir):
+        vpath = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{version}")
+        for status in fs.listStatus(vpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{column}="):
+                newest[name] = version
+    if not newest:
+        raise FileNotFoundError(f"no committed partition of the table at {table_dir}")
+    by_version: dict[str, list[str]] = {}
+    for part, version in sorted(newest.items()):
+        by_version.setdefault(version, []).append(part)
+    frames = []
+    for version, parts in sorted(by_version.items()):
+        base = f"{table_dir.rstrip('/')}/{version}"
+        frames.append(spark.read.option("basePath", base).parquet(*[f"{base}/{p}" for p in parts]))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder below the shared folder, for one run's stream state."""
     return job_dir(spark, *parts, f"run-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
@@ -141,6 +173,7 @@ __all__ = [
     "committed_versions",
     "fresh_dir",
     "job_dir",
+    "read_latest_partitions",
     "read_table",
     "shared_dir",
     "table_path",

@@ -42,3 +42,14 @@ def test_a_table_set_commits_together(spark):
     # made up for this test: a newer set whose run stopped before its commit marker
     os.makedirs(os.path.join(root, "v999999999999999-deadbeef", "a"))
     assert read_table(spark, root, "b").count() == 5
+
+
+def test_partitions_come_from_their_newest_version(spark):
+    from nordlys.sources.tables import read_latest_partitions
+
+    root = os.path.join(tempfile.mkdtemp(prefix="nordlys-parts-"), "g")
+    first = [(2020, 1, 5), (2020, 2, 6), (2021, 1, 7)]
+    write_table(spark.createDataFrame(first, "season int, game int, v int"), root, ["season"])
+    write_table(spark.createDataFrame([(2021, 1, 8), (2021, 3, 9)], "season int, game int, v int"), root, ["season"])
+    got = rows(read_latest_partitions(spark, root, "season").select("season", "game", "v"))
+    assert got == [(2020, 1, 5), (2020, 2, 6), (2021, 1, 8), (2021, 3, 9)]
