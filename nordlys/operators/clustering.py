@@ -140,10 +140,11 @@ def cluster_radius(labelled: DataFrame, label: str = "prediction", formula: str
     joined = labelled.join(
         broadcast_if_small(centres).withColumnRenamed("cluster", label), label
     )
+    to_centre = distance_km(
+        F.col("center_latitude"), F.col("center_longitude"), F.col(LAT), F.col(LON), formula=formula
+    )
     return joined.groupBy(F.col(label).alias("cluster"), "center_latitude", "center_longitude", "members").agg(
-        F.max(distance_km(F.col("center_latitude"), F.col("center_longitude"), F.col(LAT), F.col(LON), formula=formula)).alias(
-            "max_distance_km"
-        )
+        F.max(to_centre).alias("max_distance_km")
     )
 
 

@@ -197,7 +197,8 @@ def method_audit(shots: DataFrame) -> DataFrame:
     log is scanned once for all three."""
     same = F.lit(True)
     for part in ("home", "away", "time"):
-        same = same & (F.col(f"board_{part}") == F.col(f"count_{part}")) & (F.col(f"board_{part}") == F.col(f"gap_{part}"))
+        board = F.col(f"board_{part}")
+        same = same & (board == F.col(f"count_{part}")) & (board == F.col(f"gap_{part}"))
     return _all_methods(shots).where(~same).select(*AUDIT_COLUMNS)
 
 

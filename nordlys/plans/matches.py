@@ -86,10 +86,12 @@ def game_lookup(
 
 
 def team_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two rows per game, one from each team's side, with goals scored and conceded."""
     return _team_games(spark, tables_dir)
 
 
 def team_games_by_side(spark: SparkSession, tables_dir: str, side: str = "both") -> DataFrame:
+    """The home-side, away-side or both views of every game, labelled by side."""
     return L.team_games_by_side(_scoreboard_games(spark, tables_dir), side)
 
 
@@ -132,14 +134,17 @@ def games_upsert(
 
 
 def playoff_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playoff games, wins and losses per season and team."""
     return L.playoff_records(_team_games(spark, tables_dir)).select(*L.RECORD_COLUMNS)
 
 
 def playoff_best(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season, every team with the most playoff wins (ties kept)."""
     return L.playoff_best(L.playoff_records(_team_games(spark, tables_dir)))
 
 
 def playoff_best_in_season(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """The best playoff team of one season; ties go to the smallest team code."""
     return L.playoff_best_in_season(L.playoff_records(_team_games(spark, tables_dir)), season)
 
 
@@ -150,22 +155,27 @@ def playoff_leaders_report(spark: SparkSession, tables_dir: str, season: int = D
 
 
 def playoff_drawn_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playoff games recorded as a draw, a sign of missing shots."""
     return G.drawn_playoff_games(_scoreboard_games(spark, tables_dir))
 
 
 def match_points(spark: SparkSession, tables_dir: str, regulation: int = L.REGULATION_SECONDS) -> DataFrame:
+    """Points (3/2/1/0) and win or loss of every regular-season team-game."""
     return L.match_points(_team_games(spark, tables_dir), regulation)
 
 
 def standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regular-season league table: games, wins, losses, goals and points per season and team."""
     return L.standings(L.match_points(_team_games(spark, tables_dir))).select(*L.STANDING_COLUMNS)
 
 
 def standings_worst(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season, every team with the fewest regular-season points (ties kept)."""
     return L.standings_worst(L.standings(L.match_points(_team_games(spark, tables_dir))))
 
 
 def standings_worst_in_season(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """The worst regular-season team of one season; ties go to the smallest team code."""
     table = L.standings(L.match_points(_team_games(spark, tables_dir)))
     return L.standings_worst_in_season(table, season)
 
@@ -226,6 +236,7 @@ def season_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def season_goal_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and game type, goals scored against conceded: a check on the reduction."""
     return L.season_goal_balance(_team_games(spark, tables_dir))
 
 

@@ -32,57 +32,70 @@ def buildings_load(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def building_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable building with its [latitude, longitude] position vector."""
     return C.with_features(_usable(spark, tables_dir)).select("building_id", "postal_code", "features")
 
 
 def building_distance_to_anchor(spark: SparkSession, tables_dir: str, anchor: str = ANCHOR) -> DataFrame:
+    """Distance in kilometres from every usable building to the anchor building."""
     return C.distances_to_anchor(_usable(spark, tables_dir), anchor).select("building_id", "distance_km")
 
 
 def buildings_near_anchor(
     spark: SparkSession, tables_dir: str, anchor: str = ANCHOR, radius_km: float = 3.0
 ) -> DataFrame:
+    """Usable buildings within ``radius_km`` of the anchor building."""
     near = C.distances_to_anchor(_usable(spark, tables_dir), anchor)
     return near.where(F.col("distance_km") <= radius_km).select("building_id", "postal_code", "distance_km")
 
 
 def kmeans_assign(spark: SparkSession, tables_dir: str, k: int = 7, seed: int = 1) -> DataFrame:
+    """Usable buildings labelled by seeded K-Means on their positions."""
     return C.kmeans_assign(_usable(spark, tables_dir), k, seed).assigned.select(*BUILDING_COLUMNS, "prediction")
 
 
 def kmeans_summary(spark: SparkSession, tables_dir: str, k: int = 7, seed: int = 1) -> DataFrame:
+    """Centre and size of each K-Means cluster of the usable buildings."""
     assigned = C.kmeans_assign(_usable(spark, tables_dir), k, seed).assigned
     return C.cluster_summary(assigned)
 
 
 def cluster_of_anchor(spark: SparkSession, tables_dir: str, anchor: str = ANCHOR) -> DataFrame:
-    return C.cluster_of_anchor(_grid_labelled(spark, tables_dir), anchor, "cluster").select(*BUILDING_COLUMNS, "cluster")
+    """Buildings in the anchor's grid cell (any label column works with the operator)."""
+    cluster = C.cluster_of_anchor(_grid_labelled(spark, tables_dir), anchor, "cluster")
+    return cluster.select(*BUILDING_COLUMNS, "cluster")
 
 
 def cluster_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grid cell: centre, members and the largest member-to-centre distance."""
     return C.cluster_radius(_grid_labelled(spark, tables_dir), "cluster")
 
 
 def cluster_share(
     spark: SparkSession, tables_dir: str, anchor: str = ANCHOR, postal_code: str = POSTAL_CODE
 ) -> DataFrame:
+    """Size of the anchor's grid cell, its members with a postal code, and their share."""
     cluster = C.cluster_of_anchor(_grid_labelled(spark, tables_dir), anchor, "cluster")
     return C.cluster_share(cluster, postal_code)
 
 
-def _drilldown(spark: SparkSession, tables_dir: str, anchor: str, start_k: int, max_km: float, seed: int) -> C.Drilldown:
+def _drilldown(
+    spark: SparkSession, tables_dir: str, anchor: str, start_k: int, max_km: float, seed: int
+) -> C.Drilldown:
     return C.drilldown(_usable(spark, tables_dir), anchor, start_k, max_km, seed)
 
 
 def cluster_drilldown(
     spark: SparkSession, tables_dir: str, anchor: str = ANCHOR, start_k: int = 7, max_km: float = 3.0, seed: int = 1
 ) -> DataFrame:
+    """The anchor's compact cluster after re-clustering with fewer clusters each round."""
     return _drilldown(spark, tables_dir, anchor, start_k, max_km, seed).kept.select(*BUILDING_COLUMNS)
 
 
 def cluster_drilldown_trace(
     spark: SparkSession, tables_dir: str, anchor: str = ANCHOR, start_k: int = 7, max_km: float = 3.0, seed: int = 1
 ) -> DataFrame:
+    """One row per drill-down round: k, buildings before and after, and the radius."""
     trace = _drilldown(spark, tables_dir, anchor, start_k, max_km, seed).trace
     return spark.createDataFrame(trace, C.TRACE_SCHEMA)
 

@@ -30,6 +30,7 @@ def sales_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_in_year_range(spark: SparkSession, tables_dir: str, low: int = 2000, high: int = 2009) -> DataFrame:
+    """Export rows whose readable year lies in the inclusive range, repeats kept."""
     typed = typed_sales(read_sales_from(spark, tables_dir))
     return S.in_year_range(typed, (low, high)).select(*SALES_COLUMNS)
 
@@ -37,6 +38,7 @@ def sales_in_year_range(spark: SparkSession, tables_dir: str, low: int = 2000, h
 def sales_top_publisher(
     spark: SparkSession, tables_dir: str, years: tuple[int, int] = S.DEFAULT_YEARS, measure: str = "EU_Sales"
 ) -> DataFrame:
+    """The publisher with the largest European total over a year range, as one row."""
     return S.top_publisher(typed_sales(read_sales_from(spark, tables_dir)), years, measure)
 
 
@@ -56,6 +58,7 @@ def sales_leader_by_year(
 def sales_publisher_year_totals(
     spark: SparkSession, tables_dir: str, years: tuple[int, int] = S.DEFAULT_YEARS
 ) -> DataFrame:
+    """Row count and cent-rounded totals of every sales region per publisher and year."""
     typed = typed_sales(read_sales_from(spark, tables_dir))
     return S.rounded(S.publisher_year_totals(typed, years)).select(
         "Publisher", "Year", "titles", *[S.total_name(m) for m in S.MEASURES]
@@ -63,6 +66,7 @@ def sales_publisher_year_totals(
 
 
 def sales_region_leaders(spark: SparkSession, tables_dir: str, years: tuple[int, int] = S.DEFAULT_YEARS) -> DataFrame:
+    """For each sales region, the publisher with the largest total over a year range."""
     return S.region_leaders(typed_sales(read_sales_from(spark, tables_dir)), years)
 
 

@@ -26,22 +26,27 @@ def corpus_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def words_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per valid word occurrence after deleting characters outside the alphabet."""
     return W.words(_lines(spark, tables_dir), "lenient")
 
 
 def words_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per valid word occurrence, discarding tokens with characters outside the alphabet."""
     return W.words(_lines(spark, tables_dir), "strict")
 
 
 def word_counts(spark: SparkSession, tables_dir: str, mode: str = LENIENT) -> DataFrame:
+    """Frequency and length of every valid word per language (lenient or strict cleaning)."""
     return _counts(spark, tables_dir, mode)
 
 
 def word_counts_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lenient and strict counts of every word side by side."""
     return W.word_counts_by_mode(_lines(spark, tables_dir))
 
 
 def word_totals(spark: SparkSession, tables_dir: str, mode: str = LENIENT) -> DataFrame:
+    """Total and distinct valid words per language."""
     return W.word_totals(_counts(spark, tables_dir, mode))
 
 
@@ -58,26 +63,31 @@ def word_pairs_top(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 
 
 def words_top(spark: SparkSession, tables_dir: str, language: str = "English", k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of one language; ties by word."""
     return W.words_top(_counts(spark, tables_dir), language, k)
 
 
 def words_top_of_length(
     spark: SparkSession, tables_dir: str, language: str = "Finnish", length: int = 5, k: int = 5
 ) -> DataFrame:
+    """The ``k`` most frequent words of one language with an exact length."""
     return W.words_top_of_length(_counts(spark, tables_dir), language, length, k)
 
 
 def word_longest_frequent(spark: SparkSession, tables_dir: str, min_count: int = 150) -> DataFrame:
+    """The longest word whose count over both languages reaches ``min_count``."""
     return W.word_longest_frequent(_counts(spark, tables_dir), min_count)
 
 
 def word_longest_frequent_prefiltered(
     spark: SparkSession, tables_dir: str, min_count: int = 150, min_per_language: int = 75
 ) -> DataFrame:
+    """As word_longest_frequent, but a language's count enters the total only from ``min_per_language``."""
     return W.word_longest_frequent(_counts(spark, tables_dir), min_count, min_per_language)
 
 
 def word_mean_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean word length per language over all occurrences, rounded half up to 2 places."""
     return W.word_mean_length(_counts(spark, tables_dir))
 
 
@@ -101,10 +111,12 @@ def word_statistics_report(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def word_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct valid words per language."""
     return W.distinct_words_estimate(W.words(_lines(spark, tables_dir), LENIENT))
 
 
 def words_top_approx(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` most frequent words of every language with their counts."""
     return W.top_words_per_language(_counts(spark, tables_dir), k)
 
 

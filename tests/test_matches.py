@@ -113,7 +113,8 @@ def test_points_scheme(spark):
         "season int, game_id bigint, homeTeamCode string, awayTeamCode string, isPlayOffGame int,"
         " homeGoals int, awayGoals int, lastGoalTime int",
     )
-    pts = {(r["game_id"], r["teamCode"]): (r["points"], r["win"], r["loss"]) for r in L.match_points(L.team_games(games)).collect()}
+    points = L.match_points(L.team_games(games)).collect()
+    pts = {(r["game_id"], r["teamCode"]): (r["points"], r["win"], r["loss"]) for r in points}
     assert pts == {
         (1, "A"): (1, 0, 1), (1, "B"): (1, 0, 1),
         (2, "A"): (1, 0, 1), (2, "B"): (2, 1, 0),
