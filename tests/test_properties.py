@@ -119,3 +119,51 @@ def test_game_methods_match_plain_python(spark):
     assert results(G.scoreboard(df)) == board
     assert results(G.goal_count(df)) == count
     assert results(G.gap_tolerant(df)) == gap
+
+
+def _py_year(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if t and all(c in "0123456789" for c in t):
+        v = int(t)
+        return v if v <= 2**31 - 1 else None
+    return None
+
+
+def test_year_parsing_matches_plain_python(spark):
+    from pyspark.sql import functions as F
+
+    from nordlys.sources.sales import parse_year
+
+    rng = random.Random(3)
+    pieces = ["2004", " ", "0", "9", ".0", "N/A", "x", "\\t", "\\n", "٢٠٠٤", "99999999999", "-1", "+5"]
+    texts = [None, ""] + ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 4))) for _ in range(300)]
+    texts = [t.replace("\\t", "\t").replace("\\n", "\n") if t else t for t in texts]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, y string")
+    got = {r["i"]: r["year"] for r in df.select("i", parse_year(F.col("y")).alias("year")).collect()}
+    assert got == {i: _py_year(t) for i, t in enumerate(texts)}
+
+
+def test_exact_cents_match_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pyspark.sql import functions as F
+
+    from nordlys.functions.numeric import exact_sum
+
+    rng = random.Random(5)
+    rows_ = [(rng.randint(0, 20), rng.choice([None, round(rng.uniform(0, 50), 2), round(rng.uniform(0, 1), 3)]))
+             for _ in range(2000)]
+    df = spark.createDataFrame(rows_, "g int, v double")
+    got = {r["g"]: r["t"] for r in df.groupBy("g").agg(exact_sum("v").alias("t")).collect()}
+    want = {}
+    for g, v in rows_:
+        want.setdefault(g, [])
+        if v is not None:
+            want[g].append(Decimal(repr(v)))
+    want = {
+        g: (float(sum(vs).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) if vs else None)
+        for g, vs in want.items()
+    }
+    assert got == want
