@@ -10,7 +10,7 @@ from nordlys.operators import clustering as C
 from nordlys.sources.buildings import BUILDING_COLUMNS, LAT, LON, read_buildings_from, split_usable_buildings
 from nordlys.sources.tables import job_dir, write_table
 
-# The reference building of the clustering jobs and its postal code.
+# The anchor building of the clustering jobs and the postal code whose share is reported.
 ANCHOR = "100012345N"
 POSTAL_CODE = "34260"
 
