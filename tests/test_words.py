@@ -164,3 +164,11 @@ def test_text_folders_feed_the_word_counts(spark, tmp_path):
         ("English", "the"): 2, ("English", "cat"): 1, ("English", "sat"): 1, ("English", "end"): 1,
         ("Finnish", "kissa"): 1, ("Finnish", "istui"): 1,
     }
+
+
+def test_cleaning_runs_once_per_line(spark, sf001):
+    plan = P.word_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # one regexp_replace per language, inside the CASE on the tag, before the split
+    assert plan.count("regexp_replace(") == 2
+    assert plan.count("Generate ") == 1
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
