@@ -18,7 +18,15 @@ from nordlys.sources.shots import (
     read_shots_from,
     split_valid_shots,
 )
-from nordlys.sources.tables import job_dir, read_latest_partitions, read_table, write_table, write_tables
+from nordlys.sources.tables import (
+    begin_table_set,
+    commit_table_set,
+    job_dir,
+    read_latest_partitions,
+    read_table,
+    write_into_set,
+    write_table,
+)
 
 # Shot columns a scoreboard needs (no shotID: maxima are immune to re-deliveries).
 SCOREBOARD_INPUT = [*GAME_KEY, *GAME_ATTRS, "time", "team", "event", "homeTeamGoals", "awayTeamGoals"]
@@ -190,29 +198,21 @@ def league_tables_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Validate and deduplicate the feed, then write the games, playoff records and
     standings tables as one committed set (readers switch to all three at once).
 
-    The games table is written first and materialised to the shared folder, and the other
-    two tables are derived from that stored copy, so the shot reduction runs once and a
-    lost executor never recomputes it. Returns each table's row count.
+    The games table is written first and the other two are derived from the written
+    copy, so the shot reduction runs once and a lost executor never recomputes it.
+    Returns each table's row count.
     """
     out = out_dir or job_dir(spark, "league")
     shots = read_shots_from(spark, tables_dir, LEAGUE_COLUMNS)
     valid, quarantine = split_valid_shots(shots)
     write_table(quarantine, f"{out}/quarantine")
+    version = begin_table_set(f"{out}/tables")
     games = G.scoreboard(drop_redelivered(valid)).select(*G.GAME_COLUMNS)
-    stored_dir = f"{out}/games_stage"
-    write_table(games, stored_dir, ["season"])
-    stored = read_table(spark, stored_dir).select(*G.GAME_COLUMNS)
+    stored = spark.read.parquet(write_into_set(games, version, "games", ["season"])).select(*G.GAME_COLUMNS)
     tg = L.team_games(stored)
-    version = write_tables(
-        spark,
-        {
-            "games": stored,
-            "playoff_records": L.playoff_records(tg).select(*L.RECORD_COLUMNS),
-            "standings": L.standings(L.match_points(tg)).select(*L.STANDING_COLUMNS),
-        },
-        f"{out}/tables",
-        {"games": ["season"]},
-    )
+    write_into_set(L.playoff_records(tg).select(*L.RECORD_COLUMNS), version, "playoff_records")
+    write_into_set(L.standings(L.match_points(tg)).select(*L.STANDING_COLUMNS), version, "standings")
+    commit_table_set(spark, version)
     counts = [
         (name, spark.read.parquet(f"{version}/{name}").count())
         for name in ("games", "playoff_records", "standings")

@@ -96,6 +96,27 @@ def _new_version(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def begin_table_set(root: str) -> str:
+    """A new, not yet committed version folder for a set of tables below ``root``."""
+    return _new_version(root)
+
+
+def write_into_set(df: DataFrame, version: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Write table ``name`` into an uncommitted set version; return its path."""
+    path = f"{version}/{name}"
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def commit_table_set(spark: SparkSession, version: str) -> None:
+    """Make a set version visible to readers, all tables at once."""
+    fs, jpath = _jvm_fs(spark, f"{version}/{_SUCCESS}")
+    fs.create(jpath, False).close()
+
+
 def write_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -104,20 +125,14 @@ def write_tables(
 ) -> str:
     """Write several tables as one new version of a table set, committed together.
 
-    Each table is written into the new version folder; the folder's commit marker is
-    created only after every write has succeeded, so readers switch to all of the new
-    tables at once or, after a failure, keep reading the previous set. Tables are written
-    in the given order.
+    The set's commit marker is created only after every write has succeeded, so readers
+    switch to all of the new tables at once or, after a failure, keep reading the
+    previous set.
     """
-    version = _new_version(root)
+    version = begin_table_set(root)
     for name, df in tables.items():
-        writer = df.write.mode("errorifexists").option("compression", "zstd")
-        parts = (partition_by or {}).get(name)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(f"{version}/{name}")
-    fs, jpath = _jvm_fs(spark, f"{version}/{_SUCCESS}")
-    fs.create(jpath, False).close()
+        write_into_set(df, version, name, (partition_by or {}).get(name))
+    commit_table_set(spark, version)
     return version
 
 
@@ -177,6 +192,9 @@ __all__ = [
     "read_table",
     "shared_dir",
     "table_path",
+    "begin_table_set",
+    "commit_table_set",
+    "write_into_set",
     "write_table",
     "write_tables",
 ]
