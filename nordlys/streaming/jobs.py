@@ -39,12 +39,18 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
+_CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off-heap, spills to local disk, snapshots to the
-    checkpoint), unless the session already names a state store provider."""
+    checkpoint), unless the session already names a state store provider. When chosen
+    here, changelog checkpointing is switched on too, so each micro-batch uploads only
+    the state it changed."""
     current = spark.conf.get(_PROVIDER_CONF, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(_PROVIDER_CONF, ROCKSDB)
+        spark.conf.set(_CHANGELOG_CONF, "true")
 
 
 def read_shot_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
