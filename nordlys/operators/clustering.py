@@ -185,7 +185,9 @@ def drilldown(
     driver, keeps the anchor's cluster with a filter on that label, and measures size and
     radius in one aggregate; only the k centres and that one row reach the driver. The
     kept set is checkpointed to the shared folder every round, so the plan does not
-    deepen and a lost executor never replays earlier rounds.
+    deepen and a lost executor never replays earlier rounds. Each round's cached layout is
+    released when the round ends; with ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    set, Spark also deletes the earlier rounds' checkpoint files once nothing refers to them.
     """
     shared_dir(buildings.sparkSession)  # makes sure a checkpoint folder is configured
     current = buildings.select(*BUILDING_COLUMNS).checkpoint(eager=True)
