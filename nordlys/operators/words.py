@@ -224,11 +224,29 @@ def distinct_words_estimate(word_rows: DataFrame, relative_sd: float = 0.01) ->
     )
 
 
+# Items tracked by the frequent-items sketch: its count error is about 3.5 / 16,384 of a
+# language's word total, so ranks near the k-th word are off by at most about 0.05%.
+TOP_WORDS_TRACKED = 16_384
+
+
+def approx_top_words(word_rows: DataFrame, k: int = 10, tracked: int = TOP_WORDS_TRACKED) -> DataFrame:
+    """Up to ``k`` most frequent words of every language with estimated counts.
+
+    Each task summarises its words in a bounded frequent-items sketch (``approx_top_k``)
+    and Spark merges the sketches, so neither the vocabulary nor a hot word's rows are
+    ever shuffled or gathered in one place.
+    """
+    top = word_rows.groupBy("language").agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("_top"))
+    return top.select("language", F.inline("_top")).select(
+        "language", F.col("item").alias("word"), F.col("count").alias("estimated_count")
+    )
+
+
 def top_words_per_language(counts: DataFrame, k: int = 10) -> DataFrame:
-    """Up to ``k`` most frequent words of every language, with their counts.
+    """Exactly the ``k`` most frequent words of every language, with their counts.
 
     ``row_number`` over the count lets Spark cut each language to ``k`` candidates per
-    partition before the shuffle. The counts are exact, so any error bound holds.
+    partition before the shuffle.
     """
     w = Window.partitionBy("language").orderBy(F.col("count").desc(), F.col("word").asc())
     return (
@@ -241,6 +259,7 @@ def top_words_per_language(counts: DataFrame, k: int = 10) -> DataFrame:
 __all__ = [
     "LENIENT",
     "adjacent_pairs",
+    "approx_top_words",
     "top_pairs",
     "STRICT",
     "WORD_COUNT_COLUMNS",

@@ -116,8 +116,9 @@ def word_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def words_top_approx(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Up to ``k`` most frequent words of every language with their counts."""
-    return W.top_words_per_language(_counts(spark, tables_dir), k)
+    """Up to ``k`` most frequent words of every language, estimated with a mergeable
+    frequent-items sketch (for corpora too large to count every word exactly)."""
+    return W.approx_top_words(W.words(_lines(spark, tables_dir), LENIENT), k)
 
 
 # ---------------------------------------------------------------------------------------
@@ -215,11 +216,6 @@ UNION ALL
 SELECT 'mean_length_' || language, 1, NULL, average_word_length FROM ({WORD_MEAN_LENGTH_SQL})
 """
 
-WORDS_TOP_APPROX_SQL = f"""
-SELECT language, word, count AS estimated_count FROM (
-  SELECT *, row_number() OVER (PARTITION BY language ORDER BY count DESC, word ASC) AS n
-  FROM ({WORD_COUNTS_SQL})) WHERE n <= 10
-"""
 
 WORD_LENGTH_DISTRIBUTION_SQL = f"""
 SELECT language, word_length, count(*)::BIGINT AS distinct_words, sum(count)::BIGINT AS occurrences

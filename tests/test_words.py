@@ -22,7 +22,6 @@ CASES = [
     (P.word_mean_length, P.WORD_MEAN_LENGTH_SQL),
     (P.word_statistics_report, P.WORD_STATISTICS_REPORT_SQL),
     (P.word_counts_build, P.WORD_COUNTS_SQL),
-    (P.words_top_approx, P.WORDS_TOP_APPROX_SQL),
     (P.word_length_distribution, P.WORD_LENGTH_DISTRIBUTION_SQL),
     (P.word_pairs_top, P.WORD_PAIRS_TOP_SQL),
 ]
@@ -172,3 +171,26 @@ def test_cleaning_runs_once_per_line(spark, sf001):
     assert plan.count("regexp_replace(") == 2
     assert plan.count("Generate ") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approximate_top_words_keep_their_error_bounds(spark, request, which):
+    tables = request.getfixturevalue(which)
+    exact = {}
+    for language, word, count, _ in duck(tables, P.WORD_COUNTS_SQL):
+        exact.setdefault(language, {})[word] = count
+    got = {}
+    for r in P.words_top_approx(spark, tables, 10).collect():
+        got.setdefault(r["language"], {})[r["word"]] = r["estimated_count"]
+    assert got.keys() == exact.keys()
+    for language, counts in exact.items():
+        n = sum(counts.values())
+        kth = sorted(counts.values(), reverse=True)[min(10, len(counts)) - 1]
+        returned = got[language]
+        assert len(returned) == min(10, len(counts))
+        for word, estimate in returned.items():
+            assert counts[word] >= kth - 0.001 * n
+            assert abs(estimate - counts[word]) <= 0.001 * n
+        for word, count in counts.items():
+            if count > kth + 0.001 * n:
+                assert word in returned
