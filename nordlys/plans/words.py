@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nordlys.functions.text import LENIENT
+from nordlys.functions.text import LENIENT, RULES_BY_TAG
 from nordlys.operators import words as W
 from nordlys.sources.articles import read_article_lines_from
 from nordlys.sources.tables import job_dir, read_table, write_table
@@ -15,8 +15,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_article_lines_from(spark, tables_dir, ["lang", "text"])
 
 
-def _counts(spark: SparkSession, tables_dir: str, mode: str = LENIENT) -> DataFrame:
-    return W.word_counts(_lines(spark, tables_dir), mode)
+def _counts(spark: SparkSession, tables_dir: str, mode: str = LENIENT, language: str | None = None) -> DataFrame:
+    """Word counts; with ``language``, only that language's lines are read and tokenized."""
+    rules = RULES_BY_TAG
+    if language is not None:
+        rules = {tag: r for tag, r in RULES_BY_TAG.items() if r.language == language}
+    return W.word_counts(_lines(spark, tables_dir), mode, rules)
 
 
 def corpus_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,14 +68,14 @@ def word_pairs_top(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 
 def words_top(spark: SparkSession, tables_dir: str, language: str = "English", k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of one language; ties by word."""
-    return W.words_top(_counts(spark, tables_dir), language, k)
+    return W.words_top(_counts(spark, tables_dir, language=language), language, k)
 
 
 def words_top_of_length(
     spark: SparkSession, tables_dir: str, language: str = "Finnish", length: int = 5, k: int = 5
 ) -> DataFrame:
     """The ``k`` most frequent words of one language with an exact length."""
-    return W.words_top_of_length(_counts(spark, tables_dir), language, length, k)
+    return W.words_top_of_length(_counts(spark, tables_dir, language=language), language, length, k)
 
 
 def word_longest_frequent(spark: SparkSession, tables_dir: str, min_count: int = 150) -> DataFrame:
