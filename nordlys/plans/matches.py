@@ -131,14 +131,14 @@ def games_upsert(
     t = cutoff if cutoff is not None else median_ingestion_time(shots)
     early = shots.where(F.col("ingested_at") < F.lit(t))
     late = shots.where(F.col("ingested_at") >= F.lit(t))
-    write_table(G.scoreboard(early).select(*G.GAME_COLUMNS), out, ["season"])
+    base = write_table(G.scoreboard(early).select(*G.GAME_COLUMNS), out, ["season"])
     delta = G.scoreboard(late).select(*G.GAME_COLUMNS)
     seasons = [r["season"] for r in delta.select("season").distinct().collect()]
     if seasons:
-        touched = read_latest_partitions(spark, out, "season").where(F.col("season").isin(seasons))
-        merged = G.merge_scoreboards(touched.select(*G.GAME_COLUMNS), delta).select(*G.GAME_COLUMNS)
-        write_table(merged, out, ["season"])
-    return read_latest_partitions(spark, out, "season").select(*G.GAME_COLUMNS)
+        stored = read_latest_partitions(spark, out, "season", since=base)
+        touched = stored.where(F.col("season").isin(seasons)).select(*G.GAME_COLUMNS)
+        write_table(G.merge_scoreboards(touched, delta).select(*G.GAME_COLUMNS), out, ["season"])
+    return read_latest_partitions(spark, out, "season", since=base).select(*G.GAME_COLUMNS)
 
 
 def playoff_records(spark: SparkSession, tables_dir: str) -> DataFrame:

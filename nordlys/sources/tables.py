@@ -146,18 +146,22 @@ def read_table(spark: SparkSession, table_dir: str, name: str | None = None) ->
     return spark.read.parquet(f"{path}/{name}" if name else path)
 
 
-def read_latest_partitions(spark: SparkSession, table_dir: str, column: str) -> DataFrame:
+def read_latest_partitions(spark: SparkSession, table_dir: str, column: str, since: str | None = None) -> DataFrame:
     """A table written by :func:`write_table` partitioned by ``column``, where each
     partition value is taken from the newest committed version that holds it.
 
     A job can therefore replace just some partitions (say, the seasons touched by late
     data) by committing a version that holds only those; the others keep being read from
-    the versions that wrote them.
+    the versions that wrote them. ``since`` (a version path or name returned by
+    :func:`write_table`) ignores older versions, so a full rebuild starts a new table.
     """
     fs, _ = _jvm_fs(spark, table_dir)
     jvm = spark.sparkContext._jvm
+    first = since.rstrip("/").rsplit("/", 1)[-1] if since else ""
     newest: dict[str, str] = {}
     for version in committed_versions(spark, table_dir):
+        if version < first:
+            continue
         vpath = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{version}")
         for status in fs.listStatus(vpath):
             name = status.getPath().getName()

@@ -24,6 +24,17 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def use_own_checkpoint_dir_if_unset(session: SparkSession, scratch: str) -> None:
+    """Keep the shared folder the session names; only a session without one gets a
+    scratch folder of its own."""
+    sc = session.sparkContext
+    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        sc.setCheckpointDir(os.path.join(scratch, "shared"))
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="nordlys-test-")
@@ -34,14 +45,12 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
+    use_own_checkpoint_dir_if_unset(session, scratch)
     yield session
     session.stop()
 

@@ -53,3 +53,22 @@ def test_partitions_come_from_their_newest_version(spark):
     write_table(spark.createDataFrame([(2021, 1, 8), (2021, 3, 9)], "season int, game int, v int"), root, ["season"])
     got = rows(read_latest_partitions(spark, root, "season").select("season", "game", "v"))
     assert got == [(2020, 1, 5), (2020, 2, 6), (2021, 1, 8), (2021, 3, 9)]
+
+
+def test_partition_reads_can_start_at_a_rebuild(spark):
+    from nordlys.sources.tables import read_latest_partitions
+
+    root = os.path.join(tempfile.mkdtemp(prefix="nordlys-rebuild-"), "g")
+    write_table(spark.createDataFrame([(2019, 1, 1), (2020, 1, 2)], "season int, game int, v int"), root, ["season"])
+    base = write_table(spark.createDataFrame([(2020, 1, 3)], "season int, game int, v int"), root, ["season"])
+    got = rows(read_latest_partitions(spark, root, "season", since=base).select("season", "game", "v"))
+    assert got == [(2020, 1, 3)]  # the 2019 season of the older build is not mixed in
+
+
+def test_upsert_ignores_earlier_runs_on_other_data(spark, sf0001, odd):
+    from nordlys.plans import matches
+
+    out = os.path.join(tempfile.mkdtemp(prefix="nordlys-upsert-"), "games")
+    matches.games_upsert(spark, odd, out_dir=out)
+    again = matches.games_upsert(spark, sf0001, out_dir=out)
+    assert rows(again) == rows(matches.games_scoreboard(spark, sf0001))
