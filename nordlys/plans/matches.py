@@ -23,7 +23,6 @@ from nordlys.sources.tables import (
     commit_table_set,
     job_dir,
     read_latest_partitions,
-    read_table,
     write_into_set,
     write_table,
 )
@@ -51,8 +50,8 @@ def shots_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     shots = read_shots_from(spark, tables_dir, LEAGUE_COLUMNS)
     valid, quarantine = split_valid_shots(shots)
     write_table(quarantine, f"{out}/quarantine")
-    write_table(drop_redelivered(valid).select(*LEAGUE_COLUMNS), f"{out}/shots", ["season"])
-    return read_table(spark, f"{out}/shots").select(*LEAGUE_COLUMNS)
+    written = write_table(drop_redelivered(valid).select(*LEAGUE_COLUMNS), f"{out}/shots", ["season"])
+    return spark.read.parquet(written).select(*LEAGUE_COLUMNS)
 
 
 def games_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,8 +105,8 @@ def team_games_by_side(spark: SparkSession, tables_dir: str, side: str = "both")
 def games_table_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the games table by season as a new atomic version and return it."""
     out = out_dir or job_dir(spark, "games")
-    write_table(_scoreboard_games(spark, tables_dir), out, ["season"])
-    return read_table(spark, out).select(*G.GAME_COLUMNS)
+    written = write_table(_scoreboard_games(spark, tables_dir), out, ["season"])
+    return spark.read.parquet(written).select(*G.GAME_COLUMNS)
 
 
 def median_ingestion_time(shots: DataFrame):
