@@ -116,3 +116,18 @@ def test_drilldown_report(spark, sf0001):
     report = P.building_drilldown_report(spark, sf0001).first()
     assert 1 <= report["in_postal"] <= report["members"]
     assert report["rounds"] >= 1
+
+
+def test_buildings_without_position_go_to_quarantine(spark, odd):
+    import os
+    import tempfile
+
+    from nordlys.sources.tables import read_table
+
+    out = os.path.join(tempfile.mkdtemp(prefix="nordlys-quarantine-"), "q")
+    usable = P.buildings_load(spark, odd, out_dir=out)
+    quarantine = read_table(spark, out)
+    missing = duck(odd, "SELECT count(*) FROM buildings WHERE latitude_wgs84 IS NULL OR longitude_wgs84 IS NULL")[0][0]
+    assert quarantine.count() == missing
+    assert quarantine.where("reason IS NULL").count() == 0
+    assert usable.count() == usable.select("building_id").distinct().count()
