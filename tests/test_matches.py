@@ -174,3 +174,36 @@ def test_lookup_with_a_long_key_list_uses_a_join(spark, sf001):
     assert "LeftSemi" in plan
     wanted = spark.createDataFrame(list(set(keys)), "season int, game_id bigint")
     assert rows(got) == rows(games.join(wanted, ["season", "game_id"], "left_semi"))
+
+
+def test_invalid_shots_are_quarantined_with_reasons(spark):
+    from nordlys.sources.shots import LEAGUE_COLUMNS, split_valid_shots
+
+    # made up for this test: one valid shot and one row breaking each rule
+    rows_ = [
+        (1, 2020, 1, "AAA", "BBB", 0, 10, "HOME", "SHOT", 0, 0),
+        (2, None, 1, "AAA", "BBB", 0, 10, "HOME", "SHOT", 0, 0),
+        (3, 2020, 1, "AAA", "BBB", 2, 10, "HOME", "SHOT", 0, 0),
+        (4, 2020, 1, "AAA", "BBB", 0, -5, "HOME", "SHOT", 0, 0),
+        (5, 2020, 1, "AAA", "BBB", 0, 10, "HOME", "SHOT", -1, 0),
+        (6, 2020, 1, "AAA", "BBB", 0, 10, "home", "SHOT", 0, 0),
+        (7, 2020, 1, "AAA", "BBB", 0, 10, "HOME", "Goal", 0, 0),
+        (8, 2020, 1, "AAA", "BBB", 0, 10, "HOME ", "SHOT", 0, 0),
+    ]
+    df = spark.createDataFrame(
+        rows_,
+        "shotID bigint, season int, game_id bigint, homeTeamCode string, awayTeamCode string,"
+        " isPlayOffGame int, time int, team string, event string, homeTeamGoals int, awayTeamGoals int",
+    ).select(*LEAGUE_COLUMNS)
+    valid, quarantine = split_valid_shots(df)
+    assert [r["shotID"] for r in valid.collect()] == [1]
+    reasons = {r["shotID"]: r["reason"] for r in quarantine.collect()}
+    assert reasons == {
+        2: "null season",
+        3: "isPlayOffGame not 0 or 1",
+        4: "negative time",
+        5: "negative score",
+        6: "unknown team side",
+        7: "unknown event",
+        8: "unknown team side",
+    }
