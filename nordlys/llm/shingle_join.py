@@ -52,12 +52,23 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(np.array([r.shingle for r in rows], np.int64).view(np.uint64))
 
 
-def _bitmap(shingles: np.ndarray) -> bytes:
-    return np.packbits(np.bincount((shingles % BITS).astype(int), minlength=BITS) & 1).tobytes()
+def _bitmap(shingles: np.ndarray, bits: int = BITS) -> bytes:
+    return np.packbits(np.bincount((shingles % bits).astype(int), minlength=bits) & 1).tobytes()
+
+
+def _fine_bitmap(shingles: np.ndarray) -> bytes:
+    """A bitmap with two to four bits for each shingle; its length is a power of two."""
+    return _bitmap(shingles, max(64, 1 << (2 * len(shingles)).bit_length()))
+
+
+def _differing(x: bytes, y: bytes) -> int:
+    """Differing bits of two fine bitmaps; the longer one is folded to the shorter's length."""
+    a, b = (np.frombuffer(m, np.uint64) for m in sorted((x, y), key=len))
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)))).sum())
 
 
 def _sketches(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """id, set size, digest, bitmap and prefix of every document."""
+    """Set size, digest, two bitmaps and prefix of every document."""
     known = docs.sparkSession.sparkContext.broadcast(common)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,11 +84,11 @@ def _sketches(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
                     late[inside] = known.value[place[inside]] == s[inside]
                     prefix = np.concatenate([s[~late], s[late]])[:length]
                 digest = hashlib.blake2b(s.tobytes(), digest_size=16).digest()
-                rows.append((doc_id, len(s), digest, _bitmap(s), prefix.view(np.int64)))
-            out = pd.DataFrame(rows, columns=["doc_id", "n", "digest", "bitmap", "prefix"])
+                rows.append((doc_id, len(s), digest, _bitmap(s), _fine_bitmap(s), prefix.view(np.int64)))
+            out = pd.DataFrame(rows, columns=["doc_id", "n", "digest", "bitmap", "fine", "prefix"])
             yield out.astype({"doc_id": "Int64"})
 
-    schema = "doc_id long, n int, digest binary, bitmap binary, prefix array<long>"
+    schema = "doc_id long, n int, digest binary, bitmap binary, fine binary, prefix array<long>"
     return docs.mapInPandas(sketch, schema)
 
 
@@ -181,8 +192,15 @@ def _candidates(tiles: DataFrame, traits: DataFrame, percent: int, every: bool)
     return rows.mapInPandas(run, "a long, b long").distinct()
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar, by exact intersection of the sorted sets."""
+def _verify(pairs: DataFrame, unique: DataFrame, docs: DataFrame, space: Workspace, name: str, words: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar: a bound from the fine bitmaps first, then the exact
+    intersection of the sorted sets."""
+
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            differ = np.array([_differing(x, y) for x, y in zip(batch["x"], batch["y"])], np.int64)
+            total = (batch["nx"] + batch["ny"]).to_numpy(np.int64)
+            yield batch.loc[100 * (total - differ) >= percent * (total + differ), ["a", "b"]]
 
     def collect_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -198,6 +216,10 @@ def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.loc[similar, ["a", "b"]]
 
+    of_a = unique.select(F.col("doc_id").alias("a"), F.col("fine").alias("x"), F.col("n").alias("nx"))
+    of_b = unique.select(F.col("doc_id").alias("b"), F.col("fine").alias("y"), F.col("n").alias("ny"))
+    near = pairs.join(of_a, "a").join(of_b, "b").mapInPandas(bound, "a long, b long")
+    pairs = space.save(near, name)
     members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = docs.join(broadcast_if_small(members), "doc_id").mapInPandas(collect_sets, "id long, shingles binary")
     of_a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
@@ -224,12 +246,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     tiles = space.save(_tiles(unique, percent), "tiles")
     traits = unique.select("doc_id", "n", "bitmap", F.col("doc_id").alias("component"))
     first = space.save(_candidates(tiles, traits, percent, every=False), "likely-pairs")
-    links = space.save(_verify(first, docs, words, percent), "likely-links")
+    links = space.save(_verify(first, unique, docs, space, "near-pairs", words, percent), "likely-links")
     groups = space.save(components(links), "groups")
     grouped = traits.drop("component").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     traits = grouped.withColumn("component", F.coalesce("component", "doc_id"))
     second = space.save(_candidates(tiles, traits, percent, every=True), "other-pairs")
-    more = _verify(second, docs, words, percent)
+    more = _verify(second, unique, docs, space, "other-near-pairs", words, percent)
     groups = space.save(components(links.unionByName(more)), "all-groups")
     member = F.coalesce("component", "same", "doc_id")
     return (
