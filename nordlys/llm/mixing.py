@@ -143,10 +143,10 @@ def split_quotas(quotas: Column, draws: Column, *seed: Column) -> Column:
     return F.aggregate(quotas, start, step, lambda s: s["taken"])
 
 
-def deal_quotas(root: DataFrame, shards: int, seed: int) -> DataFrame:
+def deal_quotas(root: DataFrame, shards: int, seed: int, space: Workspace) -> DataFrame:
     """The splitting tree: one row of ``quotas`` becomes one row for each of the shards."""
     tree = root.select("quotas", F.lit(0).alias("shard"), F.lit(shards).alias("leaves"))
-    for _ in range((shards - 1).bit_length()):
+    for level in range((shards - 1).bit_length()):
         total = F.aggregate("quotas", F.lit(0).cast("long"), lambda a, b: a + b)
         half = F.floor(F.col("leaves") / 2).cast("int")
         draws = F.floor(total * half / F.col("leaves"))
@@ -158,6 +158,7 @@ def deal_quotas(root: DataFrame, shards: int, seed: int) -> DataFrame:
         )
         whole = F.array(F.struct("quotas", "shard", "leaves"))
         tree = tree.select(F.inline(F.when(F.col("leaves") > 1, F.array(left, right)).otherwise(whole)))
+        tree = space.save(tree, f"tree-{level}")
     return tree.select("shard", "quotas")
 
 
@@ -251,7 +252,7 @@ def mix_sources(
     )
     shards = max(1, -(-(plan.agg(F.sum("draws")).first()[0] or 0) // shard_blocks))
     root = plan.agg(F.transform(F.sort_array(F.collect_list(F.struct("number", "draws"))), lambda x: x["draws"]).alias("quotas"))
-    quotas = deal_quotas(root, shards, seed).select("shard", F.posexplode("quotas").alias("number", "quota"))
+    quotas = deal_quotas(root, shards, seed, space).select("shard", F.posexplode("quotas").alias("number", "quota"))
     reached = F.sum("quota").over(Window.partitionBy("number").orderBy("shard"))
     runs = quotas.withColumn("end", reached).where(F.col("quota") > 0)
     positions = space.save(
