@@ -38,9 +38,10 @@ def ratio_half_up(numerator: Column, denominator: Column, places: int = 2) -> Co
     """
     scale = 10**places
     n = numerator.cast("decimal(38,0)")
-    d = denominator.cast("decimal(38,0)")
-    units = F.floor((n * F.lit(2 * scale) + d) / (d * F.lit(2)))
-    return F.when(denominator != 0, units.cast("double") / F.lit(float(scale)))
+    d = F.nullif(denominator.cast("decimal(38,0)"), F.lit(0))
+    # Integer division: a decimal quotient would be rounded before it is cut off.
+    units = F.call_function("div", n * F.lit(2 * scale) + d, d * F.lit(2))
+    return units.cast("double") / F.lit(float(scale))
 
 
 def case_when(branches: list[tuple[Column, object]], default: object = None) -> Column:

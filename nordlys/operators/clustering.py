@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nordlys.functions.geo import SMALL_ANGLE, distance_km
 from nordlys.functions.numeric import ratio_half_up
-from nordlys.operators.relational import broadcast_if_small, filter_by_scalar
+from nordlys.operators.relational import filter_by_scalar
 from nordlys.sources.buildings import BUILDING_COLUMNS, LAT, LON
 from nordlys.sources.tables import shared_dir
 
@@ -45,11 +46,15 @@ def fit_partitions(rows: int) -> int:
     return max(MIN_FIT_PARTITIONS, -(-rows // ROWS_PER_FIT_PARTITION))
 
 
+def _with_vector(df: DataFrame) -> DataFrame:
+    return df.withColumn("_vec", array_to_vector(F.array(F.col(LAT), F.col(LON))))
+
+
 def _fit_layout(df: DataFrame, partitions: int) -> DataFrame:
     return (
         df.repartition(partitions, "building_id")
         .sortWithinPartitions("building_id")
-        .withColumn("_vec", array_to_vector(F.array(F.col(LAT), F.col(LON))))
+        .transform(_with_vector)
     )
 
 
@@ -75,14 +80,20 @@ def kmeans_assign(
     """
     if partitions is None:
         partitions = fit_partitions(buildings.count())
-    layout = _fit_layout(buildings, partitions)
+    layout = _fit_layout(buildings, partitions).persist()
     model = _fit(layout, k, seed, max_iter, tol)
-    return Clustering(model, _label(model, layout))
+    layout.unpersist()
+    return Clustering(model, _label(model, _with_vector(buildings)))
 
 
 def _fit(layout: DataFrame, k: int, seed: int, max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> KMeansModel:
-    km = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="prediction", maxIter=max_iter, tol=tol)
-    return km.fit(layout)
+    """Fit until the centres stand still; a fit that runs out of iterations gets twice as many."""
+    while True:
+        km = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="prediction", maxIter=max_iter, tol=tol)
+        model = km.fit(layout)
+        if model.summary.numIter < max_iter:
+            return model
+        max_iter *= 2
 
 
 def _label(model: KMeansModel, layout: DataFrame) -> DataFrame:
@@ -133,13 +144,11 @@ def cluster_radius(labelled: DataFrame, label: str = "prediction", formula: str
     distance in kilometres.
 
     Centres are aggregated first (map-side partial averages) and joined back to the
-    members on the label; the centre table is broadcast after a check of its row count,
-    so even a label holding a third of all buildings stays spread over many tasks.
+    members on the label. Spark broadcasts the centres when they turn out small and splits
+    skewed labels otherwise, so a label with a third of all buildings stays spread out.
     """
     centres = cluster_summary(labelled, label).withColumnRenamed("size", "members")
-    joined = labelled.join(
-        broadcast_if_small(centres).withColumnRenamed("cluster", label), label
-    )
+    joined = labelled.join(centres.withColumnRenamed("cluster", label), label)
     to_centre = distance_km(
         F.col("center_latitude"), F.col("center_longitude"), F.col(LAT), F.col(LON), formula=formula
     )
@@ -174,7 +183,7 @@ def drilldown(
     start_k: int = 7,
     max_km: float = 3.0,
     seed: int = 1,
-    max_rounds: int = 100,
+    max_rounds: int | None = None,
     formula: str = SMALL_ANGLE,
 ) -> Drilldown:
     """Re-cluster the anchor's cluster with k = start_k, start_k - 1, ..., 2, 2, ... until
@@ -195,7 +204,9 @@ def drilldown(
     anchor_point = Vectors.dense(anchor_position(current, anchor))
     trace: list[tuple[int, int, int, int, float]] = []
     k = start_k
-    for iteration in range(1, max_rounds + 1):
+    for iteration in count(1):
+        if max_rounds is not None and iteration > max_rounds:
+            raise RuntimeError(f"drill-down did not reach {max_km} km within {max_rounds} rounds")
         layout = _fit_layout(current, fit_partitions(rows_in)).persist()
         model = _fit(layout, k, seed)
         label = int(model.predict(anchor_point))
@@ -217,6 +228,4 @@ def drilldown(
             raise RuntimeError("drill-down made no progress at k = 2; the positions cannot be split further")
         rows_in = rows_out
         k = max(k - 1, 2)
-    else:
-        raise RuntimeError(f"drill-down did not reach {max_km} km within {max_rounds} rounds")
     return Drilldown(current, trace)

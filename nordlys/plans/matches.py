@@ -22,6 +22,7 @@ from nordlys.sources.tables import (
     begin_table_set,
     commit_table_set,
     job_dir,
+    read_back,
     read_latest_partitions,
     write_into_set,
     write_table,
@@ -50,8 +51,8 @@ def shots_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     shots = read_shots_from(spark, tables_dir, LEAGUE_COLUMNS)
     valid, quarantine = split_valid_shots(shots)
     write_table(quarantine, f"{out}/quarantine")
-    written = write_table(drop_redelivered(valid).select(*LEAGUE_COLUMNS), f"{out}/shots", ["season"])
-    return spark.read.parquet(written).select(*LEAGUE_COLUMNS)
+    clean = drop_redelivered(valid).select(*LEAGUE_COLUMNS)
+    return read_back(clean, write_table(clean, f"{out}/shots", ["season"]))
 
 
 def games_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,8 +106,8 @@ def team_games_by_side(spark: SparkSession, tables_dir: str, side: str = "both")
 def games_table_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the games table by season as a new atomic version and return it."""
     out = out_dir or job_dir(spark, "games")
-    written = write_table(_scoreboard_games(spark, tables_dir), out, ["season"])
-    return spark.read.parquet(written).select(*G.GAME_COLUMNS)
+    games = _scoreboard_games(spark, tables_dir).select(*G.GAME_COLUMNS)
+    return read_back(games, write_table(games, out, ["season"]))
 
 
 def median_ingestion_time(shots: DataFrame):
@@ -132,12 +133,13 @@ def games_upsert(
     late = shots.where(F.col("ingested_at") >= F.lit(t))
     base = write_table(G.scoreboard(early).select(*G.GAME_COLUMNS), out, ["season"])
     delta = G.scoreboard(late).select(*G.GAME_COLUMNS)
+    delta = read_back(delta, write_table(delta, f"{out}/late"))
     seasons = [r["season"] for r in delta.select("season").distinct().collect()]
     if seasons:
-        stored = read_latest_partitions(spark, out, "season", since=base)
+        stored = read_latest_partitions(spark, out, "season", since=base, schema=delta.schema)
         touched = stored.where(F.col("season").isin(seasons)).select(*G.GAME_COLUMNS)
         write_table(G.merge_scoreboards(touched, delta).select(*G.GAME_COLUMNS), out, ["season"])
-    return read_latest_partitions(spark, out, "season", since=base).select(*G.GAME_COLUMNS)
+    return read_latest_partitions(spark, out, "season", since=base, schema=delta.schema).select(*G.GAME_COLUMNS)
 
 
 def playoff_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,15 +209,17 @@ def league_tables_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
     write_table(quarantine, f"{out}/quarantine")
     version = begin_table_set(f"{out}/tables")
     games = G.scoreboard(drop_redelivered(valid)).select(*G.GAME_COLUMNS)
-    stored = spark.read.parquet(write_into_set(games, version, "games", ["season"])).select(*G.GAME_COLUMNS)
+    stored = read_back(games, write_into_set(games, version, "games", ["season"]))
     tg = L.team_games(stored)
-    write_into_set(L.playoff_records(tg).select(*L.RECORD_COLUMNS), version, "playoff_records")
-    write_into_set(L.standings(L.match_points(tg)).select(*L.STANDING_COLUMNS), version, "standings")
+    records = L.playoff_records(tg).select(*L.RECORD_COLUMNS)
+    table = L.standings(L.match_points(tg)).select(*L.STANDING_COLUMNS)
+    written = {
+        "games": stored,
+        "playoff_records": read_back(records, write_into_set(records, version, "playoff_records")),
+        "standings": read_back(table, write_into_set(table, version, "standings")),
+    }
     commit_table_set(spark, version)
-    counts = [
-        (name, spark.read.parquet(f"{version}/{name}").count())
-        for name in ("games", "playoff_records", "standings")
-    ]
+    counts = [(name, df.count()) for name, df in written.items()]
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
@@ -251,7 +255,7 @@ def league_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     sizes = per_team.agg(
-        (F.sum("n") / 2).cast("bigint").alias("games"),
+        F.coalesce(F.call_function("div", F.sum("n"), F.lit(2)), F.lit(0)).cast("bigint").alias("games"),
         F.count_if(F.col("isPlayOffGame") == 1).alias("playoff_records"),
         F.count_if(F.col("isPlayOffGame") == 0).alias("standings"),
     )

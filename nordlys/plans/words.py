@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nordlys.functions.text import LENIENT, RULES_BY_TAG
 from nordlys.operators import words as W
 from nordlys.sources.articles import read_article_lines_from
-from nordlys.sources.tables import job_dir, write_table
+from nordlys.sources.tables import job_dir, read_back, write_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,8 +100,8 @@ def word_counts_build(
 ) -> DataFrame:
     """Write the word count table by language as a new atomic version and return it."""
     out = out_dir or job_dir(spark, f"word_counts_{mode}")
-    written = write_table(_counts(spark, tables_dir, mode), out, ["language"])
-    return spark.read.parquet(written).select(*W.WORD_COUNT_COLUMNS)
+    counts = _counts(spark, tables_dir, mode).select(*W.WORD_COUNT_COLUMNS)
+    return read_back(counts, write_table(counts, out, ["language"]))
 
 
 def word_statistics_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

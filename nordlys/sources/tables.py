@@ -17,6 +17,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 _SUCCESS = "_SUCCESS"
@@ -44,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(folder)
         return folder.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not sc.master.startswith("local") and warehouse.startswith("file:"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor reaches")
     sc.setCheckpointDir(f"{warehouse}/_checkpoints")
     return warehouse
 
@@ -85,13 +89,23 @@ def write_table(
     Readers switch to the new version only once Spark has committed it.
     """
     path = _new_version(table_dir)
-    writer = df.write.mode("errorifexists").option("compression", "zstd")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _write(df, path, partition_by)
     return path
 
 
+def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
+    if partition_by:
+        # Few files for each partition value, while Spark still splits a large one.
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """The table that ``df`` was written to, with its columns even when it has no rows."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def _new_version(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
@@ -104,10 +118,7 @@ def begin_table_set(root: str) -> str:
 def write_into_set(df: DataFrame, version: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write table ``name`` into an uncommitted set version; return its path."""
     path = f"{version}/{name}"
-    writer = df.write.mode("errorifexists").option("compression", "zstd")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _write(df, path, partition_by)
     return path
 
 
@@ -146,7 +157,9 @@ def read_table(spark: SparkSession, table_dir: str, name: str | None = None) ->
     return spark.read.parquet(f"{path}/{name}" if name else path)
 
 
-def read_latest_partitions(spark: SparkSession, table_dir: str, column: str, since: str | None = None) -> DataFrame:
+def read_latest_partitions(
+    spark: SparkSession, table_dir: str, column: str, since: str | None = None, schema: StructType | None = None
+) -> DataFrame:
     """A table written by :func:`write_table` partitioned by ``column``, where each
     partition value is taken from the newest committed version that holds it.
 
@@ -154,6 +167,7 @@ def read_latest_partitions(spark: SparkSession, table_dir: str, column: str, sin
     data) by committing a version that holds only those; the others keep being read from
     the versions that wrote them. ``since`` (a version path or name returned by
     :func:`write_table`) ignores older versions, so a full rebuild starts a new table.
+    A table without rows has no partition yet; it is read as empty when ``schema`` is given.
     """
     fs, _ = _jvm_fs(spark, table_dir)
     jvm = spark.sparkContext._jvm
@@ -168,14 +182,16 @@ def read_latest_partitions(spark: SparkSession, table_dir: str, column: str, sin
             if status.isDirectory() and name.startswith(f"{column}="):
                 newest[name] = version
     if not newest:
-        raise FileNotFoundError(f"no committed partition of the table at {table_dir}")
+        if schema is None:
+            raise FileNotFoundError(f"no committed partition of the table at {table_dir}")
+        return spark.createDataFrame([], schema)
     by_version: dict[str, list[str]] = {}
     for part, version in sorted(newest.items()):
         by_version.setdefault(version, []).append(part)
     frames = []
     for version, parts in sorted(by_version.items()):
         base = f"{table_dir.rstrip('/')}/{version}"
-        frames.append(spark.read.option("basePath", base).parquet(*[f"{base}/{p}" for p in parts]))
+        frames.append((spark.read.schema(schema) if schema else spark.read).option("basePath", base).parquet(*[f"{base}/{p}" for p in parts]))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -192,6 +208,7 @@ __all__ = [
     "committed_versions",
     "fresh_dir",
     "job_dir",
+    "read_back",
     "read_latest_partitions",
     "read_table",
     "shared_dir",

@@ -53,22 +53,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_CHANGELOG_CONF, "true")
 
 
-def read_shot_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def _file_stream(spark: SparkSession, schema, feed_dir: str, files_per_trigger: int | None) -> DataFrame:
+    """A folder of Parquet files as a stream; each trigger takes all new files unless limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(feed_dir)
+
+
+def read_shot_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The shot feed as a stream of Parquet files, oldest file first."""
-    return (
-        spark.readStream.schema(SHOTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(feed_dir)
-    )
+    return _file_stream(spark, SHOTS_SCHEMA, feed_dir, files_per_trigger)
 
 
-def read_line_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Article lines as a stream of Parquet files."""
-    return (
-        spark.readStream.schema(ARTICLE_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(feed_dir)
-    )
+    return _file_stream(spark, ARTICLE_LINES_SCHEMA, feed_dir, files_per_trigger)
 
 
 def games_log(sink_dir: str) -> KeyedLog:
@@ -93,7 +93,7 @@ def start_games_stream(
     sink_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     use_rocksdb_state(spark)
     sink = games_log(sink_dir)
@@ -114,6 +114,18 @@ _SIGNED_SCHEMA = (
 _RESULT_STATE_SCHEMA = "home int, away int, goal_time int"
 
 
+def _fold_shots(batches, result: tuple[int, int, int]) -> tuple[int, int, int]:
+    """A game's result (home goals, away goals, last goal time) after more shots. The
+    frames are folded one at a time, so a game with many shots never sits in memory whole."""
+    home, away, goal_time = result
+    for pdf in batches:
+        goal = pdf["event"] == "GOAL"
+        home = max(home, int((pdf["homeTeamGoals"] + (goal & (pdf["team"] == "HOME"))).max()))
+        away = max(away, int((pdf["awayTeamGoals"] + (goal & (pdf["team"] == "AWAY"))).max()))
+        goal_time = max(goal_time, int(pdf.loc[goal, "time"].max())) if goal.any() else goal_time
+    return home, away, goal_time
+
+
 def _result_changes():
     """The per-game state function of the standings stream: fold new shots into the game's
     scoreboard and, when the result changed, emit its two team-game rows with sign -1 for
@@ -129,20 +141,11 @@ def _result_changes():
         ]
 
     def fn(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        goal = pdf["event"] == "GOAL"
-        home = int((pdf["homeTeamGoals"] + (goal & (pdf["team"] == "HOME"))).max())
-        away = int((pdf["awayTeamGoals"] + (goal & (pdf["team"] == "AWAY"))).max())
-        goal_time = int(pdf.loc[goal, "time"].max()) if goal.any() else 0
-        out = []
-        if state.exists:
-            old = tuple(state.get)
-            new = (max(home, old[0]), max(away, old[1]), max(goal_time, old[2]))
-            if new == old:
-                return
-            out += rows(key, old, -1)
-        else:
-            new = (home, away, goal_time)
+        old = tuple(state.get) if state.exists else None
+        new = _fold_shots(batches, old or (0, 0, 0))
+        if new == old:
+            return
+        out = rows(key, old, -1) if old else []
         state.update(new)
         out += rows(key, new, 1)
         yield pd.DataFrame(
@@ -160,7 +163,7 @@ def start_standings_stream(
     sink_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the regular-season standings current.
 
@@ -205,6 +208,7 @@ _CLOSED_SCHEMA = (
     "season int, game_id bigint, homeTeamCode string, awayTeamCode string, isPlayOffGame int,"
     " homeGoals int, awayGoals int, lastGoalTime int, first_ms long, last_ms long"
 )
+_CLOSED_TABLE = _CLOSED_SCHEMA.replace("first_ms long, last_ms long", "first_arrival timestamp, last_arrival timestamp")
 _GAME_STATE_SCHEMA = "home int, away int, goal_time int, first_ms long, last_ms long, closed boolean"
 
 
@@ -215,50 +219,35 @@ def _interval_ms(spark: SparkSession, interval: str) -> int:
     return int(row["ms"])
 
 
-def _close_games(lateness_ms: int, retention_ms: int):
-    """The per-game state function: fold new shots into the running result, emit the
-    result once when no shot has arrived for ``lateness_ms`` (by the watermark), then keep
-    a closed marker for ``retention_ms`` so later shots of the game are dropped."""
+def _close_games(lateness_ms: int):
+    """The per-game state function: fold new shots into the running result and emit it once
+    when no shot has arrived for ``lateness_ms`` (by the watermark). The closed marker stays
+    for good, so shots of the game that arrive later are dropped however late they are."""
     import pandas as pd
 
-    def result(key, st) -> pd.DataFrame:
-        season, game_id, home_code, away_code, playoff = key
+    def close(key, st, state) -> pd.DataFrame:
+        state.update((*st[:5], True))
         return pd.DataFrame(
-            [[season, game_id, home_code, away_code, playoff, st[0], st[1], st[2], st[3], st[4]]],
+            [[*key, *st[:5]]],
             columns=["season", "game_id", "homeTeamCode", "awayTeamCode", "isPlayOffGame",
                      "homeGoals", "awayGoals", "lastGoalTime", "first_ms", "last_ms"],
         )
 
-    def close(key, st, state, watermark):
-        state.update((st[0], st[1], st[2], st[3], st[4], True))
-        state.setTimeoutTimestamp(max(watermark, st[4]) + retention_ms)
-        return result(key, st)
-
     def fn(key, batches, state):
         watermark = state.getCurrentWatermarkMs()
-        if state.hasTimedOut:
-            st = state.get
-            if st[5]:
-                state.remove()
-            else:
-                yield close(key, st, state, watermark)
-            return
         st = state.get if state.exists else None
         if st is not None and st[5]:
             return  # the game is closed: shots arriving now are dropped
-        if st is not None and st[4] + lateness_ms <= watermark:
-            yield close(key, st, state, watermark)  # expired before these shots arrived
+        if state.hasTimedOut or (st is not None and st[4] + lateness_ms <= watermark):
+            yield close(key, st, state)  # expired, perhaps just before these shots arrived
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        goal = pdf["event"] == "GOAL"
-        home = int((pdf["homeTeamGoals"] + (goal & (pdf["team"] == "HOME"))).max())
-        away = int((pdf["awayTeamGoals"] + (goal & (pdf["team"] == "AWAY"))).max())
-        goal_time = int(pdf.loc[goal, "time"].max()) if goal.any() else 0
-        first_ms, last_ms = int(pdf["_arrival_ms"].min()), int(pdf["_arrival_ms"].max())
-        if st is not None:
-            home, away, goal_time = max(home, st[0]), max(away, st[1]), max(goal_time, st[2])
-            first_ms, last_ms = min(first_ms, st[3]), max(last_ms, st[4])
-        state.update((home, away, goal_time, first_ms, last_ms, False))
+        result, first_ms, last_ms = (st[:3], st[3], st[4]) if st is not None else ((0, 0, 0), None, None)
+        for pdf in batches:
+            result = _fold_shots([pdf], result)
+            arrivals = pdf["_arrival_ms"]
+            first_ms = int(arrivals.min()) if first_ms is None else min(first_ms, int(arrivals.min()))
+            last_ms = int(arrivals.max()) if last_ms is None else max(last_ms, int(arrivals.max()))
+        state.update((*result, first_ms, last_ms, False))
         state.setTimeoutTimestamp(max(last_ms + lateness_ms, watermark + 1))
 
     return fn
@@ -270,13 +259,11 @@ def start_watermarked_games_stream(
     sink_dir: str,
     checkpoint_dir: str,
     lateness: str = "1 hour",
-    retention: str = "7 days",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Game results emitted once per game, when none of its shots has arrived for
     ``lateness`` (event time = arrival time, tracked by a watermark). Shots of a closed game
-    arriving within ``retention`` afterwards are dropped; the per-game state is then freed,
-    so state stays bounded by the games seen in the last ``lateness + retention``.
+    that arrive afterwards are dropped: the state keeps one small row for each game.
 
     The per-game logic runs in ``applyInPandasWithState``: Spark shuffles the shots by game
     and keeps the state in its state store; each call folds one game's new shots with
@@ -285,7 +272,7 @@ def start_watermarked_games_stream(
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     use_rocksdb_state(spark)
-    lateness_ms, retention_ms = _interval_ms(spark, lateness), _interval_ms(spark, retention)
+    lateness_ms = _interval_ms(spark, lateness)
     shots = (
         read_shot_stream(spark, feed_dir, files_per_trigger)
         .withWatermark("ingested_at", lateness)
@@ -301,7 +288,7 @@ def start_watermarked_games_stream(
         )
     )
     closed = shots.groupBy(*G.GAME_COLUMNS[:5]).applyInPandasWithState(
-        _close_games(lateness_ms, retention_ms),
+        _close_games(lateness_ms),
         _CLOSED_SCHEMA,
         _GAME_STATE_SCHEMA,
         "append",
@@ -327,13 +314,15 @@ def start_shots_dedup_stream(
     feed_dir: str,
     sink_dir: str,
     checkpoint_dir: str,
-    lateness: str = "1 hour",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append the first copy of every shot to a Parquet sink (exactly-once file sink)."""
+    """Append the first copy of every shot to a Parquet sink (exactly-once file sink).
+
+    Every shotID seen is remembered, so neither a late shot nor a late copy is mistaken;
+    the state (in RocksDB) grows with the number of shots."""
     use_rocksdb_state(spark)
     shots = read_shot_stream(spark, feed_dir, files_per_trigger)
-    firsts = shots.withWatermark("ingested_at", lateness).dropDuplicatesWithinWatermark(["shotID"])
+    firsts = shots.dropDuplicates(["shotID"])
     return (
         firsts.writeStream.outputMode("append")
         .format("parquet")
@@ -351,7 +340,7 @@ def start_word_counts_stream(
     checkpoint_dir: str,
     mode: str = LENIENT,
     available_now: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     use_rocksdb_state(spark)
     sink = word_counts_log(sink_dir)
@@ -383,39 +372,39 @@ def stop_after(query: StreamingQuery, batches: int, poll_seconds: float = 0.05)
     query.stop()
 
 
-def run_games_stream(spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str) -> DataFrame:
-    run_to_end(start_games_stream(spark, feed_dir, sink_dir, checkpoint_dir))
+def run_games_stream(spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str, **options) -> DataFrame:
+    run_to_end(start_games_stream(spark, feed_dir, sink_dir, checkpoint_dir, **options))
     return games_log(sink_dir).current(spark)
 
 
 def run_games_stream_with_restart(
-    spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str, stop_after_batches: int = 3
+    spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str, stop_after_batches: int = 3, **options
 ) -> DataFrame:
     """Stop the games stream after ``stop_after_batches`` micro-batches, restart it from
     its checkpoint, and return the final games table."""
-    stop_after(start_games_stream(spark, feed_dir, sink_dir, checkpoint_dir), stop_after_batches)
-    run_to_end(start_games_stream(spark, feed_dir, sink_dir, checkpoint_dir))
+    stop_after(start_games_stream(spark, feed_dir, sink_dir, checkpoint_dir, **options), stop_after_batches)
+    run_to_end(start_games_stream(spark, feed_dir, sink_dir, checkpoint_dir, **options))
     return games_log(sink_dir).current(spark)
 
 
-def run_standings_stream(spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str) -> DataFrame:
-    run_to_end(start_standings_stream(spark, feed_dir, sink_dir, checkpoint_dir))
+def run_standings_stream(spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str, **options) -> DataFrame:
+    run_to_end(start_standings_stream(spark, feed_dir, sink_dir, checkpoint_dir, **options))
     return standings_log(sink_dir).current(spark)
 
 
 def run_watermarked_games_stream(
-    spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str, lateness: str = "1 hour"
+    spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str, lateness: str = "1 hour", **options
 ) -> DataFrame:
-    run_to_end(start_watermarked_games_stream(spark, feed_dir, sink_dir, checkpoint_dir, lateness))
-    return spark.read.parquet(f"{sink_dir}/closed_games").select(*WATERMARKED_COLUMNS)
+    run_to_end(start_watermarked_games_stream(spark, feed_dir, sink_dir, checkpoint_dir, lateness, **options))
+    return spark.read.schema(_CLOSED_TABLE).parquet(f"{sink_dir}/closed_games").select(*WATERMARKED_COLUMNS)
 
 
-def run_shots_dedup_stream(spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str) -> DataFrame:
-    run_to_end(start_shots_dedup_stream(spark, feed_dir, sink_dir, checkpoint_dir))
-    return spark.read.parquet(f"{sink_dir}/shots").select(*[f.name for f in SHOTS_SCHEMA.fields])
+def run_shots_dedup_stream(spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str, **options) -> DataFrame:
+    run_to_end(start_shots_dedup_stream(spark, feed_dir, sink_dir, checkpoint_dir, **options))
+    return spark.read.schema(SHOTS_SCHEMA).parquet(f"{sink_dir}/shots").select(*[f.name for f in SHOTS_SCHEMA.fields])
 
 
-def run_word_counts_stream(spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str) -> DataFrame:
-    run_to_end(start_word_counts_stream(spark, feed_dir, sink_dir, checkpoint_dir))
+def run_word_counts_stream(spark: SparkSession, feed_dir: str, sink_dir: str, checkpoint_dir: str, **options) -> DataFrame:
+    run_to_end(start_word_counts_stream(spark, feed_dir, sink_dir, checkpoint_dir, **options))
     current = word_counts_log(sink_dir).current(spark)
     return current.withColumn("word_length", F.length("word")).select(*W.WORD_COUNT_COLUMNS)

@@ -61,21 +61,21 @@ def _all_shots(spark):
 def test_games_stream_equals_batch(spark):
     feed, sink, ckpt = _dirs()
     _write_feed(spark, FEED, SHOTS_SCHEMA, feed)
-    got = S.run_games_stream(spark, feed, sink, ckpt)
+    got = S.run_games_stream(spark, feed, sink, ckpt, files_per_trigger=1)
     assert rows(got) == rows(G.scoreboard(_all_shots(spark)).select(*G.GAME_COLUMNS))
 
 
 def test_games_stream_restart_equals_batch(spark):
     feed, sink, ckpt = _dirs()
     _write_feed(spark, FEED, SHOTS_SCHEMA, feed)
-    got = S.run_games_stream_with_restart(spark, feed, sink, ckpt, stop_after_batches=1)
+    got = S.run_games_stream_with_restart(spark, feed, sink, ckpt, files_per_trigger=1, stop_after_batches=1)
     assert rows(got) == rows(G.scoreboard(_all_shots(spark)).select(*G.GAME_COLUMNS))
 
 
 def test_standings_stream_moves_points_on_late_shots(spark):
     feed, sink, ckpt = _dirs()
     _write_feed(spark, FEED, SHOTS_SCHEMA, feed)
-    got = S.run_standings_stream(spark, feed, sink, ckpt)
+    got = S.run_standings_stream(spark, feed, sink, ckpt, files_per_trigger=1)
     want = L.standings(L.match_points(L.team_games(G.scoreboard(_all_shots(spark))))).select(*L.STANDING_COLUMNS)
     assert rows(got) == rows(want)
 
@@ -83,7 +83,7 @@ def test_standings_stream_moves_points_on_late_shots(spark):
 def test_shots_dedup_stream_keeps_one_copy(spark):
     feed, sink, ckpt = _dirs()
     _write_feed(spark, FEED, SHOTS_SCHEMA, feed)
-    got = S.run_shots_dedup_stream(spark, feed, sink, ckpt)
+    got = S.run_shots_dedup_stream(spark, feed, sink, ckpt, files_per_trigger=1)
     assert sorted(r["shotID"] for r in got.collect()) == [1, 2, 3, 4, 5, 6, 7]
     assert rows(got) == rows(_all_shots(spark).dropDuplicates(["shotID"]))
 
@@ -91,7 +91,7 @@ def test_shots_dedup_stream_keeps_one_copy(spark):
 def test_watermarked_stream_emits_each_game_once(spark):
     feed, sink, ckpt = _dirs()
     _write_feed(spark, FEED, SHOTS_SCHEMA, feed)
-    got = S.run_watermarked_games_stream(spark, feed, sink, ckpt, lateness="30 minutes")
+    got = S.run_watermarked_games_stream(spark, feed, sink, ckpt, files_per_trigger=1, lateness="30 minutes")
     ids = sorted(r["game_id"] for r in got.collect())
     # 20001's last shots are the newest of the feed, so it is still open at the end
     assert ids == [20002, 30001]
@@ -119,11 +119,33 @@ def test_watermarked_stream_drops_shots_of_closed_games(spark):
     feed, sink, ckpt = _dirs()
     _write_feed(spark, LATE_FEED, SHOTS_SCHEMA, feed)
     got = {r["game_id"]: (r["homeGoals"], r["awayGoals"], r["lastGoalTime"])
-           for r in S.run_watermarked_games_stream(spark, feed, sink, ckpt, lateness="30 minutes").collect()}
+           for r in S.run_watermarked_games_stream(spark, feed, sink, ckpt, files_per_trigger=1, lateness="30 minutes").collect()}
     assert got[20001] == (1, 0, 100)  # the goal arriving at minute 245 came after closing
     assert 20002 not in got  # its last shot is within the lateness of the newest arrival
 
 
+def test_closed_game_stays_closed_for_good(spark):
+    # Made-up feed: a shot arrives twenty days after its game was closed.
+    late = [[_shot(9, 2021, 20001, "AAA", "BBB", 0, 1200, "HOME", "SHOT", 0, 0, 20 * 1440)]]
+    later = [[_shot(10, 2021, 20003, "CCC", "AAA", 0, 300, "AWAY", "SHOT", 0, 0, 40 * 1440)]]
+    newest = [[_shot(11, 2021, 20003, "CCC", "AAA", 0, 300, "AWAY", "SHOT", 0, 0, 60 * 1440)]]
+    feed, sink, ckpt = _dirs()
+    _write_feed(spark, LATE_FEED + late + later + newest, SHOTS_SCHEMA, feed)
+    got = S.run_watermarked_games_stream(spark, feed, sink, ckpt, files_per_trigger=1, lateness="30 minutes")
+    assert [r["homeGoals"] for r in got.where("game_id = 20001").collect()] == [1]
+
+
+def test_shots_dedup_stream_keeps_late_shots_and_drops_late_copies(spark):
+    # Made-up feed: an unseen shot dated days before the rest, and a copy days after the first.
+    day = 1440
+    shots = [[_shot(i, 2021, 20001, "AAA", "BBB", 0, i, "HOME", "SHOT", 0, 0, at)] for i, at in
+             [(1, 10 * day), (2, 11 * day), (3, 12 * day), (4, 2 * day), (1, 20 * day), (5, 21 * day)]]
+    feed, sink, ckpt = _dirs()
+    _write_feed(spark, shots, SHOTS_SCHEMA, feed)
+    got = S.run_shots_dedup_stream(spark, feed, sink, ckpt, files_per_trigger=1)
+    assert sorted(r["shotID"] for r in got.collect()) == [1, 2, 3, 4, 5]
+
+
 def test_word_counts_stream_equals_batch(spark):
     feed, sink, ckpt = _dirs()
     batches = [
@@ -131,7 +153,7 @@ def test_word_counts_stream_equals_batch(spark):
         [(3, "en", "en/a.txt", 2, "the end"), (4, "fi", "fi/a.txt", 2, "")],
     ]
     _write_feed(spark, batches, ARTICLE_LINES_SCHEMA, feed)
-    got = S.run_word_counts_stream(spark, feed, sink, ckpt)
+    got = S.run_word_counts_stream(spark, feed, sink, ckpt, files_per_trigger=1)
     lines = spark.createDataFrame([r for b in batches for r in b], ARTICLE_LINES_SCHEMA)
     assert rows(got) == rows(W.word_counts(lines, LENIENT))
 
@@ -139,8 +161,8 @@ def test_word_counts_stream_equals_batch(spark):
 def test_standings_stream_survives_a_restart(spark):
     feed, sink, ckpt = _dirs()
     _write_feed(spark, FEED, SHOTS_SCHEMA, feed)
-    S.stop_after(S.start_standings_stream(spark, feed, sink, ckpt), 1)
-    S.run_to_end(S.start_standings_stream(spark, feed, sink, ckpt))
+    S.stop_after(S.start_standings_stream(spark, feed, sink, ckpt, files_per_trigger=1), 1)
+    S.run_to_end(S.start_standings_stream(spark, feed, sink, ckpt, files_per_trigger=1))
     got = S.standings_log(sink).current(spark)
     want = L.standings(L.match_points(L.team_games(G.scoreboard(_all_shots(spark))))).select(*L.STANDING_COLUMNS)
     assert rows(got) == rows(want)
