@@ -105,7 +105,12 @@ def playoff_best_in_season(records: DataFrame, season: int = 2022) -> DataFrame:
 
 
 def with_points(team_games_df: DataFrame, regulation: int = REGULATION_SECONDS) -> DataFrame:
-    """Add points, win and loss to regular-season team-games (3/2/1/0 scheme).
+    """Regular-season team-games with points, win and loss (see :func:`rate_games`)."""
+    return rate_games(team_games_df.where(F.col("isPlayOffGame") == 0), regulation)
+
+
+def rate_games(team_games_df: DataFrame, regulation: int = REGULATION_SECONDS) -> DataFrame:
+    """Add points, win and loss to team-games (3/2/1/0 scheme).
 
     A win in regulation is 3 points and in overtime 2; a draw and an overtime loss are
     1; a regulation loss is 0. A draw counts as a loss, so games = wins + losses.
@@ -123,8 +128,7 @@ def with_points(team_games_df: DataFrame, regulation: int = REGULATION_SECONDS)
     )
     win = F.when(points >= 2, F.lit(1)).otherwise(F.lit(0))
     return (
-        team_games_df.where(F.col("isPlayOffGame") == 0)
-        .withColumn("points", points)
+        team_games_df.withColumn("points", points)
         .withColumn("win", win)
         .withColumn("loss", F.lit(1) - F.col("win"))
     )
@@ -147,6 +151,24 @@ def standings(points: DataFrame) -> DataFrame:
     )
 
 
+def season_records(team_games_df: DataFrame, regulation: int = REGULATION_SECONDS) -> DataFrame:
+    """Games, wins, losses, goals and points per season, team and game type; only
+    regular-season games give points."""
+    sums = ["goalsScored", "goalsConceded", "points"]
+    regular = F.col("isPlayOffGame") == 0
+    return (
+        rate_games(team_games_df, regulation)
+        .groupBy("season", "teamCode", "isPlayOffGame")
+        .agg(
+            F.count("*").alias("games"),
+            F.sum("win").cast("bigint").alias("wins"),
+            F.sum("loss").cast("bigint").alias("losses"),
+            *[F.sum(c).cast("bigint").alias(c) for c in sums],
+        )
+        .withColumn("points", F.when(regular, F.col("points")))
+    )
+
+
 def standings_worst(table: DataFrame) -> DataFrame:
     """Per season, every team with the fewest points."""
     return keep_extreme(table, ["season"], "points", largest=False).select(*STANDING_COLUMNS)

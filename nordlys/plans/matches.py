@@ -40,8 +40,17 @@ def _scoreboard_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.scoreboard(read_shots_from(spark, tables_dir, SCOREBOARD_INPUT)).select(*G.GAME_COLUMNS)
 
 
-def _team_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.team_games(_scoreboard_games(spark, tables_dir))
+GAME_METHODS = {
+    "scoreboard": (G.scoreboard, SCOREBOARD_INPUT),
+    "goal_count": (G.goal_count, COUNTING_INPUT),
+    "gap_tolerant": (G.gap_tolerant, COUNTING_INPUT),
+}
+
+
+def _team_games(spark: SparkSession, tables_dir: str, method: str = "scoreboard") -> DataFrame:
+    """Team-games from the game results of the given method (a key of GAME_METHODS)."""
+    results, columns = GAME_METHODS[method]
+    return L.team_games(results(read_shots_from(spark, tables_dir, columns)).select(*G.GAME_COLUMNS))
 
 
 def shots_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -142,24 +151,28 @@ def games_upsert(
     return read_latest_partitions(spark, out, "season", since=base, schema=delta.schema).select(*G.GAME_COLUMNS)
 
 
-def playoff_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def playoff_records(spark: SparkSession, tables_dir: str, method: str = "scoreboard") -> DataFrame:
     """Playoff games, wins and losses per season and team."""
-    return L.playoff_records(_team_games(spark, tables_dir)).select(*L.RECORD_COLUMNS)
+    return L.playoff_records(_team_games(spark, tables_dir, method)).select(*L.RECORD_COLUMNS)
 
 
-def playoff_best(spark: SparkSession, tables_dir: str) -> DataFrame:
+def playoff_best(spark: SparkSession, tables_dir: str, method: str = "scoreboard") -> DataFrame:
     """Per season, every team with the most playoff wins (ties kept)."""
-    return L.playoff_best(L.playoff_records(_team_games(spark, tables_dir)))
+    return L.playoff_best(L.playoff_records(_team_games(spark, tables_dir, method)))
 
 
-def playoff_best_in_season(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+def playoff_best_in_season(
+    spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON, method: str = "scoreboard"
+) -> DataFrame:
     """The best playoff team of one season; ties go to the smallest team code."""
-    return L.playoff_best_in_season(L.playoff_records(_team_games(spark, tables_dir)), season)
+    return L.playoff_best_in_season(L.playoff_records(_team_games(spark, tables_dir, method)), season)
 
 
-def playoff_leaders_report(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+def playoff_leaders_report(
+    spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON, method: str = "scoreboard"
+) -> DataFrame:
     """Best playoff teams of every season, with the one pick of ``season`` marked."""
-    best = L.playoff_best(L.playoff_records(_team_games(spark, tables_dir)))
+    best = L.playoff_best(L.playoff_records(_team_games(spark, tables_dir, method)))
     return L.mark_chosen(best, season, "wins", largest=True).select(*L.RECORD_COLUMNS, "chosen")
 
 
@@ -173,25 +186,29 @@ def match_points(spark: SparkSession, tables_dir: str, regulation: int = L.REGUL
     return L.match_points(_team_games(spark, tables_dir), regulation)
 
 
-def standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def standings(spark: SparkSession, tables_dir: str, method: str = "scoreboard") -> DataFrame:
     """Regular-season league table: games, wins, losses, goals and points per season and team."""
-    return L.standings(L.match_points(_team_games(spark, tables_dir))).select(*L.STANDING_COLUMNS)
+    return L.standings(L.match_points(_team_games(spark, tables_dir, method))).select(*L.STANDING_COLUMNS)
 
 
-def standings_worst(spark: SparkSession, tables_dir: str) -> DataFrame:
+def standings_worst(spark: SparkSession, tables_dir: str, method: str = "scoreboard") -> DataFrame:
     """Per season, every team with the fewest regular-season points (ties kept)."""
-    return L.standings_worst(L.standings(L.match_points(_team_games(spark, tables_dir))))
+    return L.standings_worst(L.standings(L.match_points(_team_games(spark, tables_dir, method))))
 
 
-def standings_worst_in_season(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+def standings_worst_in_season(
+    spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON, method: str = "scoreboard"
+) -> DataFrame:
     """The worst regular-season team of one season; ties go to the smallest team code."""
-    table = L.standings(L.match_points(_team_games(spark, tables_dir)))
+    table = L.standings(L.match_points(_team_games(spark, tables_dir, method)))
     return L.standings_worst_in_season(table, season)
 
 
-def regular_season_worst_report(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+def regular_season_worst_report(
+    spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON, method: str = "scoreboard"
+) -> DataFrame:
     """Worst regular-season teams of every season, with the one pick of ``season`` marked."""
-    worst = L.standings_worst(L.standings(L.match_points(_team_games(spark, tables_dir))))
+    worst = L.standings_worst(L.standings(L.match_points(_team_games(spark, tables_dir, method))))
     return L.mark_chosen(worst, season, "points", largest=False).select(*L.STANDING_COLUMNS, "chosen")
 
 
@@ -223,6 +240,12 @@ def league_tables_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
+def league_tables_by_method(spark: SparkSession, tables_dir: str, method: str = "gap_tolerant") -> DataFrame:
+    """Season records of every team from the game results of the chosen method, since the
+    methods differ where the shot log is damaged. Playoff rows have no points."""
+    return L.season_records(_team_games(spark, tables_dir, method))
+
+
 def standings_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regular-season home and away records per season and team."""
     return L.standings_by_side(_scoreboard_games(spark, tables_dir)).select(*L.SIDE_STANDING_COLUMNS)

@@ -207,3 +207,18 @@ def test_invalid_shots_are_quarantined_with_reasons(spark):
         7: "unknown event",
         8: "unknown team side",
     }
+
+
+def test_league_tables_by_method_agree_with_the_scoreboard_tables(spark, sf001):
+    table = M.league_tables_by_method(spark, sf001, method="scoreboard")
+    regular = table.where("isPlayOffGame = 0").select(*L.STANDING_COLUMNS)
+    playoffs = table.where("isPlayOffGame = 1").select(*L.RECORD_COLUMNS)
+    assert rows(regular) == rows(M.standings(spark, sf001))
+    assert rows(playoffs) == rows(M.playoff_records(spark, sf001))
+
+
+def test_league_tables_depend_on_the_method_where_the_log_is_damaged(spark, sf001):
+    found = {m: M.league_tables_by_method(spark, sf001, method=m) for m in M.GAME_METHODS}
+    assert len({tuple(map(str, rows(t))) for t in found.values()}) > 1
+    games = {tuple(map(str, rows(t.select("season", "teamCode", "isPlayOffGame", "games")))) for t in found.values()}
+    assert len(games) == 1
