@@ -12,8 +12,9 @@ stand in clean documents fade. The fitted model then points at the offending sen
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,7 +54,7 @@ class ToxicityModel:
         total = self.leak
         # Most texts show no sign of the model, which one look at the whole text's words tells.
         if text and not self.strengths.keys().isdisjoint(_signs(text.lower())):
-            total += sum(self.strengths.get(w, 0.0) * n for w, n in _sentence_counts(text).items())
+            total += sum(self.strengths.get(w, 0.0) * n for w, n in _sentence_counts(text, self.strengths.keys()).items())
         return 1.0 - float(np.exp(-total))
 
 
@@ -63,9 +64,9 @@ def _signs(text: str) -> set[str]:
     return words.union(*({f"{w[:n]}*" for w in words if len(w) >= n} for n in _STARTS))
 
 
-def _sentence_counts(text: str) -> Counter:
-    """In how many sentences each word and word start of a text stands."""
-    return Counter(w for s in _SENTENCE.findall(text.lower()) for w in _signs(s))
+def _sentence_counts(text: str, known: Set[str]) -> Counter:
+    """In how many sentences of a text each of the known words and word starts stands."""
+    return Counter(w for s in _SENTENCE.findall(text.lower()) for w in _signs(s) & known)
 
 
 def fit_toxicity(texts: Sequence[str], labels: Sequence[int], min_toxic: int = 3, rounds: int = 200) -> ToxicityModel:
@@ -75,33 +76,36 @@ def fit_toxicity(texts: Sequence[str], labels: Sequence[int], min_toxic: int = 3
     least twice as common there as in all documents. Without toxic documents the model
     knows no words and scores everything near 0.
     """
-    bags = [_sentence_counts(t) for t in texts]
     toxic = np.array(labels, dtype=bool)
     base = toxic.mean() if len(toxic) else 0.0
     leak = -np.log1p(-min(0.01, base / 10)) if base else 0.0
-    in_all, in_toxic = Counter(), Counter()
-    for bag, y in zip(bags, toxic):
-        in_all.update(bag.keys())
-        if y:
-            in_toxic.update(bag.keys())
-    words = sorted(w for w, n in in_toxic.items() if n >= min_toxic and n >= 2 * base * in_all[w])
-    if not words:
-        return ToxicityModel({}, float(leak))
+    in_toxic = Counter(w for text, y in zip(texts, toxic) if y for w in _signs(text.lower()))
+    words = sorted(w for w, n in in_toxic.items() if n >= min_toxic)
     index = {w: i for i, w in enumerate(words)}
-    entries = [(d, index[w], n) for d, bag in enumerate(bags) for w, n in bag.items() if w in index]
-    doc, word, count = (np.array(x) for x in zip(*entries))
+    # One entry for each document and word; plain arrays keep a large sample small.
+    doc, word, count = array("i"), array("i"), array("i")
+    for d, text in enumerate(texts):
+        for w, n in _sentence_counts(text, index.keys()).items():
+            doc.append(d)
+            word.append(index[w])
+            count.append(n)
+    doc, word, count = (np.array(x, np.int64) for x in (doc, word, count))
+    shared = np.array([in_toxic[w] for w in words]) >= 2 * base * np.bincount(word, minlength=len(words))
+    if not shared.any():
+        return ToxicityModel({}, float(leak))
+    doc, word, count = doc[shared[word]], word[shared[word]], count[shared[word]]
     in_sentences = np.bincount(word, count, len(words)) + 0.2  # a fifth of a clean sentence as a prior
     strength = np.full(len(words), 0.1)
     of_toxic = toxic[doc]
     for _ in range(rounds):
-        total = leak + np.bincount(doc, strength[word] * count, len(bags))
+        total = leak + np.bincount(doc, strength[word] * count, len(texts))
         share = count / -np.expm1(-total[doc])
         strength = strength * np.bincount(word[of_toxic], share[of_toxic], len(words)) / in_sentences
     return ToxicityModel({w: float(s) for w, s in zip(words, strength) if s >= 0.01}, float(leak))
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, folds: int = 3, left_out: int = 1, max_rows: int = 8_000
+    docs: DataFrame, labels: DataFrame, folds: int = 3, left_out: int = 1, max_rows: int = 5_000
 ) -> ToxicityModel:
     """Fit the model on a sample of at most ``max_rows`` labelled documents outside the
     fold ``left_out``; ``labels`` has doc_id and toxic (0/1)."""
