@@ -10,19 +10,19 @@ and rows are shuffled within their shard. All of it is column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nordlys.llm.staging import Workspace
-from nordlys.operators.relational import broadcast_if_small
 
 # A prime above any number of draws, so its multiples visit every position once.
 _STRIDE = 2_147_483_647
 _RANGE_BITS = 24  # a document's place in its source: the first bits of its hash
-_STEP_BITS = 8
-_EXTRAS = 3
+_STEP_BITS = 12
+_EXTRAS = 2
 
 
 def count_words(text: Column) -> Column:
@@ -60,14 +60,19 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most:
     )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def log_factorial(n: Column) -> Column:
     """Natural logarithm of n! for n from 0 on (Stirling's series, moved up by 8)."""
-    x = n.cast("double") + 9.0
-    series = (x - 0.5) * F.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x * x * x)
-    below = F.log(x - 1)
-    for i in range(2, 9):
-        below = below + F.log(x - i)
-    return series - below
+
+    def series(x: Column) -> Column:
+        below = reduce(lambda a, b: a * b, [x - i for i in range(1, 9)])
+        return (x - 0.5) * F.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x * x * x) - F.log(below)
+
+    return _let(n.cast("double") + 9.0, series)
 
 
 def hypergeometric(good: Column, bad: Column, draws: Column, chance: Column) -> Column:
@@ -76,14 +81,26 @@ def hypergeometric(good: Column, bad: Column, draws: Column, chance: Column) ->
     ``chance`` is uniform in [0, 1). The distribution is inverted from its mode outwards,
     over twelve standard deviations, so a draw costs the square root of its size.
     """
-    good, bad, draws = good.cast("double"), bad.cast("double"), draws.cast("double")
-    total = good + bad
-    mode = F.floor((draws + 1) * (good + 1) / (total + 2)).cast("double")
+    items = F.struct(
+        good.cast("double").alias("good"), bad.cast("double").alias("bad"), draws.cast("double").alias("draws"), chance.alias("u")
+    )
+
+    def from_mode(v: Column) -> Column:
+        some = (v["good"] > 0) & (v["bad"] > 0) & (v["draws"] > 0) & (v["draws"] < v["good"] + v["bad"])
+        sure = F.when(v["draws"] > 0, F.least(v["good"], v["draws"])).otherwise(0.0)
+        mode = F.floor((v["draws"] + 1) * (v["good"] + 1) / (v["good"] + v["bad"] + 2)).cast("double")
+        return F.when(some, _let(mode, lambda m: _invert(v["good"], v["bad"], v["draws"], v["u"], m))).otherwise(sure)
+
+    return _let(items, from_mode).cast("long")
+
+
+def _invert(good: Column, bad: Column, draws: Column, chance: Column, mode: Column) -> Column:
+    """Walks from the mode to both sides until the probabilities passed add up to ``chance``."""
 
     def choose(n: Column, k: Column) -> Column:
         return log_factorial(n) - log_factorial(k) - log_factorial(n - k)
 
-    peak = F.exp(choose(good, mode) + choose(bad, draws - mode) - choose(total, draws))
+    total = good + bad
     spread = F.sqrt(draws * good / total * (bad / total)) * 12 + 16
 
     def step(s: Column, _: Column) -> Column:
@@ -104,18 +121,19 @@ def hypergeometric(good: Column, bad: Column, draws: Column, chance: Column) ->
             found.alias("found"),
         )
 
-    start = F.struct(
-        mode.alias("high"),
-        mode.alias("low"),
-        peak.alias("up"),
-        peak.alias("down"),
-        (chance - peak).alias("left"),
-        F.when(chance < peak, mode).otherwise(-1.0).alias("found"),
-    )
-    drawn = F.aggregate(F.sequence(F.lit(1), spread.cast("int")), start, step, lambda s: s["found"])
-    some = (good > 0) & (bad > 0) & (draws > 0) & (draws < total)
-    sure = F.when(good * draws > 0, F.least(good, draws)).otherwise(0.0)
-    return F.when(some, F.when(drawn < 0, mode).otherwise(drawn)).otherwise(sure).cast("long")
+    def walk(peak: Column) -> Column:
+        start = F.struct(
+            mode.alias("high"),
+            mode.alias("low"),
+            peak.alias("up"),
+            peak.alias("down"),
+            (chance - peak).alias("left"),
+            F.when(chance < peak, mode).otherwise(-1.0).alias("found"),
+        )
+        steps = F.sequence(F.lit(1), spread.cast("int"))
+        return F.aggregate(steps, start, step, lambda s: F.when(s["found"] < 0, mode).otherwise(s["found"]))
+
+    return _let(F.exp(choose(good, mode) + choose(bad, draws - mode) - choose(total, draws)), walk)
 
 
 def _uniform(*parts: Column) -> Column:
@@ -166,12 +184,12 @@ def _cut_sources(rows: DataFrame, plan: DataFrame, space: Workspace) -> DataFram
     """Adds to the plan up to which ``place`` a source's last, partial copy reaches (``cut``),
     and the keys of a few documents behind it that fill the gap to the target (``extras``).
 
-    Each step looks at 256 bins of the range that the last step singled out, so one task
+    Each step looks at 4,096 bins of the range that the last step singled out, so one task
     never gets more of a source than its bins.
     """
     cuts = plan.withColumn("cut", F.lit(0)).withColumn("gap", F.col("target") - F.col("copies") * F.col("source_size"))
     for done in range(0, _RANGE_BITS, _STEP_BITS):
-        cuts = broadcast_if_small(space.save(cuts, f"cuts-{done}"))
+        cuts = space.save(cuts, f"cuts-{done}")
         shift = _RANGE_BITS - done - _STEP_BITS
         inside = F.shiftright("place", shift + _STEP_BITS) == F.shiftright("cut", shift + _STEP_BITS)
         bins = (
@@ -198,7 +216,7 @@ def _cut_sources(rows: DataFrame, plan: DataFrame, space: Workspace) -> DataFram
     # What fits best behind the cut, one document at a time; the gap shrinks quickly.
     cuts = cuts.withColumn("extras", F.array().cast("array<long>"))
     for i in range(_EXTRAS):
-        cuts = broadcast_if_small(space.save(cuts, f"extras-{i}"))
+        cuts = space.save(cuts, f"extras-{i}")
         fitting = (
             rows.join(cuts.withColumnRenamed("source", "of"), rows["source"].eqNullSafe(F.col("of")))
             .where((F.col("place") >= F.col("cut")) & (F.col("size") <= F.col("gap")) & (F.col("size") > 0))
@@ -263,7 +281,7 @@ def mix_sources(
         ),
         "positions",
     )
-    known = broadcast_if_small(plan.withColumnRenamed("source", "from"))
+    known = plan.withColumnRenamed("source", "from")
     drawn = measured.join(known, measured["source"].eqNullSafe(known["from"]))
     in_part = (F.col("place") < F.col("cut")) | F.array_contains("extras", F.col("key"))
     times = F.col("copies") + in_part.cast("int")
@@ -303,6 +321,6 @@ def mix_report(
     )
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of")
-    return taken.join(broadcast_if_small(targets), taken["source"].eqNullSafe(targets["of"])).select(
+    return taken.join(targets, taken["source"].eqNullSafe(targets["of"])).select(
         "doc_id", "size", "source_size", "target", "taken"
     )
