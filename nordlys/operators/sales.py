@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nordlys.functions.numeric import exact_sum_decimal
-from nordlys.operators.relational import filter_by_scalar, first_row
+from nordlys.operators.relational import first_row
 from nordlys.sources.sales import MEASURES
 
 DEFAULT_YEARS = (2000, 2009)
@@ -83,18 +83,18 @@ def leader_yearly_report(
 ) -> DataFrame:
     """The leading publisher's yearly EU and global totals.
 
-    One aggregation by (publisher, year) feeds both the choice of the leader and its
-    yearly rows; the leader (one row) is broadcast into a semi-join, so the export is
-    scanned once and the answer never passes through the driver.
+    Every publisher carries its few yearly totals in an array, so the leader's row already
+    holds the answer and the export is scanned once.
     """
     wanted = sorted({measure, "EU_Sales", "Global_Sales"})
     per_year = publisher_year_totals(typed, years, wanted)
     name = total_name(measure)
-    leader = first_row(
-        per_year.groupBy("Publisher").agg(F.sum(name).alias(name)),
-        [F.col(name).desc_nulls_last(), F.col("Publisher").asc()],
+    per_publisher = per_year.groupBy("Publisher").agg(
+        F.sum(name).alias(name),
+        F.sort_array(F.collect_list(F.struct("Year", "EU_Total", "Global_Total"))).alias("years"),
     )
-    return filter_by_scalar(per_year, leader, ["Publisher"]).select(
+    leader = first_row(per_publisher, [F.col(name).desc_nulls_last(), F.col("Publisher").asc()])
+    return leader.select("Publisher", F.inline("years")).select(
         "Publisher",
         "Year",
         _cents("EU_Total").alias("EU_Total"),

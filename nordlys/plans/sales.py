@@ -1,4 +1,7 @@
-"""Sales jobs over the ``game_sales`` export."""
+"""Sales jobs over the ``game_sales`` export.
+
+``tables_dir`` is a folder of tables, or the path of one CSV file with a header row.
+"""
 
 from __future__ import annotations
 

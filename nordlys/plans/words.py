@@ -1,7 +1,13 @@
-"""Word statistics jobs over the ``article_lines`` table."""
+"""Word statistics jobs over the ``article_lines`` table of a folder.
+
+Instead of that folder, every job also takes plain-text folders, as a mapping from
+language tag to path: ``{"en": "/data/en", "fi": "/data/fi"}``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,119 +16,121 @@ from nordlys.operators import words as W
 from nordlys.sources.articles import read_article_lines_from
 from nordlys.sources.tables import job_dir, read_back, write_table
 
+Tables = str | Mapping[str, str]
+
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_article_lines_from(spark, tables_dir, ["lang", "text"])
+def _lines(spark: SparkSession, tables: Tables) -> DataFrame:
+    return read_article_lines_from(spark, tables, ["lang", "text"])
 
 
-def _counts(spark: SparkSession, tables_dir: str, mode: str = LENIENT, language: str | None = None) -> DataFrame:
+def _counts(spark: SparkSession, tables: Tables, mode: str = LENIENT, language: str | None = None) -> DataFrame:
     """Word counts; with ``language``, only that language's lines are read and tokenized."""
     rules = RULES_BY_TAG
     if language is not None:
         rules = {tag: r for tag, r in RULES_BY_TAG.items() if r.language == language}
-    return W.word_counts(_lines(spark, tables_dir), mode, rules)
+    return W.word_counts(_lines(spark, tables), mode, rules)
 
 
-def corpus_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corpus_line_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Lines per language, empty and repeated lines included."""
-    lines = read_article_lines_from(spark, tables_dir, ["lang"])
+    lines = read_article_lines_from(spark, tables, ["lang"])
     return lines.groupBy("lang").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def words_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+def words_lenient(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row per valid word occurrence after deleting characters outside the alphabet."""
-    return W.words(_lines(spark, tables_dir), "lenient")
+    return W.words(_lines(spark, tables), "lenient")
 
 
-def words_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+def words_strict(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row per valid word occurrence, discarding tokens with characters outside the alphabet."""
-    return W.words(_lines(spark, tables_dir), "strict")
+    return W.words(_lines(spark, tables), "strict")
 
 
-def word_counts(spark: SparkSession, tables_dir: str, mode: str = LENIENT) -> DataFrame:
+def word_counts(spark: SparkSession, tables: Tables, mode: str = LENIENT) -> DataFrame:
     """Frequency and length of every valid word per language (lenient or strict cleaning)."""
-    return _counts(spark, tables_dir, mode)
+    return _counts(spark, tables, mode)
 
 
-def word_counts_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_counts_by_mode(spark: SparkSession, tables: Tables) -> DataFrame:
     """Lenient and strict counts of every word side by side."""
-    return W.word_counts_by_mode(_lines(spark, tables_dir))
+    return W.word_counts_by_mode(_lines(spark, tables))
 
 
-def word_totals(spark: SparkSession, tables_dir: str, mode: str = LENIENT) -> DataFrame:
+def word_totals(spark: SparkSession, tables: Tables, mode: str = LENIENT) -> DataFrame:
     """Total and distinct valid words per language."""
-    return W.word_totals(_counts(spark, tables_dir, mode))
+    return W.word_totals(_counts(spark, tables, mode))
 
 
-def word_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_length_distribution(spark: SparkSession, tables: Tables) -> DataFrame:
     """How word lengths are spread in each language (lenient words)."""
-    return W.word_length_distribution(_counts(spark, tables_dir))
+    return W.word_length_distribution(_counts(spark, tables))
 
 
-def word_pairs_top(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def word_pairs_top(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
     """The most frequent pairs of neighbouring words of each language (lenient words)."""
-    return W.top_pairs(W.adjacent_pairs(_lines(spark, tables_dir)), k).select(
+    return W.top_pairs(W.adjacent_pairs(_lines(spark, tables)), k).select(
         "language", "first", "second", "count"
     )
 
 
-def words_top(spark: SparkSession, tables_dir: str, language: str = "English", k: int = 10) -> DataFrame:
+def words_top(spark: SparkSession, tables: Tables, language: str = "English", k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of one language; ties by word."""
-    return W.words_top(_counts(spark, tables_dir, language=language), language, k)
+    return W.words_top(_counts(spark, tables, language=language), language, k)
 
 
 def words_top_of_length(
-    spark: SparkSession, tables_dir: str, language: str = "Finnish", length: int = 5, k: int = 5
+    spark: SparkSession, tables: Tables, language: str = "Finnish", length: int = 5, k: int = 5
 ) -> DataFrame:
     """The ``k`` most frequent words of one language with an exact length."""
-    return W.words_top_of_length(_counts(spark, tables_dir, language=language), language, length, k)
+    return W.words_top_of_length(_counts(spark, tables, language=language), language, length, k)
 
 
-def word_longest_frequent(spark: SparkSession, tables_dir: str, min_count: int = 150) -> DataFrame:
+def word_longest_frequent(spark: SparkSession, tables: Tables, min_count: int = 150) -> DataFrame:
     """The longest word whose count over both languages reaches ``min_count``."""
-    return W.word_longest_frequent(_counts(spark, tables_dir), min_count)
+    return W.word_longest_frequent(_counts(spark, tables), min_count)
 
 
 def word_longest_frequent_prefiltered(
-    spark: SparkSession, tables_dir: str, min_count: int = 150, min_per_language: int = 75
+    spark: SparkSession, tables: Tables, min_count: int = 150, min_per_language: int = 75
 ) -> DataFrame:
     """As word_longest_frequent, but a language's count enters the total only from ``min_per_language``."""
-    return W.word_longest_frequent(_counts(spark, tables_dir), min_count, min_per_language)
+    return W.word_longest_frequent(_counts(spark, tables), min_count, min_per_language)
 
 
-def word_mean_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_mean_length(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean word length per language over all occurrences, rounded half up to 2 places."""
-    return W.word_mean_length(_counts(spark, tables_dir))
+    return W.word_mean_length(_counts(spark, tables))
 
 
 def word_counts_build(
-    spark: SparkSession, tables_dir: str, mode: str = LENIENT, out_dir: str | None = None
+    spark: SparkSession, tables: Tables, mode: str = LENIENT, out_dir: str | None = None
 ) -> DataFrame:
     """Write the word count table by language as a new atomic version and return it."""
     out = out_dir or job_dir(spark, f"word_counts_{mode}")
-    counts = _counts(spark, tables_dir, mode).select(*W.WORD_COUNT_COLUMNS)
+    counts = _counts(spark, tables, mode).select(*W.WORD_COUNT_COLUMNS)
     return read_back(counts, write_table(counts, out, ["language"]))
 
 
-def word_statistics_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def word_statistics_report(spark: SparkSession, tables: Tables, out_dir: str | None = None) -> DataFrame:
     """Word counts built once, then the five word questions as answer rows.
 
     The counts are written as a table below the shared folder and every answer reads that
     table, so the text is tokenized exactly once and a lost executor never re-tokenizes.
     """
-    counts = word_counts_build(spark, tables_dir, LENIENT, out_dir)
+    counts = word_counts_build(spark, tables, LENIENT, out_dir)
     return W.word_statistics(counts)
 
 
-def word_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_distinct_approx(spark: SparkSession, tables: Tables) -> DataFrame:
     """HyperLogLog estimate of the distinct valid words per language."""
-    return W.distinct_words_estimate(W.words(_lines(spark, tables_dir), LENIENT))
+    return W.distinct_words_estimate(W.words(_lines(spark, tables), LENIENT))
 
 
-def words_top_approx(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def words_top_approx(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
     """Up to ``k`` most frequent words of every language, estimated with a mergeable
     frequent-items sketch (for corpora too large to count every word exactly)."""
-    return W.approx_top_words(W.words(_lines(spark, tables_dir), LENIENT), k)
+    return W.approx_top_words(W.words(_lines(spark, tables), LENIENT), k)
 
 
 # ---------------------------------------------------------------------------------------

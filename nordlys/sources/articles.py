@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,11 +27,17 @@ def read_article_lines(spark: SparkSession, path: str, columns: list[str] | None
     return df.select(*(columns or ["lang", "text"]))
 
 
-def read_article_lines_from(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_article_lines(spark, table_path(tables_dir, "article_lines"), columns)
+def read_article_lines_from(
+    spark: SparkSession, tables: str | Mapping[str, str], columns: list[str] | None = None
+) -> DataFrame:
+    """Article lines of a folder of tables, or of one plain-text folder per language tag
+    (these have ``lang`` and ``text`` only)."""
+    if isinstance(tables, Mapping):
+        return read_text_folders(spark, tables).select(*(columns or ["lang", "text"]))
+    return read_article_lines(spark, table_path(tables, "article_lines"), columns)
 
 
-def read_text_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+def read_text_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Read plain-text folders, one per language, as rows of ``lang`` and ``text``.
 
     ``folders`` maps a language tag (``en``) to a path or glob; every line of every file

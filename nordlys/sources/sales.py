@@ -35,15 +35,19 @@ MEASURES = ["NA_Sales", "EU_Sales", "JP_Sales", "Other_Sales", "Global_Sales"]
 def read_sales_export(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read the raw export under its declared schema; no schema inference.
 
-    ``fmt`` may be ``parquet`` or ``csv`` (a header row is expected for CSV).
+    ``fmt`` may be ``parquet`` or ``csv`` (a header row is expected for CSV, and a quote
+    within a quoted field is doubled).
     """
     reader = spark.read.schema(RAW_SALES_SCHEMA)
     if fmt == "csv":
-        return reader.options(header="true", **options).csv(path)
+        return reader.options(**{"header": "true", "escape": '"'} | options).csv(path)
     return reader.options(**options).format(fmt).load(path)
 
 
 def read_sales_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export in a folder of tables, or the CSV file that the path names itself."""
+    if tables_dir.lower().endswith((".csv", ".csv.gz")):
+        return read_sales_export(spark, tables_dir, "csv")
     return read_sales_export(spark, table_path(tables_dir, "game_sales"))
 
 

@@ -83,3 +83,16 @@ def test_csv_export_reads_back_with_declared_schema(spark, tmp_path):
     assert [r["Year"] for r in typed] == [2004, None, 2006]
     assert typed[0]["EU_Sales"] == 0.5 and typed[2]["Publisher"] == "Brio"
     assert unreadable_year_count(raw).first()["unreadable_years"] == 1
+
+
+def test_jobs_run_on_a_csv_export(spark, sf0001, tmp_path):
+    export = P.read_sales_from(spark, sf0001)
+    export.coalesce(1).write.options(header="true", escape='"').csv(str(tmp_path / "export.csv"))
+    path = str(tmp_path / "export.csv")
+    assert_same(P.sales_leader_yearly_report(spark, path), sf0001, P.SALES_LEADER_YEARLY_REPORT_SQL)
+    assert_same(P.sales_region_leaders(spark, path), sf0001, P.SALES_REGION_LEADERS_SQL)
+
+
+def test_leader_report_scans_the_export_once(spark, sf0001):
+    report = S.leader_yearly_report(typed_sales(P.read_sales_from(spark, sf0001)))
+    assert report._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1

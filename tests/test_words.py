@@ -154,11 +154,13 @@ def test_text_folders_feed_the_word_counts(spark, tmp_path):
     (tmp_path / "fi").mkdir()
     (tmp_path / "en" / "part-0.txt").write_text("The cat sat\n\nthe end\n")
     (tmp_path / "fi" / "part-0.txt").write_text("Kissa istui\n")
-    lines = read_text_folders(spark, {"en": str(tmp_path / "en" / "*"), "fi": str(tmp_path / "fi" / "*")})
+    folders = {"en": str(tmp_path / "en" / "*"), "fi": str(tmp_path / "fi" / "*")}
+    lines = read_text_folders(spark, folders)
     assert sorted((r["lang"], r["text"]) for r in lines.collect()) == [
         ("en", ""), ("en", "The cat sat"), ("en", "the end"), ("fi", "Kissa istui"),
     ]
-    counts = {(r["language"], r["word"]): r["count"] for r in W.word_counts(lines).collect()}
+    assert rows(P.corpus_line_counts(spark, folders)) == [("en", 3), ("fi", 1)]
+    counts = {(r["language"], r["word"]): r["count"] for r in P.word_counts(spark, folders).collect()}
     assert counts == {
         ("English", "the"): 2, ("English", "cat"): 1, ("English", "sat"): 1, ("English", "end"): 1,
         ("Finnish", "kissa"): 1, ("Finnish", "istui"): 1,
