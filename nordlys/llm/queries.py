@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nordlys.llm.fingerprints import fingerprint_documents
+from nordlys.llm.lexical_search import search
 from nordlys.llm.line_dedup import delete_repeated_lines
 from nordlys.llm.mixing import count_words, mix_report
 from nordlys.llm.packing import pack_documents
 from nordlys.llm.quality import quality_report
 from nordlys.llm.shingle_join import similar_documents
+from nordlys.llm.token_counts import count_tokens
 from nordlys.llm.token_files import read_token_files, write_token_files
 from nordlys.llm.tokenizing import tokenizer_file
 from nordlys.llm.toxicity import toxicity_report
@@ -87,3 +89,13 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle set size and group of every document, linked at 85 % common 4-word shingles."""
     return similar_documents(_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it passes 512 tokens."""
+    return count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=512)
