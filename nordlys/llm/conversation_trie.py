@@ -8,7 +8,9 @@ listed for each conversation, and counts of a subtree are complete when its top
 
 Texts do not travel: a turn is a 16-byte digest of role and text and a number of words. The
 digests of one conversation meet in one task. Counts are added up before they are shuffled, so
-an opening that most conversations share is no hot spot.
+an opening that most conversations share is no hot spot. A few conversations can be far longer
+than all others; their ends are peeled inside tasks, each with those of one opening, instead of
+in a job for every turn.
 """
 
 from __future__ import annotations
@@ -25,7 +27,11 @@ from nordlys.llm.mixing import count_words
 from nordlys.sources.tables import fresh_dir, write_table
 
 _TURN_BYTES = 16
+_COUNTS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 _LEVEL = "path binary, words array<long>, conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long"
+_NODE = f"{_LEVEL}, depth long, node string, up string"
+# At most this many conversations are peeled inside tasks.
+_FEW_LONG = 1_000
 # Fewer than this many parents can have more than this share of all children.
 _MANY_CHILDREN = 10_000
 _TEXT_BYTES = 1 << 20
@@ -64,33 +70,68 @@ def _peel(nodes: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _merge(rows: DataFrame) -> DataFrame:
+def _merge(rows: DataFrame, depth: int) -> DataFrame:
     """One node for all rows of the same path, with the sums of its subtree."""
-    sums = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]
     last = F.coalesce(F.try_element_at("words", F.lit(-1)), F.lit(0))
+    up = F.sha2(F.substring("path", 1, (depth - 1) * _TURN_BYTES), 256) if depth else F.lit(None).cast("string")
     return (
         rows.groupBy("path", "words")
-        .agg(F.min("conv_id").alias("conv_id"), *sums)
+        .agg(F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in _COUNTS])
         .withColumn("n_leaves", F.greatest("n_leaves", F.lit(1)))
         .withColumn("saved_tokens", F.col("saved_tokens") + (F.col("n_convs") - 1) * last)
+        .withColumns({"depth": F.lit(depth).cast("long"), "node": F.sha2("path", 256), "up": up})
     )
 
 
+def _peel_long(paths: DataFrame, above: int) -> DataFrame:
+    """All nodes deeper than ``above``, peeled in one task for each opening of that length.
+    Only the nodes right below ``above`` keep their path, to be peeled on."""
+
+    def peel(table: pa.Table) -> pa.Table:
+        by_depth: dict[int, list] = {}
+        for path, words, conv_id in zip(*(table[c].to_pylist() for c in ("path", "words", "conv_id"))):
+            by_depth.setdefault(len(words), []).append((path, words, (conv_id, 1, 0, 0, 0)))
+        found: dict[str, list] = {c: [] for c in _SCHEMA.names}
+        nodes: dict[bytes, tuple[list, list]] = {}
+        for d in range(max(by_depth), above, -1):
+            size = d * _TURN_BYTES
+            rows = [(path[:size], words, (n[0], n[1], 1, n[3], n[4])) for path, (words, n) in nodes.items()]
+            nodes = {}
+            for path, words, new in rows + by_depth.get(d, []):
+                old = nodes.setdefault(path, (words, [new[0], 0, 0, 0, 0]))[1]
+                old[:] = [min(old[0], new[0]), *(a + b for a, b in zip(old[1:], new[1:]))]
+            for path, (words, n) in nodes.items():
+                n[3] = max(n[3], 1)
+                n[4] += (n[1] - 1) * words[d - 1]
+                kept = (path, words[:d]) if d == above + 1 else (None, None)
+                keys = (hashlib.sha256(path).hexdigest(), hashlib.sha256(path[: size - _TURN_BYTES]).hexdigest())
+                for column, value in zip(found.values(), (*kept, *n, d, *keys)):
+                    column.append(value)
+        return pa.table(found, _SCHEMA)
+
+    opening = F.substring("path", 1, above * _TURN_BYTES).alias("opening")
+    return paths.where(F.col("depth") > above).select("path", "words", "conv_id", opening).groupBy("opening").applyInArrow(peel, _NODE)
+
+
+_LONG = pa.int64()
+_SCHEMA = pa.schema(
+    [("path", pa.binary()), ("words", pa.list_(_LONG)), ("conv_id", _LONG), *((c, _LONG) for c in _COUNTS), ("depth", _LONG)]
+    + [("node", pa.string()), ("up", pa.string())]
+)
+
+
 def _with_parents(nodes: DataFrame) -> DataFrame:
     """The smallest member of every node's parent. Parents with very many children are few
     and reach all tasks, so their children need not meet in one."""
     many = max(_MANY_CHILDREN, nodes.count() // _MANY_CHILDREN)
-    parents = nodes.where("n_children > 0").select(
-        F.col("path").alias("up"), F.col("depth").alias("above"), F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("siblings")
-    )
-    own = F.substring("path", 1, (F.col("depth") - 1) * _TURN_BYTES)
-    below = nodes.where("depth > 0").withColumn("own", own)
-    same = (F.col("own") == F.col("up")) & (F.col("depth") == F.col("above") + 1)
-    crowded = F.broadcast(parents.where(F.col("siblings") > many))
-    others = below.join(crowded, same, "left_anti").join(parents.where(F.col("siblings") <= many), same)
-    root = nodes.where("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("long"))
-    columns = [*nodes.columns, "parent_conv_id"]
-    return below.join(crowded, same).select(*columns).unionByName(others.select(*columns)).unionByName(root.select(*columns))
+    parents = nodes.where("n_children > 0").select(F.col("node").alias("up"), F.col("conv_id").alias("parent_conv_id"), "n_children")
+    crowded, others = (parents.where(c).drop("n_children") for c in (F.col("n_children") > many, F.col("n_children") <= many))
+    columns = ["node", "conv_id", "depth", "parent_conv_id", *_COUNTS]
+    below = nodes.select("node", "up", "conv_id", "depth", *_COUNTS)
+    in_crowd = below.join(F.broadcast(crowded), "up")
+    # The root has no parent and stays in this part.
+    rest = below.join(F.broadcast(crowded), "up", "left_anti").join(others, "up", "left")
+    return in_crowd.select(*columns).unionByName(rest.select(*columns))
 
 
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Trie:
@@ -112,21 +153,24 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     paths = _paths(turns, conversations)
     written = write_table(paths, f"{folder}/conversations", ["depth"])
     paths = spark.read.schema(paths.schema).parquet(written)
-    depth = paths.agg(F.max("depth")).first()[0]
-    level = spark.createDataFrame([], _LEVEL)
-    for d in range(-1 if depth is None else depth, -1, -1):
+    endings = paths.select("conv_id", F.sha2("path", 256).alias("node"))
+    lengths = {r.depth: r["count"] for r in paths.groupBy("depth").count().collect()}
+    if not lengths:
+        return Trie(_with_parents(spark.createDataFrame([], _NODE)), endings)
+    deepest = max(lengths)
+    while deepest and sum(n for d, n in lengths.items() if d >= deepest) <= _FEW_LONG:
+        deepest -= 1
+
+    def save(nodes: DataFrame, level: str) -> DataFrame:
+        nodes.write.parquet(f"{folder}/nodes/level={level}")
+        return spark.read.schema(_NODE).parquet(f"{folder}/nodes/level={level}")
+
+    level = save(_peel_long(paths, deepest), "longer").where(F.col("depth") == deepest + 1)
+    for d in range(deepest, -1, -1):
         one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-        counts = [one.alias("n_convs"), *(none.alias(c) for c in ("n_children", "n_leaves", "saved_tokens"))]
-        ended = paths.where(F.col("depth") == d).select("path", "words", "conv_id", *counts)
-        _merge(ended.unionByName(_peel(level, d))).write.parquet(f"{folder}/nodes/depth={d}")
-        level = spark.read.schema(_LEVEL).parquet(f"{folder}/nodes/depth={d}")
-    if depth is None:
-        nodes = level.withColumn("depth", F.lit(0))
-    else:
-        nodes = spark.read.schema(f"{_LEVEL}, depth int").parquet(f"{folder}/nodes")
-    node = F.sha2("path", 256).alias("node")
-    columns = ["conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
-    return Trie(_with_parents(nodes).select(node, *columns), paths.select("conv_id", node))
+        ended = paths.where(F.col("depth") == d).select("path", "words", "conv_id", one.alias("n_convs"), *(none.alias(c) for c in _COUNTS[1:]))
+        level = save(_merge(ended.unionByName(_peel(level, d)), d), str(d))
+    return Trie(_with_parents(spark.read.schema(_NODE).parquet(f"{folder}/nodes").select(*level.columns)), endings)
 
 
 def endings_digest(endings: DataFrame) -> DataFrame:

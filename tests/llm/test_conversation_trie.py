@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from nordlys.llm.conversation_trie import conversation_trie, endings_digest
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -37,7 +39,9 @@ def _found(turns, conversations=None) -> list[tuple]:
     return sorted(((*r[:-1], digests.get(r.node, nothing)) for r in trie.nodes.select(*columns).collect()), key=repr)
 
 
-def test_trie_equals_plain_python(spark, monkeypatch):
+@pytest.mark.parametrize("few", [0, 60, 1_000])
+def test_trie_equals_plain_python(spark, monkeypatch, few):
+    monkeypatch.setattr("nordlys.llm.conversation_trie._FEW_LONG", few)
     monkeypatch.setattr("nordlys.llm.conversation_trie._MANY_CHILDREN", 5)
     monkeypatch.setattr("nordlys.llm.conversation_trie._TEXT_BYTES", 60)
     draw = random.Random(5)
