@@ -46,3 +46,15 @@ def grid_cell(lat, lon, lat_cells_per_degree: int = 4, lon_cells_per_degree: int
     row = F.floor(_c(lat) * lat_cells_per_degree)
     col = F.floor(_c(lon) * lon_cells_per_degree)
     return (row * F.lit(1000) + col).cast("bigint")
+
+
+def space_km(lat, lon, radius_km: float = EARTH_RADIUS_KM) -> list[Column]:
+    """x, y and z of a position on the globe, in kilometres from its centre.
+
+    Straight lines through the globe are never longer than :func:`distance_km` (for
+    positions less than 130 degrees apart), so a cube holds all positions within half its
+    side of its centre, at every latitude.
+    """
+    phi, lam = F.radians(_c(lat)), F.radians(_c(lon))
+    r = F.lit(float(radius_km))
+    return [r * F.cos(phi) * F.cos(lam), r * F.cos(phi) * F.sin(lam), r * F.sin(phi)]

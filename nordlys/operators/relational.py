@@ -90,6 +90,26 @@ def filter_by_scalar(df: DataFrame, one_row: DataFrame, on: Sequence[str]) -> Da
     return df.join(F.broadcast(one_row.select(*on).limit(1)), list(on), "left_semi")
 
 
+# Rows of one key from which a lookup stops gathering them in one task.
+FREQUENT_ROWS = 100_000
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, frequent_rows: int = FREQUENT_ROWS) -> DataFrame:
+    """``rows`` with the columns of ``lookup``, which has one row for each value of ``on``.
+
+    Values that very many rows share are joined where the rows are: their lookup rows go to
+    all tasks. These are the thousand most frequent values with more than ``frequent_rows``
+    rows; any other value has less than a thousandth of all rows. ``rows`` is read more than
+    once, so give a written table. Rows without a match are left out.
+    """
+    counts = rows.groupBy(on).count().where(F.col("count") > frequent_rows)
+    frequent = [r[0] for r in counts.orderBy(F.desc("count")).limit(1000).select(on).collect() if r[0] is not None]
+    if not frequent:
+        return rows.join(lookup, on)
+    often = F.col(on).isin(frequent)
+    return rows.where(often).join(F.broadcast(lookup.where(often)), on).unionByName(rows.where(~often).join(lookup, on))
+
+
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Concatenate tables by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), dfs)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nordlys.functions.geo import grid_cell
 from nordlys.operators import clustering as C
+from nordlys.operators.settlements import settlements
 from nordlys.sources.buildings import BUILDING_COLUMNS, LAT, LON, read_buildings_from, split_usable_buildings
 from nordlys.sources.tables import job_dir, write_table
 
@@ -115,6 +116,12 @@ def building_drilldown_report(
     return C.cluster_share(result.kept, postal_code).withColumn("rounds", F.lit(len(result.trace)).cast("int"))
 
 
+def building_settlements(spark: SparkSession, tables_dir: str, max_gap_km: float = 0.2) -> DataFrame:
+    """Every usable building's settlement: all that chains of buildings at most
+    ``max_gap_km`` apart link, named after its smallest building_id."""
+    return settlements(_usable(spark, tables_dir), max_gap_km)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over a view named ``buildings``.
 
