@@ -153,7 +153,7 @@ def standings(points: DataFrame) -> DataFrame:
 
 def season_records(team_games_df: DataFrame, regulation: int = REGULATION_SECONDS) -> DataFrame:
     """Games, wins, losses, goals and points per season, team and game type; only
-    regular-season games give points."""
+    regular-season games give points, and only there a drawn game counts as a loss."""
     sums = ["goalsScored", "goalsConceded", "points"]
     regular = F.col("isPlayOffGame") == 0
     return (
@@ -162,7 +162,7 @@ def season_records(team_games_df: DataFrame, regulation: int = REGULATION_SECOND
         .agg(
             F.count("*").alias("games"),
             F.sum("win").cast("bigint").alias("wins"),
-            F.sum("loss").cast("bigint").alias("losses"),
+            F.count_if((F.col("loss") == 1) & (regular | (F.col("goalsScored") != F.col("goalsConceded")))).alias("losses"),
             *[F.sum(c).cast("bigint").alias(c) for c in sums],
         )
         .withColumn("points", F.when(regular, F.col("points")))
