@@ -9,7 +9,7 @@ as "the" never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,9 +40,12 @@ def _by_tag(rules_by_tag: Mapping[str, LanguageRules], build) -> Column:
 
 
 def words(
-    lines: DataFrame, mode: str = LENIENT, rules_by_tag: Mapping[str, LanguageRules] = RULES_BY_TAG
+    lines: DataFrame,
+    mode: str = LENIENT,
+    rules_by_tag: Mapping[str, LanguageRules] = RULES_BY_TAG,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per valid word occurrence: word and language.
+    """One row per valid word occurrence: word, language and the columns of ``keep``.
 
     ``lenient`` deletes characters outside the language's alphabet and the hyphen;
     ``strict`` discards a token holding any such character. Each line is cleaned once
@@ -51,11 +54,11 @@ def words(
     """
     cleaned = _by_tag(rules_by_tag, lambda r: clean_line(F.col("text"), r, mode))
     tok = lines.where(F.col("lang").isin(*rules_by_tag)).select(
-        "lang", F.explode(split_tokens(cleaned)).alias("word")
+        "lang", *keep, F.explode(split_tokens(cleaned)).alias("word")
     )
     valid = _by_tag(rules_by_tag, lambda r: is_valid_word(F.col("word"), r))
     language = _by_tag(rules_by_tag, lambda r: F.lit(r.language))
-    return tok.where(valid).select("word", language.alias("language"))
+    return tok.where(valid).select("word", language.alias("language"), *keep)
 
 
 def adjacent_pairs(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nordlys.functions.geo import grid_cell
 from nordlys.operators import clustering as C
+from nordlys.operators.neighbours import nearest_buildings, unlikely_postal_codes
 from nordlys.operators.settlements import settlements
 from nordlys.sources.buildings import BUILDING_COLUMNS, LAT, LON, read_buildings_from, split_usable_buildings
 from nordlys.sources.tables import job_dir, write_table
@@ -122,6 +123,18 @@ def building_settlements(spark: SparkSession, tables_dir: str, max_gap_km: float
     return settlements(_usable(spark, tables_dir), max_gap_km)
 
 
+def building_neighbours(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other buildings of every usable building, with their distance."""
+    buildings = _usable(spark, tables_dir)
+    return nearest_buildings(buildings, buildings, k)
+
+
+def postal_code_check(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Usable buildings whose postal code is missing or unlike those of the ``k`` nearest
+    buildings that have one, with the code that most of these have."""
+    return unlikely_postal_codes(_usable(spark, tables_dir), k)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over a view named ``buildings``.
 

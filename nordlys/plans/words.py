@@ -6,15 +6,16 @@ language tag to path: ``{"en": "/data/en", "fi": "/data/fi"}``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nordlys.functions.text import LENIENT, RULES_BY_TAG
+from nordlys.operators import word_index as I
 from nordlys.operators import words as W
 from nordlys.sources.articles import read_article_lines_from
-from nordlys.sources.tables import job_dir, read_back, write_table
+from nordlys.sources.tables import fresh_dir, job_dir, read_back, write_table
 
 Tables = str | Mapping[str, str]
 
@@ -133,6 +134,34 @@ def words_top_approx(spark: SparkSession, tables: Tables, k: int = 10) -> DataFr
     return W.approx_top_words(W.words(_lines(spark, tables), LENIENT), k)
 
 
+def word_index_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write an index of the articles by language as a new atomic version and return it: for
+    every word, the files and lines in which it occurs."""
+    index = I.word_index(read_article_lines_from(spark, tables_dir, I.LINE_COLUMNS))
+    return read_back(index, write_table(index, out_dir or job_dir(spark, "word_index"), ["language"]))
+
+
+DEFAULT_SEARCHES = (
+    ("English", "official website"),
+    ("English", "further reading about new pages"),
+    ("Finnish", "kirjallisuutta ja lähteet"),
+)
+
+
+def article_search(
+    spark: SparkSession, tables_dir: str, searches: Sequence[tuple[str, str]] = DEFAULT_SEARCHES, k: int = 10
+) -> DataFrame:
+    """The ``k`` article files that fit each search text of a language best."""
+    return I.search_files(read_article_lines_from(spark, tables_dir, ["lang", "file_name", "text"]), searches, k)
+
+
+def word_corrections(spark: SparkSession, tables: Tables, min_length: int = 5, ratio: int = 100) -> DataFrame:
+    """Words that are one character off a word at least ``ratio`` times as frequent, with that word."""
+    counts = _counts(spark, tables).select("language", "word", "count")
+    counts = read_back(counts, write_table(counts, fresh_dir(spark, "word_corrections")))
+    return I.corrections(counts, min_length, ratio)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over a view named ``article_lines``.
 
@@ -140,19 +169,19 @@ _EN_CLASS = "a-zA-Z\\-"
 _FI_CLASS = "a-zA-ZåäöÅÄÖ\\-"
 
 
-def _words_sql(strict: bool) -> str:
+def _words_sql(strict: bool, keep: str = "") -> str:
     def clean(cls: str) -> str:
         if strict:
             return f"lower(CASE WHEN regexp_matches(token, '[^{cls}]') THEN '' ELSE token END)"
         return f"lower(regexp_replace(token, '[^{cls}]', '', 'g'))"
 
     return f"""
-WITH tok AS (SELECT lang, unnest(string_split(text, ' ')) AS token FROM article_lines),
+WITH tok AS (SELECT lang, {keep} unnest(string_split(text, ' ')) AS token FROM article_lines),
 w AS (
-  SELECT 'English' AS language, {clean(_EN_CLASS)} AS word FROM tok WHERE lang = 'en'
+  SELECT {keep} 'English' AS language, {clean(_EN_CLASS)} AS word FROM tok WHERE lang = 'en'
   UNION ALL
-  SELECT 'Finnish' AS language, {clean(_FI_CLASS)} AS word FROM tok WHERE lang = 'fi')
-SELECT word, language FROM w
+  SELECT {keep} 'Finnish' AS language, {clean(_FI_CLASS)} AS word FROM tok WHERE lang = 'fi')
+SELECT {keep} word, language FROM w
 WHERE length(word) > 0 AND NOT starts_with(word, '-') AND NOT ends_with(word, '-')
   AND strpos(word, '--') = 0
   AND (language = 'English' OR strpos(word, 'wiki') = 0)
@@ -263,3 +292,27 @@ WHERE n <= 10
 
 
 WORD_PAIRS_TOP_SQL = _pairs_sql()
+
+WORD_INDEX_SQL = f"""
+SELECT language, word, file_name, count(*) AS occurrences, list_sort(list_distinct(list(line_no))) AS lines
+FROM ({_words_sql(strict=False, keep="file_name, line_no,")}) GROUP BY ALL
+"""
+
+ARTICLE_SEARCH_SQL = f"""
+WITH w AS ({_words_sql(strict=False, keep="file_name,")}),
+q(search, language, word) AS (VALUES
+  (1, 'English', 'official'), (1, 'English', 'website'),
+  (2, 'English', 'further'), (2, 'English', 'reading'), (2, 'English', 'about'), (2, 'English', 'new'), (2, 'English', 'pages'),
+  (3, 'Finnish', 'kirjallisuutta'), (3, 'Finnish', 'ja'), (3, 'Finnish', 'lähteet')),
+l AS (SELECT language, file_name, count(*) AS l FROM w GROUP BY ALL),
+a AS (SELECT language, count(*) AS files, avg(l) AS mean FROM l GROUP BY ALL),
+f AS (SELECT language, file_name, word, count(*) AS f FROM w GROUP BY ALL),
+n AS (SELECT language, word, count(*) AS n FROM f GROUP BY ALL),
+s AS (
+  SELECT search, language, file_name,
+    round(sum(ln(1 + (files - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / mean)), 6) AS score
+  FROM q JOIN f USING (language, word) JOIN n USING (language, word) JOIN l USING (language, file_name) JOIN a USING (language)
+  GROUP BY ALL)
+SELECT search, (row_number() OVER (PARTITION BY search ORDER BY score DESC, file_name))::INT AS position, language, file_name, score
+FROM s QUALIFY position <= 10
+"""

@@ -41,10 +41,10 @@ def read_text_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
     """Read plain-text folders, one per language, as rows of ``lang`` and ``text``.
 
     ``folders`` maps a language tag (``en``) to a path or glob; every line of every file
-    becomes one row, empty lines included.
+    becomes one row, empty lines included. Only a newline ends a line.
     """
     parts = [
-        spark.read.text(path).select(F.lit(lang).alias("lang"), F.col("value").alias("text"))
+        spark.read.text(path, lineSep="\n").select(F.lit(lang).alias("lang"), F.col("value").alias("text"))
         for lang, path in folders.items()
     ]
     out = parts[0]
