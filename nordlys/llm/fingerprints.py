@@ -18,6 +18,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nordlys.llm.neighbours import with_lookahead
 
@@ -140,7 +141,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
             changed = sketch(edited)
             yield pd.DataFrame(
                 {
-                    "doc_id": pd.array([None if pd.isna(ids[i]) else int(ids[i]) for i in own], "Int64"),
+                    "doc_id": [ids[i] for i in own],
                     "n_chars": [len(texts[i]) for i in own],
                     "edited_sha256": [hashlib.sha256(t.encode("utf-8", "replace")).hexdigest() for t in edited],
                     "fingerprint": as_text(prints[own]),
@@ -150,8 +151,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                 }
             )
 
-    return with_lookahead(docs).mapInPandas(
+    # Ids travel as text, since pandas turns whole numbers next to a null into doubles.
+    named = with_lookahead(docs).withColumn("doc_id", F.col("doc_id").cast("string"))
+    compared = named.mapInPandas(
         compare,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double",
     )
+    return compared.withColumn("doc_id", F.col("doc_id").cast("long"))

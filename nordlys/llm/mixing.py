@@ -260,7 +260,7 @@ def mix_sources(
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = (
         source_targets(sizes, weights, share, most)
-        .withColumn("copies", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(1)).cast("int"))
+        .withColumn("copies", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(1)).cast("int"))
         .withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words)).cast("long"))
     )
     plan = _cut_sources(rows, plan, space)
@@ -310,14 +310,16 @@ def mix_report(
     sized: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5, most: float = 2.0
 ) -> DataFrame:
     """doc_id, size, source_size, target and taken (the words that the mix takes, repeats
-    counted) for every row of doc_id, source and size; equal rows are reported as one."""
+    counted) for every row of doc_id, source and size; equal rows take the same each."""
     sized = Workspace(sized.sparkSession, "mix-report").save(sized.select("doc_id", "source", "size"), "sizes")
     mixed = mix_sources(sized, F.col("size"), weights, share, most)
     taken = (
-        sized.withColumn("taken", F.lit(0).cast("long"))
-        .unionByName(mixed.select("doc_id", "source", "size", F.col("size").alias("taken")))
+        sized.withColumns({"taken": F.lit(0).cast("long"), "row": F.lit(1)})
+        .unionByName(mixed.select("doc_id", "source", "size", F.col("size").alias("taken"), F.lit(0).alias("row")))
         .groupBy("doc_id", "source", "size")
-        .agg(F.sum("taken").alias("taken"))
+        .agg(F.sum("taken").alias("taken"), F.sum("row").cast("int").alias("rows"))
+        .withColumn("taken", F.floor(F.col("taken") / F.col("rows")))
+        .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     )
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of")

@@ -3,11 +3,13 @@
 Only the histogram of piece lengths decides the packing, so the plan is small however
 many documents there are:
 
-1. Lengths are grouped into 64 classes, and every pattern of two to four classes that
+1. Lengths are grouped into 64 classes, and every pattern of two to five classes that
    fills a sequence exactly is listed.
 2. Non-negative least squares finds how often to repeat each pattern so that together
-   they use up the histogram; the repeats are rounded down.
-3. What is left, or would leave too large a gap, is packed by best fit, longest first.
+   they use up the histogram; the running total of the repeats is rounded.
+3. A sequence takes real lengths of its pattern's classes and ends with the length that
+   fills it up best, so that patterns leave hardly a gap.
+4. What is left is packed by best fit, longest first.
 
 Spark numbers the pieces of each length and looks up the sequence of each number.
 """
@@ -19,7 +21,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,23 +40,24 @@ def cut_pieces(docs: DataFrame, tokenizer: str, room: int = 4096, end_id: int =
     """
     end = end_id.to_bytes(4, "little")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = cached_tokenizer(tokenizer).ids
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end
+            for row, text in enumerate(batch["text"]):
+                ids = encode(text.as_py()) + end
                 for piece, i in enumerate(range(0, len(ids), 4 * room)):
                     part = ids[i : i + 4 * room]
-                    rows.append((doc_id, piece, i // 4, len(part) // 4, zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+                    rows.append((row, piece, i // 4, len(part) // 4, zlib.crc32(part)))
+            of, piece, *others = np.array(rows, np.int64).reshape(-1, 5).T
+            columns = [batch["doc_id"].take(pa.array(of)), pa.array(piece, pa.int32()), *map(pa.array, others)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(cut, schema)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, schema)
 
 
-def class_patterns(classes: int = CLASSES, most: int = 4) -> list[tuple[int, ...]]:
+def class_patterns(classes: int = CLASSES, most: int = 5) -> list[tuple[int, ...]]:
     """Every falling pattern of 2 to ``most`` classes whose sum is ``classes``."""
 
     def split(rest: int, largest: int, parts: int) -> Iterator[tuple[int, ...]]:
@@ -91,49 +94,82 @@ def fit_repeats(patterns: list[tuple[int, ...]], histogram: np.ndarray, rounds:
     return x * size
 
 
-class _Lengths:
+class Lengths:
     """How many pieces of each length are still to be packed."""
 
     def __init__(self, counts: dict[int, int]):
         self.left = dict(counts)
+        self._present = sum(1 << length for length, n in counts.items() if n)
 
-    def take(self, lengths: list[int], wanted: int) -> list[tuple[int, int]]:
+    def take(self, length: int, n: int) -> None:
+        """Takes ``n`` pieces of a length, or gives them back if negative."""
+        self.left[length] -= n
+        if self.left[length]:
+            self._present |= 1 << length
+        else:
+            self._present &= ~(1 << length)
+
+    def take_each(self, lengths: list[int], wanted: int) -> list[tuple[int, int]]:
         """``wanted`` pieces of the given lengths, as (length, count), in the order given."""
         taken = []
         for length in lengths:
-            if n := min(wanted, self.left.get(length, 0)):
-                self.left[length] -= n
+            if n := min(wanted, self.left[length]):
+                self.take(length, n)
                 wanted -= n
                 taken.append((length, n))
         return taken
 
-    def give_back(self, pattern: tuple[int, ...], n: int) -> None:
-        for length in pattern:
-            self.left[length] += n
+    def longest(self, most: int) -> int:
+        """The longest length present up to ``most``; 0 if there is none."""
+        return max(0, (self._present & ((2 << most) - 1)).bit_length() - 1)
 
 
-def plan_packing(counts: dict[int, int], room: int, most_waste: int = 2) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of piece lengths, each at most ``room`` in sum, and how many sequences use each.
-
-    Classes are coarser than lengths, so a pattern can leave a gap; sequences with a gap
-    over ``most_waste`` are taken apart and packed by best fit.
-    """
-    lengths = _Lengths(counts)
+def _fit_once(lengths: Lengths, room: int, most_waste: int) -> list[tuple[tuple[int, ...], int]]:
+    """Packs what one fit of the patterns can place with gaps up to ``most_waste``."""
     by_class: dict[int, list[int]] = {}
-    for length in sorted(counts, reverse=True):
+    for length in sorted(lengths.left, reverse=True):
         by_class.setdefault(-(-length * CLASSES // room), []).append(length)
-    histogram = np.array([sum(counts[x] for x in by_class.get(c, ())) for c in range(CLASSES + 1)], float)
+    histogram = np.array([sum(lengths.left[x] for x in by_class.get(c, ())) for c in range(CLASSES + 1)], float)
+    full = int(histogram[CLASSES])
     histogram[CLASSES] = 0  # these fill a sequence on their own
+    packed = [((length,), n) for length, n in lengths.take_each(by_class.get(CLASSES, []), full)]
+    if not histogram.any():
+        return packed
     patterns = class_patterns()
+    repeats = np.diff(np.rint(np.cumsum(fit_repeats(patterns, histogram))), prepend=0).astype(int).tolist()
+    for pattern, n in zip(patterns, repeats):
+        # The largest class goes last: its lengths are the ones to choose from.
+        *others, _ = reversed(pattern)
+        for c in set(others):
+            n = min(n, sum(lengths.left[x] for x in by_class.get(c, ())) // others.count(c))
+        for group, uses in _side_by_side([lengths.take_each(by_class[c], n) for c in others]) if n > 0 else ():
+            space = room - sum(group)
+            while uses and space - (last := lengths.longest(space)) <= most_waste:
+                used = min(uses, lengths.left[last]) if last else uses
+                if last:
+                    lengths.take(last, used)
+                packed.append(((*group, last) if last else group, used))
+                uses -= used
+            for length in group if uses else ():
+                lengths.take(length, -uses)
+    return packed
+
+
+def fill_patterns(lengths: Lengths, room: int, most_waste: int) -> list[tuple[tuple[int, ...], int]]:
+    """Packs all that fitted patterns can place. What one fit leaves has another shape, so it
+    is fitted again while that places a tenth of it."""
     packed: list[tuple[tuple[int, ...], int]] = []
-    for pattern, repeats in zip(patterns, np.floor(fit_repeats(patterns, histogram)) if histogram.any() else ()):
-        need = {c: pattern.count(c) for c in pattern}
-        n = int(min(repeats, *(sum(lengths.left[x] for x in by_class.get(c, ())) // k for c, k in need.items())))
-        for group, uses in _side_by_side([lengths.take(by_class[c], n) for c in pattern]) if n > 0 else ():
-            if room - sum(group) <= most_waste:
-                packed.append((group, uses))
-            else:
-                lengths.give_back(group, uses)
+    before, now = 0, sum(lengths.left.values())
+    while now and (not before or now <= 0.9 * before):
+        packed += _fit_once(lengths, room, most_waste)
+        before, now = now, sum(lengths.left.values())
+    return packed
+
+
+def plan_packing(counts: dict[int, int], room: int, most_waste: int = 2) -> list[tuple[tuple[int, ...], int]]:
+    """Patterns of piece lengths, each at most ``room`` in sum, and how many sequences use each."""
+    lengths = Lengths(counts)
+    packed = fill_patterns(lengths, room, most_waste)
     return _best_fit(lengths.left, packed, room)
 
 
@@ -229,17 +265,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, room: int = 4096, end_id: in
         counts[run.length] = counts.get(run.length, 0) + run.n
     places = _places(plan_packing(counts, room))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for length, row in zip(batch["length"].tolist(), batch["row"].tolist()):
+            for length, row in zip(batch["length"].to_pylist(), batch["row"].to_pylist()):
                 firsts, sequences, offsets = places[length]
                 number = row + shift[length, row >> 33]
                 i = bisect_right(firsts, number) - 1
                 found.append((sequences[i] + number - firsts[i], offsets[i]))
-            out = batch.drop(columns="row")
-            out[["sequence_id", "offset"]] = np.array(found, np.int64).reshape(-1, 2)
-            yield out
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            columns = [batch[c] for c in names] + [pa.array(c) for c in np.array(found, np.int64).reshape(-1, 2).T]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "sequence_id", "offset"])
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return rows.mapInPandas(place, schema)
+    return rows.mapInArrow(place, schema)

@@ -85,11 +85,12 @@ def _sketches(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
                     prefix = np.concatenate([s[~late], s[late]])[:length]
                 digest = hashlib.blake2b(s.tobytes(), digest_size=16).digest()
                 rows.append((doc_id, len(s), digest, _bitmap(s), _fine_bitmap(s), prefix.view(np.int64)))
-            out = pd.DataFrame(rows, columns=["doc_id", "n", "digest", "bitmap", "fine", "prefix"])
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "bitmap", "fine", "prefix"])
 
-    schema = "doc_id long, n int, digest binary, bitmap binary, fine binary, prefix array<long>"
-    return docs.mapInPandas(sketch, schema)
+    # Ids travel as text, since pandas turns whole numbers next to a null into doubles.
+    schema = "doc_id string, n int, digest binary, bitmap binary, fine binary, prefix array<long>"
+    named = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    return named.mapInPandas(sketch, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _tiles(sketches: DataFrame, percent: int) -> DataFrame:

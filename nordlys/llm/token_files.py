@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,12 @@ SEGMENT_SCHEMA = (
     "part int, first_id long, n_ids long, doc_ids array<long>, lengths array<long>, "
     f"table_ids binary, table_frequencies binary, blocks {_BLOCK_TYPE}"
 )
+_LONG = pa.int64()
+_BLOCK = [("count", _LONG), *((c, pa.binary()) for c in ("words", "states", "offsets")), ("crc32", _LONG)]
+_SEGMENT = pa.schema(
+    [("part", pa.int32()), ("first_id", _LONG), ("n_ids", _LONG), ("doc_ids", pa.list_(_LONG)), ("lengths", pa.list_(_LONG))]
+    + [("table_ids", pa.binary()), ("table_frequencies", pa.binary()), ("blocks", pa.list_(pa.struct(_BLOCK)))]
+)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
@@ -39,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
     end = end_id.to_bytes(4, "little")
 
-    def segment(part: int, first: int, docs_in: list, encoded: list[bytes]) -> pd.DataFrame:
+    def segment(part: int, first: int, docs_in: list, encoded: list[bytes]) -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(encoded), "<u4")
         table = make_table(ids)
         blocks = [encode(ids[i : i + BLOCK_IDS], table)._asdict() for i in range(0, len(ids), BLOCK_IDS)]
@@ -53,15 +59,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             "table_frequencies": table.frequencies.astype("<u4").tobytes(),
             "blocks": blocks,
         }
-        return pd.DataFrame([row])
+        return pa.RecordBatch.from_pylist([row], _SEGMENT)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = cached_tokenizer(tokenizer).ids
         part, first, size, docs_in, encoded = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                docs_in.append(None if pd.isna(doc_id) else int(doc_id))
-                encoded.append(ids_of(text) + end)
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                docs_in.append(doc_id)
+                encoded.append(ids_of(text.as_py()) + end)
                 size += len(encoded[-1]) // 4
                 if size >= SEGMENT_IDS:
                     yield segment(part, first, docs_in, encoded)
@@ -71,14 +77,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(*order)
-    segments = ordered.sortWithinPartitions(*order).mapInPandas(run, SEGMENT_SCHEMA)
+    segments = ordered.sortWithinPartitions(*order).mapInArrow(run, SEGMENT_SCHEMA)
     segments.write.option("compression", "none").parquet(path)
 
 
-def _segment_ids(row) -> np.ndarray:
-    frequencies = np.frombuffer(row.table_frequencies, "<u4").astype(np.uint64)
-    decoder = Decoder(Table(np.frombuffer(row.table_ids, "<u4"), frequencies))
-    return np.concatenate([decoder.decode(Block(**b)) for b in row.blocks])
+def _segment_ids(row: dict) -> np.ndarray:
+    frequencies = np.frombuffer(row["table_frequencies"], "<u4").astype(np.uint64)
+    decoder = Decoder(Table(np.frombuffer(row["table_ids"], "<u4"), frequencies))
+    return np.concatenate([decoder.decode(Block(**b)) for b in row["blocks"]])
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -92,22 +98,22 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     sizes = segments.groupBy("part").agg(F.sum("n_ids").alias("n")).orderBy("part").collect()
     before = dict(zip((r.part for r in sizes), np.cumsum([0, *(r.n for r in sizes)]).tolist()))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples():
+            for row in batch.to_pylist():
                 ids = _segment_ids(row)
-                lengths = np.asarray(row.lengths, np.int64)
+                lengths = np.array(row["lengths"], np.int64)
                 ends = np.cumsum(lengths)
                 data = memoryview(ids.astype("<u4")).cast("B")
                 out = {
-                    "doc_id": pd.array([None if pd.isna(d) else int(d) for d in row.doc_ids], "Int64"),
-                    "start": before[row.part] + row.first_id + ends - lengths,
+                    "doc_id": pa.array(row["doc_ids"], _LONG),
+                    "start": before[row["part"]] + row["first_id"] + ends - lengths,
                     "n_tokens": lengths,
                     "ids_crc32": [zlib.crc32(data[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), lengths.tolist())],
                 }
                 if with_ids:
                     out["ids"] = [ids[e - n : e].astype(np.int32) for e, n in zip(ends, lengths)]
-                yield pd.DataFrame(out)
+                yield pa.RecordBatch.from_pydict(out)
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return segments.repartition("part", "first_id").mapInPandas(run, schema)
+    return segments.repartition("part", "first_id").mapInArrow(run, schema)

@@ -11,8 +11,8 @@ its own, one for each query and block of vectors.
 3. Only for those entries the remaining slice scores are added, which gives exact totals;
    each block returns its best k and Spark ranks them.
 
-Queries and vectors meet as pairs of blocks of a few thousand rows, so a task needs two
-blocks at a time however many queries there are.
+Queries and vectors meet as pairs of blocks of a few thousand rows. The pairs are dealt to as
+many partitions, so a task needs two blocks at a time and no task sees all vectors.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from nordlys.llm.staging import Workspace
 
 SLICES = 4
 _BLOCK = 2048
+_MOST_PARTITIONS = 20_000
 _PACKED = "block int, width int, ids binary, vectors binary, cutoffs binary"
 _LOWEST = -(2**63)
 
@@ -105,10 +106,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
     space = Workspace(vectors.sparkSession, "nearest-vectors")
     rows = space.save(_usable(vectors, scale).withColumn("cutoff", F.lit(_LOWEST)), "rows")
     n, n_queries = rows.select(F.count("*"), F.count_if(is_query)).first()
-    query_blocks = max(1, -(-n_queries // _BLOCK))
-    each_query_block = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
-    base = _blocks(rows, max(1, -(-n // _BLOCK))).select(
-        each_query_block.alias("block"), "width", F.col("ids").alias("base_ids"), F.col("vectors").alias("base")
+    query_blocks, base_blocks = (max(1, -(-count // _BLOCK)) for count in (n_queries, n))
+    pair = ["block", "base_block", "width"]
+
+    def dealt(blocks: DataFrame) -> DataFrame:
+        return blocks.repartition(min(_MOST_PARTITIONS, query_blocks * base_blocks), *pair)
+
+    base = _blocks(rows, base_blocks).select(
+        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block"),
+        F.col("block").alias("base_block"),
+        "width",
+        F.col("ids").alias("base_ids"),
+        F.col("vectors").alias("base"),
     )
 
     def over_pairs(queries: DataFrame, work: Callable, columns: list[str], schema: str) -> DataFrame:
@@ -119,7 +128,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
                     q, v = (np.frombuffer(x, np.int64).reshape(-1, row.width) for x in (row.vectors, row.base))
                     yield pd.DataFrame(dict(zip(columns, work(_slice_scores(q, v), own, ids, cutoffs))))
 
-        return _blocks(queries, query_blocks).join(base, ["block", "width"]).mapInPandas(run, schema)
+        each_base_block = F.explode(F.sequence(F.lit(0), F.lit(base_blocks - 1))).alias("base_block")
+        asked = _blocks(queries, query_blocks).select("*", each_base_block)
+        return dealt(asked).join(dealt(base), pair).mapInPandas(run, schema)
 
     queries = rows.where(is_query)
     reports = over_pairs(

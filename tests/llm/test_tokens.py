@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from nordlys.llm.packing import pack_documents, plan_packing
+from nordlys.llm.packing import Lengths, fill_patterns, pack_documents, plan_packing
 from nordlys.llm.rans import CHECKPOINT, LANES, Decoder, encode, make_table
 from nordlys.llm.token_files import read_token_files, write_token_files
 from nordlys.llm.tokenizing import cached_tokenizer, tokenizer_file
@@ -21,7 +21,7 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 # Made-up rows: null, empty, long, repeated and unusual texts.
 DOCS = [
     (1, "a b c"), (2, None), (3, ""), (4, "word " * 9000), (5, "Ünïcode  and\ttabs\n\n x"), (5, "same id"),
-    (6, "a b c"), (6, "a b c"), (None, "no id"), (7, "<|endoftext|> x"),
+    (6, "a b c"), (6, "a b c"), (None, "no id"), (7, "<|endoftext|> x"), (2**60 + 1, "large id"),
 ]
 
 
@@ -54,16 +54,17 @@ def test_token_files_hold_every_document_in_order(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="nordlys-tokens-"), "files")
     write_token_files(docs, path, tokenizer_file(FILES[0]))
     got = sorted(read_token_files(spark, path).collect(), key=lambda r: r.start)
-    assert [r.doc_id for r in got] == [None, 1, 2, 3, 4, 5, 5, 6, 6, 7]
+    assert [r.doc_id for r in got] == [None, 1, 2, 3, 4, 5, 5, 6, 6, 7, 2**60 + 1]
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got[:-1])]).tolist()
-    want = {_library_ids(FILES[0], t) + b"\0\0\0\0" for _, t in DOCS}
-    assert {np.array(r.ids, "<u4").tobytes() for r in got} == want
+    want = sorted((repr(i), _library_ids(FILES[0], t) + b"\0\0\0\0") for i, t in DOCS)
+    assert sorted((repr(r.doc_id), np.array(r.ids, "<u4").tobytes()) for r in got) == want
     assert all(zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in got)
 
 
-def test_plan_uses_every_length_once_and_wastes_little():
+@pytest.mark.parametrize("mean, by_patterns", [(6.0, 0.3), (6.6, 0.7)])
+def test_plan_uses_every_length_once_and_wastes_little(mean, by_patterns):
     draw = np.random.default_rng(3)
-    lengths = np.minimum(4096, draw.lognormal(6, 1, 20_000).astype(int) + 1)
+    lengths = np.minimum(4096, draw.lognormal(mean, 1, 20_000).astype(int) + 1)
     counts = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True))))
     plan = plan_packing(counts, 4096)
     used: dict[int, int] = {}
@@ -73,6 +74,9 @@ def test_plan_uses_every_length_once_and_wastes_little():
             used[length] = used.get(length, 0) + n
     assert used == counts
     assert sum(n for _, n in plan) <= -(-lengths.sum() // 4096) * 1.005 + 1
+    left = Lengths(counts)
+    fill_patterns(left, 4096, 2)
+    assert sum(left.left.values()) < len(lengths) * (1 - by_patterns)
 
 
 def test_packing_keeps_every_piece_without_gaps(spark):
@@ -86,7 +90,8 @@ def test_packing_keeps_every_piece_without_gaps(spark):
         assert [o for o, _ in pieces] == np.cumsum([0, *(n for _, n in pieces[:-1])]).tolist()
         assert sum(n for _, n in pieces) <= 4096
     assert [(r.piece, r.length) for r in sorted(got, key=lambda r: r.piece) if r.doc_id == 4] == [(0, 4096), (1, 4096), (2, 809)]
-    assert sum(r.piece == 0 for r in got) == len(DOCS)
+    whole = sorted((repr(i), zlib.crc32(_library_ids(FILES[1], t) + b"\1\0\0\0")) for i, t in DOCS if i != 4)
+    assert sorted((repr(r.doc_id), r.ids_crc32) for r in got if r.doc_id != 4) == whole
 
 
 def test_no_documents_make_no_sequences(spark):
