@@ -41,11 +41,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates (80 % common 5-word shingles): the one
-    with the smallest doc_id. Rows without doc_id stay."""
-    groups = similar_documents(docs)
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates (80 % common 5-word shingles): the first
+    in the table. Rows are told apart by their place there, so documents that share a doc_id,
+    or have none, are judged by their texts alone. Documents without words stay."""
+    row = free_name(docs, "row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = similar_documents(numbered.select(F.col(row).alias("doc_id"), "text"))
+    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias(row))
+    return numbered.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
