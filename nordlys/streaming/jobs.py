@@ -8,11 +8,10 @@
   streaming aggregation sums them, so a late shot that changes a result moves the points
   of both teams and each micro-batch costs in proportion to the games it changed.
 * :func:`start_watermarked_games_stream` closes a game once no shot of it has arrived
-  for a lateness limit, emits its result once, and drops shots of it that arrive later;
-  its state stays bounded.
+  for a lateness limit, emits its result once, and drops shots of it that arrive later.
+  A closed game leaves a small marker in the state for good.
 * :func:`start_shots_dedup_stream` passes the feed through with re-delivered shots
-  removed. Copies of a shot carry the same ``ingested_at``, so deduplicating within a
-  watermark on that column removes every copy while state only covers the lateness.
+  removed. It remembers every shotID, so a copy is recognised however late it arrives.
 * :func:`start_word_counts_stream` keeps per-language word counts current.
 
 The ``run_*`` helpers process everything available (``availableNow``) and return the
