@@ -3,7 +3,8 @@
 A round links every vertex with the smallest one it knows, first on behalf of its larger
 neighbours and then of its smaller ones (Kiveris and others, "Connected Components in
 MapReduce and Beyond"). The graph turns into stars around the smallest vertex of each
-component in about log(n) rounds, and no task ever holds the neighbours of a vertex.
+component in about log(n) rounds. A vertex's neighbours stream through a sorted join; no task
+holds them in memory.
 """
 
 from __future__ import annotations

@@ -67,7 +67,7 @@ def _blocks(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
         arrays = [
             np.array([i or 0 for i in ids], np.int64), known, np.array(sizes, np.int64),
             term.astype(np.int32), place.astype(np.int32), count.astype(np.int32),
-        ]
+        ]
         columns = [pa.array([block], pa.int64()), *(pa.array([a.tobytes()], pa.binary()) for a in arrays)]
         return pa.RecordBatch.from_arrays(columns, ["block", "ids", "known", "sizes", "terms", "places", "counts"])
 

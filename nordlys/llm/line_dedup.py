@@ -12,7 +12,8 @@ Only runs of at least ``min_words`` words count. Any such run is the union of it
 parts with that many words (one that starts and one that ends at each line), so the ranks
 need to tell apart no more lines than the longest such part, whatever the length of the
 repeated runs and of the documents. Lines that occur once cannot be in a repeated run
-and leave before the first round. All steps are DataFrame operations.
+and leave before the first round. Lines and runs that very many documents share are looked up
+where they are instead of meeting in one task. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nordlys.llm.common_keys import join_counted
 from nordlys.llm.mixing import count_words
 from nordlys.llm.staging import Workspace, free_name
 
@@ -44,10 +46,11 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _repeated_stretches(lines: DataFrame, ids: DataFrame, min_words: int) -> DataFrame:
     """One row for each unbroken stretch of repeated lines with enough words.
 
+    ``ids`` has hash, hash2, rank and ``n``, the number of such lines. The result's
     ``lines`` lists line, rank, and the length in lines of the shortest parts with
     ``min_words`` words that start (``ahead``) and end (``back``) at the line, if any.
     """
-    known = lines.join(ids, ["hash", "hash2"]).drop("hash", "hash2")
+    known = join_counted(lines, ids, ["hash", "hash2"], "n").drop("hash", "hash2")
     in_doc = Window.partitionBy(*_DOC).orderBy("at")
     run = Window.partitionBy(*_RUN)
     start = F.col("end") - F.col("words")
@@ -106,9 +109,9 @@ def _double(stretches: DataFrame, size: int, space: Workspace) -> DataFrame:
     )
     pairs = stretches.select(*_RUN, F.posexplode(pair).alias("i", "pair")).select(*_RUN, "i", "pair.*")
     # The ids rise with the sorted pairs, so they rank the suffixes.
-    ranks = pairs.select("head", "tail").distinct().orderBy("head", "tail")
+    ranks = pairs.groupBy("head", "tail").agg(F.count("*").alias("n")).orderBy("head", "tail")
     ranks = space.save(ranks.withColumn("rank", F.monotonically_increasing_id() + 1), f"ranks-{2 * size}")
-    renamed = pairs.join(ranks, ["head", "tail"]).groupBy(*_RUN).agg(F.sort_array(F.collect_list(F.struct("i", "rank"))))
+    renamed = join_counted(pairs, ranks, ["head", "tail"], "n").groupBy(*_RUN).agg(F.sort_array(F.collect_list(F.struct("i", "rank"))))
     ranked = renamed.toDF("of_doc", "of_text", "of_run", "new")
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
     return stretches.join(ranked, same & (F.col("run") == F.col("of_run"))).select(
@@ -122,7 +125,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     space = Workspace(docs.sparkSession, "line-dedup")
     lines = space.save(_lines(docs), "lines")
     repeated = lines.groupBy("hash", "hash2").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    ids = space.save(repeated.select("hash", "hash2", (F.monotonically_increasing_id() + 1).alias("rank")), "line-ids")
+    ids = space.save(repeated.select("hash", "hash2", "n", (F.monotonically_increasing_id() + 1).alias("rank")), "line-ids")
     stretches = space.save(_repeated_stretches(lines, ids, min_words), "stretches-1")
     longest = stretches.agg(F.max("longest")).first()[0] or 0
     size, parts = 1, _parts(stretches, 1)
@@ -134,7 +137,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     place = F.struct(*_DOC, "from")
     name = ["length", "head", "tail"]
     intervals = parts.groupBy(*name).agg(F.min(place).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
-    later = parts.join(intervals.drop("n"), name).where(place > F.col("first"))
+    later = join_counted(parts, space.save(intervals, "intervals"), name, "n").where(place > F.col("first"))
     in_doc = Window.partitionBy(*_DOC).orderBy("line")
     return (
         later.select(*_DOC, F.explode(F.sequence("from", "to")).alias("line"))

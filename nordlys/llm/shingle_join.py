@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nordlys.llm.common_keys import join_counted
 from nordlys.llm.components import components
 from nordlys.llm.shingles import shingle_sets
 from nordlys.llm.staging import Workspace
@@ -241,7 +242,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     docs = docs.select("doc_id", "text")
     sketches = space.save(_sketches(docs, words, percent, _common_shingles(docs, words)), "sketches")
     filled = sketches.where("n > 0")
-    equal = filled.groupBy("digest").agg(F.min("doc_id").alias("same"))
+    equal = space.save(filled.groupBy("digest").agg(F.min("doc_id").alias("same"), F.count("*").alias("copies")), "equal-sets")
     # One document stands for all that have its set.
     unique = filled.join(equal.select(F.col("same").alias("doc_id")), "doc_id")
     tiles = space.save(_tiles(unique, percent), "tiles")
@@ -254,10 +255,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     second = space.save(_candidates(tiles, traits, percent, every=True), "other-pairs")
     more = _verify(second, unique, docs, space, "other-near-pairs", words, percent)
     groups = space.save(components(links.unionByName(more)), "all-groups")
-    member = F.coalesce("component", "same", "doc_id")
-    return (
-        sketches.select("doc_id", "n", "digest")
-        .join(equal.withColumnRenamed("digest", "of"), (F.col("digest") == F.col("of")) & (F.col("n") > 0), "left")
-        .join(groups, F.col("same") == F.col("id"), "left")
-        .select("doc_id", F.col("n").cast("long").alias("n_shingles"), member.alias("component_id"))
+    member = equal.join(groups, F.col("same") == F.col("id"), "left").select(
+        "digest", "copies", F.coalesce("component", "same").alias("component_id")
     )
+    grouped = join_counted(filled.select("doc_id", "n", "digest"), space.save(member, "members"), ["digest"], "copies")
+    alone = sketches.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
+    return grouped.drop("digest").unionByName(alone).select("doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id")

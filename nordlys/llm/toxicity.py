@@ -108,8 +108,9 @@ def train_toxicity(
     docs: DataFrame, labels: DataFrame, folds: int = 3, left_out: int = 1, max_rows: int = 5_000
 ) -> ToxicityModel:
     """Fit the model on a sample of at most ``max_rows`` labelled documents outside the
-    fold ``left_out``; ``labels`` has doc_id and toxic (0/1)."""
-    return fit_toxicity(*labelled_texts(docs, labels, "toxic", folds, left_out, max_rows))
+    fold ``left_out``; ``labels`` has doc_id and toxic (0/1). An eighth of the sample is set
+    aside for toxic documents, so that it has some however rare they are."""
+    return fit_toxicity(*labelled_texts(docs, labels, "toxic", folds, left_out, max_rows, max_rows // 8))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, into: str = "toxicity") -> DataFrame:

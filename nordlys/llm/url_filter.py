@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 STRICT_TERMS = (
     "adult-x", "camgirls", "casino", "casinos", "cialis", "escorts", "hentai", "jackpot", "phishing", "porn",
     "porno", "pornstar", "sexcam", "slots", "spam", "viagra", "warez", "x-rated", "xxx",
-)
+)
 # Terms that are common on unwanted sites but also stand in good URLs.
 SOFT_TERMS = (
     "ads", "adult", "bet", "bets", "betting", "bonus", "cheap", "click", "crack", "deals", "discount", "farm",
     "free", "keygen", "loan", "loans", "payday", "pharmacy", "pills", "poker", "popup", "replica", "sex",
     "torrent", "track", "tracker", "win", "winner",
-)
+)
 
 VERDICT_TYPE = "struct<host:string,path:string,rule:string,verdict:string,terms:array<string>>"
 _PARTS = re.compile(r"://([^/?#]*)([^?#]*)")

@@ -22,7 +22,7 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 DOCS = [
     (1, "a b c"), (2, None), (3, ""), (4, "word " * 9000), (5, "Ünïcode  and\ttabs\n\n x"), (5, "same id"),
     (6, "a b c"), (6, "a b c"), (None, "no id"), (7, "<|endoftext|> x"), (2**60 + 1, "large id"),
-]
+]
 
 
 def _library_ids(name: str, text: str | None) -> bytes:
