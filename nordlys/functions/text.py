@@ -66,19 +66,6 @@ def strip_foreign(token: Column, rules: LanguageRules, keep_spaces: bool = False
     return F.regexp_replace(token, f"[^{body}]", "")
 
 
-def keep_if_pure(token: Column, rules: LanguageRules) -> Column:
-    """The token when it has only allowed letters and hyphens, else the empty string."""
-    return F.when(token.rlike(rules.allowed_class(negate=True)), F.lit("")).otherwise(token)
-
-
-def clean_token(token: Column, rules: LanguageRules, mode: str = LENIENT) -> Column:
-    """Clean one token by the language's rules and lower-case it."""
-    if mode not in (LENIENT, STRICT):
-        raise ValueError(f"mode must be {LENIENT!r} or {STRICT!r}, not {mode!r}")
-    kept = strip_foreign(token, rules) if mode == LENIENT else keep_if_pure(token, rules)
-    return F.lower(kept)
-
-
 def clean_line(text: Column, rules: LanguageRules, mode: str = LENIENT) -> Column:
     """Clean every token of a line at once, keeping the spaces between tokens.
 

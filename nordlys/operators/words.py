@@ -245,20 +245,6 @@ def approx_top_words(word_rows: DataFrame, k: int = 10, tracked: int = TOP_WORDS
     )
 
 
-def top_words_per_language(counts: DataFrame, k: int = 10) -> DataFrame:
-    """Exactly the ``k`` most frequent words of every language, with their counts.
-
-    ``row_number`` over the count lets Spark cut each language to ``k`` candidates per
-    partition before the shuffle.
-    """
-    w = Window.partitionBy("language").orderBy(F.col("count").desc(), F.col("word").asc())
-    return (
-        counts.withColumn("_n", F.row_number().over(w))
-        .where(F.col("_n") <= k)
-        .select("language", "word", F.col("count").alias("estimated_count"))
-    )
-
-
 __all__ = [
     "LENIENT",
     "adjacent_pairs",
@@ -268,7 +254,6 @@ __all__ = [
     "WORD_COUNT_COLUMNS",
     "count_words",
     "distinct_words_estimate",
-    "top_words_per_language",
     "word_counts",
     "word_counts_by_mode",
     "word_longest_frequent",

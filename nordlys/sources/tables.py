@@ -128,28 +128,9 @@ def commit_table_set(spark: SparkSession, version: str) -> None:
     fs.create(jpath, False).close()
 
 
-def write_tables(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    root: str,
-    partition_by: dict[str, list[str]] | None = None,
-) -> str:
-    """Write several tables as one new version of a table set, committed together.
-
-    The set's commit marker is created only after every write has succeeded, so readers
-    switch to all of the new tables at once or, after a failure, keep reading the
-    previous set.
-    """
-    version = begin_table_set(root)
-    for name, df in tables.items():
-        write_into_set(df, version, name, (partition_by or {}).get(name))
-    commit_table_set(spark, version)
-    return version
-
-
 def read_table(spark: SparkSession, table_dir: str, name: str | None = None) -> DataFrame:
     """The newest committed version of a table written by :func:`write_table`, or table
-    ``name`` of the newest committed set written by :func:`write_tables`."""
+    ``name`` of the newest set made visible by :func:`commit_table_set`."""
     versions = committed_versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no committed version of the table at {table_dir}")
@@ -217,5 +198,4 @@ __all__ = [
     "commit_table_set",
     "write_into_set",
     "write_table",
-    "write_tables",
 ]
