@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from conftest import rows
 
 from nordlys.sources.tables import committed_versions, read_table, write_table
@@ -34,10 +35,15 @@ def test_jobs_write_below_the_shared_folder(spark, sf0001):
 
 
 def test_a_table_set_commits_together(spark):
-    from nordlys.sources.tables import write_tables
+    from nordlys.sources.tables import begin_table_set, commit_table_set, write_into_set
 
     root = os.path.join(tempfile.mkdtemp(prefix="nordlys-set-"), "s")
-    write_tables(spark, {"a": spark.range(3), "b": spark.range(5)}, root)
+    version = begin_table_set(root)
+    write_into_set(spark.range(3), version, "a")
+    write_into_set(spark.range(5), version, "b")
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, root, "a")
+    commit_table_set(spark, version)
     assert read_table(spark, root, "a").count() == 3 and read_table(spark, root, "b").count() == 5
     # made up for this test: a newer set whose run stopped before its commit marker
     os.makedirs(os.path.join(root, "v999999999999999-deadbeef", "a"))

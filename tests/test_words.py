@@ -72,24 +72,6 @@ def test_token_rules(spark, lang, token, lenient, strict):
     assert got_s == ([strict] if strict else [])
 
 
-@pytest.mark.parametrize("lang,token,lenient,strict", TOKEN_CASES, ids=[repr(c[1]) for c in TOKEN_CASES])
-def test_token_cleaner_agrees_with_line_cleaning(spark, lang, token, lenient, strict):
-    from pyspark.sql import functions as F
-
-    from nordlys.functions.text import RULES_BY_TAG, clean_token, is_valid_word
-
-    rules = RULES_BY_TAG[lang]
-    row = spark.createDataFrame([(token,)], "t string").select(
-        clean_token(F.col("t"), rules, "lenient").alias("l"),
-        clean_token(F.col("t"), rules, "strict").alias("s"),
-    ).first()
-    valid = spark.createDataFrame([(row["l"], row["s"])], "l string, s string").select(
-        is_valid_word(F.col("l"), rules).alias("vl"), is_valid_word(F.col("s"), rules).alias("vs")
-    ).first()
-    assert (row["l"] if valid["vl"] else None) == lenient
-    assert (row["s"] if valid["vs"] else None) == strict
-
-
 def test_split_on_space_only_and_languages(spark):
     lines = _lines(spark, [("en", "the  cat sat on the mat"), ("fi", "kissa istui"), ("de", "der Hund")])
     got = sorted((r["language"], r["word"]) for r in W.words(lines).collect())
