@@ -180,3 +180,17 @@ def test_keyed_log_snapshots_keep_the_latest_rows(spark):
     assert rows(log.current(spark)) == [("a", 4), ("b", 3), ("c", 5)]
     plain = KeyedLog(f"{root}/t", ["k"], ["k", "v"], snapshot_every=0)
     assert rows(plain._latest(plain.history(spark))) == [("a", 4), ("b", 3), ("c", 5)]
+
+
+def test_neighbouring_games_share_their_state(spark):
+    # Made-up feed: 300 games in each of two slices, and a much later game that closes them.
+    slices = [[_shot(1000 * s + i, 2021, 20000 + i, "AAA", "BBB", 0, 100 + s, "HOME", "GOAL", s, 0, s) for i in range(300)] for s in (0, 1)]
+    slices += [[_shot(5000 + m, 2021, 29000, "CCC", "AAA", 0, 100, "AWAY", "SHOT", 0, 0, m)] for m in (500, 900)]
+    feed, sink, ckpt = _dirs()
+    _write_feed(spark, slices, SHOTS_SCHEMA, feed)
+    for start in (S.start_watermarked_games_stream,):
+        query = start(spark, feed, f"{sink}-{start.__name__}", f"{ckpt}-{start.__name__}", files_per_trigger=1)
+        S.run_to_end(query)
+        assert max(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]) < 20
+    closed = spark.read.parquet(f"{sink}-start_watermarked_games_stream/closed_games")
+    assert rows(closed.select("game_id", "homeGoals", "lastGoalTime")) == [(20000 + i, 2, 101) for i in range(300)]
