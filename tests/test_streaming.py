@@ -188,7 +188,7 @@ def test_neighbouring_games_share_their_state(spark):
     slices += [[_shot(5000 + m, 2021, 29000, "CCC", "AAA", 0, 100, "AWAY", "SHOT", 0, 0, m)] for m in (500, 900)]
     feed, sink, ckpt = _dirs()
     _write_feed(spark, slices, SHOTS_SCHEMA, feed)
-    for start in (S.start_watermarked_games_stream,):
+    for start in (S.start_standings_stream, S.start_watermarked_games_stream):
         query = start(spark, feed, f"{sink}-{start.__name__}", f"{ckpt}-{start.__name__}", files_per_trigger=1)
         S.run_to_end(query)
         assert max(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]) < 20
