@@ -20,17 +20,43 @@ from nordlys.sources.buildings import LAT, LON
 from nordlys.sources.tables import fresh_dir, read_back, write_table
 
 _AXES = ["x", "y", "z"]
-# The first round's distance is made smaller until no cube holds more buildings than this.
-MOST_IN_CUBE = 1_000
-FIRST_KM = 0.05
+# The first round's distance is made smaller until a building's cube holds on average no more
+# than this many times the wanted buildings, and no cube a hundred times as many. The work
+# and memory of a search then depend on the number of buildings, not on how close they stand.
+MOST_IN_CUBE = 4
+FIRST_KM, LEAST_KM = 0.05, 1e-4
 # Searching positions that may go to all tasks; and so few that rounds can widen faster.
-_SENT, _FEW = 100_000, 1_000
+_SENT, _FEW = 20_000, 1_000
+_RINGS = 512
 
 
 def _cube(size: float, shift: float | Column = 0.0) -> list[Column]:
     return [F.floor((F.col(a) + shift) / size).alias(f"cube_{a}") for a in _AXES]
 
 
+def _first_reach(points: DataFrame, wanted: int) -> float:
+    reach = FIRST_KM
+    while reach > LEAST_KM:
+        cubes = points.groupBy(*_cube(2 * reach)).count()
+        most, usual = cubes.agg(F.max("count"), F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()
+        if (usual or 0) <= MOST_IN_CUBE * wanted and (most or 0) <= 100 * MOST_IN_CUBE * wanted:
+            break
+        reach /= 2
+    return reach
+
+
+def _inner_rings(near: DataFrame, wanted: int, reach: float) -> DataFrame:
+    """The rows of ``near`` in the innermost rings around each place that hold enough of them.
+
+    A lone place may have a whole distant town within reach; counting it by rings of distance
+    leaves only a thin slice of it to be sorted."""
+    near = near.withColumn("ring", F.floor(F.col("km") * (_RINGS / reach)))
+    rings = near.groupBy("place", "ring").agg(F.count("*").alias("held"))
+    inside = F.sum("held").over(Window.partitionBy("place").orderBy("ring")) - F.col("held")
+    needed = rings.withColumn("inside", inside).where(F.col("inside") < wanted).select("place", "ring")
+    return near.join(F.broadcast(needed), ["place", "ring"]).drop("ring")
+
+
 def nearest_buildings(buildings: DataFrame, others: DataFrame, k: int = 5) -> DataFrame:
     """building_id, position (from 1), neighbour_id and distance_km of the ``k`` nearest rows
     of ``others`` for each row of ``buildings``, without the building itself.
@@ -56,9 +82,7 @@ def nearest_buildings(buildings: DataFrame, others: DataFrame, k: int = 5) -> Da
     placed = save(place(buildings))
     searching = save(placed.drop("building_id").distinct())
 
-    reach, left = FIRST_KM, searching.count()
-    while points.groupBy(*_cube(2 * reach)).count().where(F.col("count") > MOST_IN_CUBE * wanted).limit(1).count():
-        reach /= 4
+    reach, left = _first_reach(points, wanted), searching.count()
     answers = None
     while left:
         last = reach > 2 * EARTH_RADIUS_KM
@@ -72,6 +96,8 @@ def nearest_buildings(buildings: DataFrame, others: DataFrame, k: int = 5) -> Da
         near = near.select("place", "neighbour_id", F.round(distance_km("lat", "lon", "to_lat", "to_lon"), 6).alias("km"))
         if not last:
             near = near.where(F.col("km") <= reach - 1e-6)
+        if left <= _FEW:
+            near = _inner_rings(near, wanted, reach)
         order = Window.partitionBy("place").orderBy("km", "neighbour_id")
         best = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= wanted)
         lists = best.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("km", "neighbour_id"))).alias("near"))
@@ -81,7 +107,7 @@ def nearest_buildings(buildings: DataFrame, others: DataFrame, k: int = 5) -> Da
             break
         searching = save(searching.join(done.select("place"), "place", "left_anti"))
         left = searching.count()
-        reach *= 4 if left > _FEW else 16
+        reach *= 2 if left > _FEW else 16
     if answers is None:
         answers = searching.select("place", F.array(F.struct(F.lit(0.0).alias("km"), F.lit("").alias("neighbour_id"))).alias("near"))
     others_near = F.slice(F.filter("near", lambda n: n["neighbour_id"] != F.col("building_id")), 1, k)

@@ -7,8 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from test_settlements import distances
 
+from nordlys.functions.geo import space_km
 from nordlys.operators import neighbours
 from nordlys.operators.neighbours import nearest_buildings, unlikely_postal_codes
 from nordlys.plans.places import building_neighbours, postal_code_check
@@ -72,6 +74,15 @@ def test_crowds_and_lone_buildings_equal_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, unlikely_postal_codes(buildings, 3).collect())) == _codes(named, 3)
 
 
+def test_crowded_buildings_are_searched_over_shorter_distances(spark):
+    # Made-up grids of buildings, metres and centimetres apart.
+    reach = []
+    for step in (1e-4, 1e-6):
+        spots = spark.range(2_500).select((60 + F.floor(F.col("id") / 50) * step).alias("lat"), (25 + F.col("id") % 50 * step).alias("lon"))
+        reach.append(neighbours._first_reach(spots.withColumns(dict(zip("xyz", space_km("lat", "lon")))), 6))
+    assert reach[0] > 20 * reach[1]
+
+
 def test_few_buildings_have_few_neighbours(spark):
     two = spark.createDataFrame([("a", 60.0, 25.0, "1"), ("b", 60.0, 25.1, None)], SCHEMA)
     assert sorted((r.building_id, r.position, r.neighbour_id) for r in nearest_buildings(two, two).collect()) == [("a", 1, "b"), ("b", 1, "a")]
