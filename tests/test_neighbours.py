@@ -83,6 +83,12 @@ def test_crowded_buildings_are_searched_over_shorter_distances(spark):
     assert reach[0] > 20 * reach[1]
 
 
+def test_lone_building_sorts_only_the_near_edge_of_a_town(spark):
+    near = spark.range(10_000).selectExpr("'farm' AS place", "id AS neighbour_id", "3 + id / 10000 AS km")
+    kept = {r.neighbour_id for r in neighbours._inner_rings(near, 6, 4.0).collect()}
+    assert kept >= set(range(6)) and len(kept) < 200
+
+
 def test_few_buildings_have_few_neighbours(spark):
     two = spark.createDataFrame([("a", 60.0, 25.0, "1"), ("b", 60.0, 25.1, None)], SCHEMA)
     assert sorted((r.building_id, r.position, r.neighbour_id) for r in nearest_buildings(two, two).collect()) == [("a", 1, "b"), ("b", 1, "a")]
