@@ -12,6 +12,16 @@ def held_out(doc_id: Column, folds: int, left_out: int) -> Column:
     return F.coalesce(fold == left_out, F.lit(True))
 
 
+def training_labels(labels: DataFrame, label: str, folds: int, left_out: int) -> DataFrame:
+    """doc_id and its 0/1 ``label`` outside the fold ``left_out``; other labels are left out."""
+    return (
+        labels.select("doc_id", F.col(label).cast("int").alias("label"))
+        .where(F.col("label").isin(0, 1) & ~held_out(F.col("doc_id"), folds, left_out))
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+    )
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, folds: int, left_out: int, max_rows: int, rare_rows: int = 0
 ) -> tuple[list[str], list[int]]:
@@ -22,12 +32,7 @@ def labelled_texts(
     Labels other than 0 and 1 and documents without a text are left out. Only these rows
     go to Spark's driver, where the small models are fitted.
     """
-    known = (
-        labels.select("doc_id", F.col(label).cast("int").alias("label"))
-        .where(F.col("label").isin(0, 1) & ~held_out(F.col("doc_id"), folds, left_out))
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-    )
+    known = training_labels(labels, label, folds, left_out)
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     if rare_rows:
         rare = known.where("label = 1").orderBy(*order).limit(rare_rows)

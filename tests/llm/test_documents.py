@@ -16,7 +16,7 @@ from nordlys.llm.common_keys import join_counted
 from nordlys.llm.fingerprints import fingerprint_documents, likeness, sketch, splice
 from nordlys.llm.line_dedup import delete_repeated_lines
 from nordlys.llm.mixing import deal_quotas, hypergeometric, mix_report, mix_sources
-from nordlys.llm.quality import fit_quality, text_traits
+from nordlys.llm.quality import fit_quality, text_traits, train_quality
 from nordlys.llm.samples import labelled_texts
 from nordlys.llm.shingle_join import similar_documents
 from nordlys.llm.staging import Workspace
@@ -214,6 +214,21 @@ def test_quality_ranks_held_out_texts():
     assert fit_quality(["a"], [1]).score(text_traits(None)) == 0.7
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    draw = random.Random(5)
+    # Made-up texts: among many plain ones, every bad one is in capitals or ends in marks.
+    rows = [(i, " ".join(draw.choice(["Sun", "rain", "wind"]) for _ in range(9)), int(i % 3 > 0)) for i in range(12_000)]
+    rows = [(i, t if good else t.upper() if i % 2 else t + "!!", good) for i, t, good in rows]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(-1, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, good) for i, _, good in rows] + [(-1, 1)], "doc_id long, quality int")
+    seen = [(t, good) for i, t, good in rows if zlib.crc32(str(i).encode()) % 2 != 1]
+    model, whole = train_quality(docs, labels, 2, 1), fit_quality(*zip(*seen))
+    assert np.allclose(model.mean, np.mean([text_traits(t) for t, _ in seen], axis=0))
+    assert np.allclose(model.weights, whole.weights, atol=1e-3, rtol=1e-3)
+    more = train_quality(docs, labels.where("doc_id < 11990"), 2, 1)
+    assert not np.array_equal(model.mean, more.mean)
+
+
 def test_url_rules_and_terms(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("allow", "casino.com", "/ok")]
     urls = {
