@@ -174,7 +174,12 @@ def train_quality(
         def raw(traits: pd.Series) -> pd.Series:
             return pd.Series((np.stack(traits) - mean) @ weights)
 
-        return rows.select(F.percentile_approx(raw("traits"), float(share), 1_000_000)).first()[0]
+        scores = rows.select(raw("traits").alias("score"))
+        # Half a row less keeps the rank from being rounded up to the next row.
+        low = scores.select(F.percentile_approx("score", max(0.0, float(share) - 0.5 / rows.count()), 1_000_000)).first()[0]
+        high = scores.where(F.col("score") > low).agg(F.min("score")).first()[0]
+        # Between two rows, as numpy does, so that the last bad text does not pass as good.
+        return low if high is None else low + (high - low) * (1 - share)
 
     model = _fit(sums, quantile, penalty, cut)
     space.drop("traits")

@@ -225,6 +225,7 @@ def test_quality_learns_from_every_labelled_document(spark):
     model, whole = train_quality(docs, labels, 2, 1), fit_quality(*zip(*seen))
     assert np.allclose(model.mean, np.mean([text_traits(t) for t, _ in seen], axis=0))
     assert np.allclose(model.weights, whole.weights, atol=1e-3, rtol=1e-3)
+    assert abs(model.threshold - whole.threshold) < 1e-3
     more = train_quality(docs, labels.where("doc_id < 11990"), 2, 1)
     assert not np.array_equal(model.mean, more.mean)
 
