@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pyarrow as pa
 from conftest import rows
 
 from nordlys.functions.text import LENIENT
@@ -194,3 +195,15 @@ def test_neighbouring_games_share_their_state(spark):
         assert max(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]) < 20
     closed = spark.read.parquet(f"{sink}-start_watermarked_games_stream/closed_games")
     assert rows(closed.select("game_id", "homeGoals", "lastGoalTime")) == [(20000 + i, 2, 101) for i in range(300)]
+
+
+def test_task_combines_its_shots_by_game(monkeypatch):
+    monkeypatch.setattr(S, "_SHOTS_TOGETHER", 100)
+    codes, numbers = ("homeTeamCode", "awayTeamCode"), ("home", "away", "goal_time")
+    names = ["block", "season", "game_id", *codes, "isPlayOffGame", *numbers]
+    schema = pa.schema([pa.field(n, pa.string() if n in codes else pa.int64(), nullable=n not in numbers) for n in names])
+    shots = [[0, 2021, 20001 + i % 3, "AAA", "BBB", 0, i % 5, i % 7, i] for i in range(600)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, s)) for s in shots[i : i + 40]], schema) for i in range(0, 600, 40)]
+    got = [tuple(r.values()) for b in S._combine_shots(iter(batches)) for r in b.to_pylist()]
+    assert sorted(got) == [(0, 2021, 20001 + g, "AAA", "BBB", 0, 4, 6, 597 + g) for g in range(3)]
+    assert list(S._combine_shots(iter([]))) == []
