@@ -27,7 +27,14 @@ MOST_IN_CUBE = 4
 FIRST_KM, LEAST_KM = 0.05, 1e-4
 # Searching positions that may go to all tasks; and so few that rounds can widen faster.
 _SENT, _FEW = 20_000, 1_000
-_RINGS = 512
+# Rings counted in one round, over all places, and those of one place at most.
+_ALL_RINGS, _RINGS = 512_000, 512
+# Rows of a search that one task takes, so that its memory does not grow with the table.
+_TASK_ROWS = 250_000
+
+
+def _tasks(rows: int) -> int:
+    return -(-rows // _TASK_ROWS) or 1
 
 
 def _cube(size: float, shift: float | Column = 0.0) -> list[Column]:
@@ -45,12 +52,12 @@ def _first_reach(points: DataFrame, wanted: int) -> float:
     return reach
 
 
-def _inner_rings(near: DataFrame, wanted: int, reach: float) -> DataFrame:
+def _inner_rings(near: DataFrame, wanted: int, reach: float, rings_each: int = _RINGS) -> DataFrame:
     """The rows of ``near`` in the innermost rings around each place that hold enough of them.
 
     A lone place may have a whole distant town within reach; counting it by rings of distance
     leaves only a thin slice of it to be sorted."""
-    near = near.withColumn("ring", F.floor(F.col("km") * (_RINGS / reach)))
+    near = near.withColumn("ring", F.floor(F.col("km") * (rings_each / reach)))
     rings = near.groupBy("place", "ring").agg(F.count("*").alias("held"))
     inside = F.sum("held").over(Window.partitionBy("place").orderBy("ring")) - F.col("held")
     needed = rings.withColumn("inside", inside).where(F.col("inside") < wanted).select("place", "ring")
@@ -82,7 +89,8 @@ def nearest_buildings(buildings: DataFrame, others: DataFrame, k: int = 5) -> Da
     placed = save(place(buildings))
     searching = save(placed.drop("building_id").distinct())
 
-    reach, left = _first_reach(points, wanted), searching.count()
+    reach, left, known = _first_reach(points, wanted), searching.count(), points.count()
+    cube = [f"cube_{a}" for a in _AXES]
     answers = None
     while left:
         last = reach > 2 * EARTH_RADIUS_KM
@@ -92,12 +100,18 @@ def nearest_buildings(buildings: DataFrame, others: DataFrame, k: int = 5) -> Da
             low = F.floor((F.col(a) - reach) / (2 * reach))
             looks = looks.withColumn(f"cube_{a}", F.explode(F.array(low, low + 1)))
         looks = looks.drop(*_AXES)
-        near = points.select("neighbour_id", "to_lat", "to_lon", *_cube(2 * reach)).join(F.broadcast(looks) if left <= _SENT else looks, [f"cube_{a}" for a in _AXES])
-        near = near.select("place", "neighbour_id", F.round(distance_km("lat", "lon", "to_lat", "to_lon"), 6).alias("km"))
+        there, few = points.select("neighbour_id", "to_lat", "to_lon", *_cube(2 * reach)), left <= _SENT
+        tasks = _tasks(known + 8 * left)
+        near = there.join(F.broadcast(looks), cube) if few else there.repartition(tasks, *cube).join(looks.repartition(tasks, *cube), cube)
+        near = near.select("place", "neighbour_id", F.round(distance_km("lat", "lon", "to_lat", "to_lon"), 6).alias("km"), *cube)
         if not last:
             near = near.where(F.col("km") <= reach - 1e-6)
-        if left <= _FEW:
-            near = _inner_rings(near, wanted, reach)
+        if few:
+            near = _inner_rings(near.drop(*cube), wanted, reach, min(_RINGS, _ALL_RINGS // left))
+        else:
+            # The nearest of each cube first, so that few rows travel to their place.
+            in_cube = Window.partitionBy("place", *cube).orderBy("km", "neighbour_id")
+            near = near.withColumn("n", F.row_number().over(in_cube)).where(F.col("n") <= wanted).drop("n", *cube).repartition(tasks, "place")
         order = Window.partitionBy("place").orderBy("km", "neighbour_id")
         best = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= wanted)
         lists = best.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("km", "neighbour_id"))).alias("near"))
@@ -128,7 +142,8 @@ def unlikely_postal_codes(buildings: DataFrame, k: int = 5) -> DataFrame:
     witnesses = nearest_buildings(buildings, coded, k).select("building_id", "position", "neighbour_id")
     witnesses = read_back(witnesses, write_table(witnesses, folder))
     codes = coded.select(F.col("building_id").alias("neighbour_id"), F.col("postal_code").alias("code"))
-    votes = join_lookup(witnesses, codes, "neighbour_id").groupBy("building_id", "code").agg(F.count("*").alias("votes"), F.min("position").alias("nearest"))
+    voting = join_lookup(witnesses, codes, "neighbour_id").repartition(_tasks(witnesses.count()), "building_id")
+    votes = voting.groupBy("building_id", "code").agg(F.count("*").alias("votes"), F.min("position").alias("nearest"))
     result = votes.groupBy("building_id").agg(
         F.min(F.struct((-F.col("votes")).alias("less"), "nearest", "code")).alias("best"), F.collect_list("code").alias("codes")
     )

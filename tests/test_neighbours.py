@@ -94,3 +94,19 @@ def test_few_buildings_have_few_neighbours(spark):
     assert sorted((r.building_id, r.position, r.neighbour_id) for r in nearest_buildings(two, two).collect()) == [("a", 1, "b"), ("b", 1, "a")]
     assert sorted(map(tuple, unlikely_postal_codes(two).collect())) == [("a", "1", None, 0), ("b", None, "1", 1)]
     assert nearest_buildings(two.limit(0), two.limit(0)).collect() == []
+
+
+def test_larger_tables_are_searched_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TASK_ROWS", 1_000, raising=False)
+    monkeypatch.setattr(neighbours, "_SENT", 20)
+    write, tasks = neighbours.write_table, []
+
+    def counted(df, folder):
+        tasks.append(df.rdd.getNumPartitions())
+        return write(df, folder)
+
+    monkeypatch.setattr(neighbours, "write_table", counted)
+    # A made-up grid of buildings.
+    spots = spark.range(1_600).selectExpr("string(id) AS building_id", "60 + floor(id / 40) * 1e-4 AS latitude_wgs84", "25 + id % 40 * 1e-4 AS longitude_wgs84")
+    assert nearest_buildings(spots, spots, 3).count() == 4_800
+    assert max(tasks) >= 14
