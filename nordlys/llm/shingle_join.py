@@ -2,7 +2,8 @@
 
 Similar sets must share one of their first shingles in any fixed order (the prefix), so
 documents meet in tiles: one for each such shingle and band of set sizes. Common shingles
-stand last in the order, which keeps tiles small. In a tile every pair is first judged by
+stand last in the order, which keeps tiles small. The smaller of two similar sets has such a
+shingle among the first half of its prefix, so only tiles and pairs with one count. In a tile every pair is first judged by
 hashed bitmaps: each bit holds the parity of the shingles that hash to it, so two sets
 differ in at least as many shingles as their bitmaps do in bits, which bounds the overlap
 from above. Only pairs that pass are compared exactly, by intersecting their sorted sets.
@@ -10,7 +11,8 @@ from above. Only pairs that pass are compared exactly, by intersecting their sor
 Equal sets are joined first and stand for one. A tile is cut into blocks of a few hundred
 documents that meet pair by pair, so a large group of near copies spreads over tasks. The
 first pass over the tiles proposes the likeliest links that hold each group together; once
-they are verified, the second pass proposes every pair that may still join two groups.
+they are verified, the second pass goes over the meetings that had more pairs and proposes every
+one that may still join two groups.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nordlys.llm.common_keys import join_counted
@@ -33,6 +35,7 @@ from nordlys.operators.relational import broadcast_if_small
 BITS = 1024
 BLOCK = 512
 _FAR = 1 << 30
+_MEETING = ["shingle", "band", "first", "second"]
 _COMMON = 200_000
 """Most shingles that are known as common; this list only orders shingles, so its length changes the speed alone."""
 
@@ -94,19 +97,21 @@ def _sketches(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
     return named.mapInPandas(sketch, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
-def _tiles(sketches: DataFrame, percent: int) -> DataFrame:
+def _tiles(sketches: DataFrame, percent: int, space: Workspace) -> DataFrame:
     """A row for each document and meeting: prefix shingles that several documents share,
     by size band. A document is at home in its own band and a guest in the next one."""
-    rows = sketches.select("doc_id", "n", F.explode("prefix").alias("shingle"))
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("of")).where("of > 1").select("shingle")
+    # A set has at least 2p / (100 + p) of its shingles in common with a similar set that is not smaller.
+    early = F.col("place") <= F.col("n") - F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent) - 1e-6)
+    rows = sketches.select("doc_id", "n", F.posexplode("prefix").alias("place", "shingle")).select("doc_id", "n", "shingle", early.alias("early"))
+    holders = Window.partitionBy("shingle")
+    shared = rows.withColumns({"of": F.count("*").over(holders), "any_early": F.max("early").over(holders)})
+    shared = space.save(shared.where("of > 1 and any_early").drop("of", "any_early"), "shared-shingles")
     band = F.floor(F.log(F.col("n").cast("double")) / float(-np.log(percent / 100))).cast("int")
-    placed = rows.join(shared, "shingle").select(
-        "doc_id", "shingle", F.posexplode(F.array(band, band + 1)).alias("guest", "band")
-    )
+    placed = shared.select("doc_id", "shingle", "early", F.posexplode(F.array(band, band + 1)).alias("guest", "band"))
     tile = ["shingle", "band"]
-    sizes = placed.groupBy(*tile).agg(F.count("*").alias("members"), F.min("guest").alias("least"))
+    sizes = placed.groupBy(*tile).agg(F.count("*").alias("members"), F.min("guest").alias("least"), F.max("early").alias("any_early"))
     # A tile of one document, or of guests only, has nothing to compare.
-    sizes = sizes.where("members > 1 and least = 0").drop("least")
+    sizes = sizes.where("members > 1 and least = 0 and any_early").drop("least", "any_early")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     # Every two blocks of a large tile meet once.
@@ -116,8 +121,8 @@ def _tiles(sketches: DataFrame, percent: int) -> DataFrame:
     )
     return (
         placed.join(sizes, tile)
-        .select("doc_id", "guest", *tile, blocks.alias("blocks"), block.alias("block"))
-        .select("doc_id", "guest", *tile, "block", F.inline(others))
+        .select("doc_id", "guest", "early", *tile, blocks.alias("blocks"), block.alias("block"))
+        .select("doc_id", "guest", "early", *tile, "block", F.inline(others))
     )
 
 
@@ -134,15 +139,18 @@ def _forest(distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return parent[child], child
 
 
-def _propose(rows: dict[str, np.ndarray], percent: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
+def _propose(rows: dict[str, np.ndarray], percent: int, every: bool) -> tuple[np.ndarray, np.ndarray, bool]:
     """Pairs of one meeting that may be similar and are not in one group yet.
 
-    All of them, or only those of a spanning forest of the most similar bitmaps.
+    All of them, or only those of a spanning forest of the most similar bitmaps; and whether
+    any were left out.
     """
     n, guest, block, bits = rows["n"], rows["guest"], rows["block"], rows["bitmap"]
     x, y = np.triu_indices(len(n), 1)
     meet = (guest[x] + guest[y] < 2) & (rows["component"][x] != rows["component"][y])
     meet &= 100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])
+    early = rows["early"].astype(bool)
+    meet &= (early[x] & (n[x] <= n[y])) | (early[y] & (n[y] <= n[x]))
     if rows["first"][0] != rows["second"][0]:
         meet &= block[x] != block[y]
     x, y = x[meet], y[meet]
@@ -159,24 +167,25 @@ def _propose(rows: dict[str, np.ndarray], percent: int, every: bool) -> tuple[np
         distance[x, y] = distance[y, x] = differ
         x, y = _forest(distance)
     ids = rows["doc_id"]
-    return np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y])
+    return np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y]), len(x) < len(differ)
 
 
 def _candidates(tiles: DataFrame, traits: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Distinct pairs (a, b) proposed by all meetings; ``traits`` has n, bitmap and component."""
-    key = ["shingle", "band", "first", "second"]
-    columns = ["doc_id", "n", "guest", "block", "component", "first", "second"]
+    """Distinct pairs (a, b) proposed by all meetings; ``traits`` has n, bitmap and component.
+
+    Rows where ``more`` is true are no pairs, but name a meeting that left pairs out."""
+    key = _MEETING
+    columns_out = ["a", "b", "more", *key]
+    columns = ["doc_id", "n", "guest", "early", "block", "component", "first", "second"]
 
     def meetings(batch: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
         data = {c: batch[c].to_numpy(np.int64) for c in columns}
         data["bitmap"] = np.frombuffer(b"".join(batch["bitmap"]), np.uint64).reshape(len(batch), -1)
-        pairs = [
-            _propose({c: v[i:j] for c, v in data.items()}, percent, every)
-            for i, j in zip(starts, [*starts[1:], len(batch)])
-            if j - i > 1
-        ]
-        a, b = (np.concatenate([np.empty(0, np.int64), *(p[k] for p in pairs)]) for k in (0, 1))
-        return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
+        ends = [*starts[1:], len(batch)]
+        met = [(i, *_propose({c: v[i:j] for c, v in data.items()}, percent, every)) for i, j in zip(starts, ends) if j - i > 1]
+        a, b = (np.concatenate([np.empty(0, np.int64), *(m[k] for m in met)]) for k in (1, 2))
+        pairs = pd.DataFrame({"a": a, "b": b}).drop_duplicates().assign(more=False, **dict.fromkeys(key, 0))
+        return pd.concat([pairs, batch.iloc[[m[0] for m in met if m[3]]][key].assign(a=0, b=0, more=True)])[columns_out]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None  # the last meeting of a batch may go on in the next one
@@ -191,7 +200,7 @@ def _candidates(tiles: DataFrame, traits: DataFrame, percent: int, every: bool)
             yield meetings(rest, np.zeros(1, int))
 
     rows = tiles.join(traits, "doc_id").repartition(*key).sortWithinPartitions(*key)
-    return rows.mapInPandas(run, "a long, b long").distinct()
+    return rows.mapInPandas(run, "a long, b long, more boolean, shingle long, band int, first int, second int").distinct()
 
 
 def _verify(pairs: DataFrame, unique: DataFrame, docs: DataFrame, space: Workspace, name: str, words: int, percent: int) -> DataFrame:
@@ -229,6 +238,14 @@ def _verify(pairs: DataFrame, unique: DataFrame, docs: DataFrame, space: Workspa
     return pairs.join(of_a, "a").join(of_b, "b").mapInPandas(compare, "a long, b long")
 
 
+def _repeated(filled: DataFrame, equal: DataFrame) -> DataFrame:
+    """Links of each doc_id that stands at several sets with the documents that stand for them."""
+    several = filled.groupBy("doc_id").agg(F.min("digest").alias("least"), F.max("digest").alias("most"))
+    several = several.where("doc_id is not null and least != most").select("doc_id")
+    rows = filled.join(broadcast_if_small(several), "doc_id").select(F.col("doc_id").alias("b"), "digest")
+    return rows.join(equal.select("digest", F.col("same").alias("a")), "digest").select("a", "b").where("a != b")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -241,23 +258,33 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     space = Workspace(docs.sparkSession, "similar-documents")
     docs = docs.select("doc_id", "text")
     sketches = space.save(_sketches(docs, words, percent, _common_shingles(docs, words)), "sketches")
-    filled = sketches.where("n > 0")
-    equal = space.save(filled.groupBy("digest").agg(F.min("doc_id").alias("same"), F.count("*").alias("copies")), "equal-sets")
-    # One document stands for all that have its set.
-    unique = filled.join(equal.select(F.col("same").alias("doc_id")), "doc_id")
-    tiles = space.save(_tiles(unique, percent), "tiles")
+    # One document stands for all that have its set; what follows from the set is equal in all of them.
+    traits = ["n", "bitmap", "fine", "prefix"]
+    equal = sketches.where("n > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("same"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in traits]
+    )
+    equal = space.save(equal, "equal-sets")
+    sets = space.save(sketches.select("doc_id", "n", "digest"), "sets")
+    space.drop("sketches")
+    filled = sets.where("n > 0")
+    unique = equal.where("same is not null").select(F.col("same").alias("doc_id"), *traits)
+    tiles = space.save(_tiles(unique, percent, space), "tiles")
+    space.drop("shared-shingles")
     traits = unique.select("doc_id", "n", "bitmap", F.col("doc_id").alias("component"))
     first = space.save(_candidates(tiles, traits, percent, every=False), "likely-pairs")
-    links = space.save(_verify(first, unique, docs, space, "near-pairs", words, percent), "likely-links")
+    likely = _verify(first.where("not more").select("a", "b"), unique, docs, space, "near-pairs", words, percent)
+    links = space.save(likely.unionByName(_repeated(filled, equal)), "likely-links")
     groups = space.save(components(links), "groups")
     grouped = traits.drop("component").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     traits = grouped.withColumn("component", F.coalesce("component", "doc_id"))
-    second = space.save(_candidates(tiles, traits, percent, every=True), "other-pairs")
+    tiles = tiles.join(broadcast_if_small(first.where("more").select(*_MEETING)), _MEETING)
+    second = space.save(_candidates(tiles, traits, percent, every=True).select("a", "b"), "other-pairs")
+    space.drop("tiles")
     more = _verify(second, unique, docs, space, "other-near-pairs", words, percent)
     groups = space.save(components(links.unionByName(more)), "all-groups")
     member = equal.join(groups, F.col("same") == F.col("id"), "left").select(
         "digest", "copies", F.coalesce("component", "same").alias("component_id")
     )
     grouped = join_counted(filled.select("doc_id", "n", "digest"), space.save(member, "members"), ["digest"], "copies")
-    alone = sketches.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
+    alone = sets.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
     return grouped.drop("digest").unionByName(alone).select("doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id")

@@ -18,7 +18,7 @@ from nordlys.llm.line_dedup import delete_repeated_lines
 from nordlys.llm.mixing import deal_quotas, hypergeometric, mix_report, mix_sources
 from nordlys.llm.quality import fit_quality, text_traits, train_quality
 from nordlys.llm.samples import labelled_texts
-from nordlys.llm.shingle_join import similar_documents
+from nordlys.llm.shingle_join import _tiles, similar_documents
 from nordlys.llm.staging import Workspace
 from nordlys.llm.toxicity import drop_toxic, fit_toxicity
 from nordlys.llm.url_filter import Rule, UrlFilter, url_verdict
@@ -110,6 +110,22 @@ def test_similar_documents_match_brute_force(spark, common_rows):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_a_doc_id_share_their_links(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(30)) for w in "ab")
+    docs = spark.createDataFrame([(1, two), (5, one), (5, two), (7, one), (None, one), (9, "alone")], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.component_id) for r in similar_documents(docs).collect())
+    assert got == [(0, 1), (1, 1), (5, 1), (5, 1), (7, 1), (9, 9)]
+
+
+def test_sets_meet_only_at_early_shingles(spark):
+    # Two sets of 100 with only a late shingle in common cannot be similar; the others may be.
+    prefixes = [[100 * i + j for j in range(16)] for i in range(4)]
+    prefixes[0][12] = prefixes[1][12] = -1
+    prefixes[2][2] = prefixes[3][12] = -2
+    sketches = spark.createDataFrame([(i, 100, p) for i, p in enumerate(prefixes)], "doc_id long, n int, prefix array<long>")
+    assert {r.doc_id for r in _tiles(sketches, 85, Workspace(spark, "test-tiles")).collect()} == {2, 3}
+
+
 def test_mix_reaches_its_targets(spark):
     draw = random.Random(6)
     rows = [(i, draw.choice(["a", "b", "b", "b", None]), draw.randrange(1, 60), "x") for i in range(3000)] + [(9999, "a", 0, "x")]
